@@ -1,0 +1,219 @@
+"""Linear, logistic and random forest models behind one small interface: ``model.score``.
+
+Features are numeric columns without nulls, and class labels are 0 or 1. A model that had nothing
+to learn from scores every row as null.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.labels import flag
+from tallyhouse.operators.combine import small_table
+from tallyhouse.operators.quantiles import equal_count_edges
+from tallyhouse.operators.splits import SEED
+from tallyhouse.sources.scratch import checkpoint, materialize
+
+LOGISTIC_ITERATIONS = 1000
+
+
+def one_hot(df: DataFrame, column: str, levels: Sequence[str], prefix: str) -> DataFrame:
+    """Add a 0/1 column for each level but the first, which is the baseline."""
+    return df.withColumns(
+        {f"{prefix}_{level.lower()}": flag(F.col(column) == level) for level in levels[1:]}
+    )
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """A least-squares fit. All its values are None if there were no training rows."""
+
+    intercept: float | None
+    coefficients: Mapping[str, float | None]
+
+    def score(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the prediction as column ``name``."""
+        terms = (F.col(feature) * F.lit(value) for feature, value in self.coefficients.items())
+        return df.withColumn(name, sum(terms, F.lit(self.intercept).cast("double")))
+
+    def coefficient_table(self, spark: SparkSession) -> DataFrame:
+        """``feature`` and ``coefficient``, in the feature's own units, with the intercept last."""
+        rows = [*self.coefficients.items(), ("intercept", self.intercept)]
+        return small_table(spark, rows, "feature string, coefficient double")
+
+
+def fit_linear(train: DataFrame, features: Sequence[str], label: str) -> LinearModel:
+    """Ordinary least squares with an intercept, from one pass that gathers the covariances.
+
+    Unlike MLlib's solver this centres the features, so it stays exact with a feature such as the
+    year, and with features that are constant or collinear.
+    """
+    names = [*features, label]
+    pairs = list(combinations_with_replacement(names, 2))
+    rows, means, varies, covariances = train.agg(
+        F.count("*"),
+        F.array([F.avg(F.col(name).cast("double")) for name in names]),
+        F.array([F.min(name) < F.max(name) for name in features]),
+        F.array([F.covar_pop(a, b) for a, b in pairs]),
+    ).first()
+    if not rows:
+        return LinearModel(None, dict.fromkeys(features))
+
+    upper = np.zeros((len(names), len(names)))
+    upper[np.triu_indices(len(names))] = covariances
+    covariance = upper + np.triu(upper, 1).T
+    used = np.flatnonzero(varies)
+    spread = np.sqrt(covariance[used, used])
+    correlation = covariance[np.ix_(used, used)] / np.outer(spread, spread)
+    slopes = np.zeros(len(features))
+    slopes[used] = np.linalg.lstsq(correlation, covariance[used, -1] / spread, 1e-11)[0] / spread
+    return LinearModel(float(means[-1] - slopes @ means[:-1]), dict(zip(features, slopes.tolist())))
+
+
+@dataclass(frozen=True)
+class FittedModel:
+    """An MLlib pipeline, which can be saved and loaded as any other; None if none was fitted."""
+
+    pipeline: PipelineModel | None
+
+    def score(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the prediction, for a classifier the probability of class 1, as column ``name``."""
+        if self.pipeline is None:
+            return df.withColumn(name, F.lit(None).cast("double"))
+        scored = self.pipeline.transform(df)
+        value = F.col("_prediction")
+        if "_probability" in scored.columns:
+            # A classifier that has only ever seen class 0 has no entry for class 1.
+            value = F.coalesce(F.get(vector_to_array("_probability"), 1), F.lit(0.0))
+        return scored.select(*df.columns, value.alias(name))
+
+
+_MODEL_COLUMNS = {
+    "featuresCol": "_features",
+    "labelCol": "_label",
+    "weightCol": "_weight",
+    "predictionCol": "_prediction",
+}
+_CLASSIFIER_COLUMNS = _MODEL_COLUMNS | {"probabilityCol": "_probability", "rawPredictionCol": "_raw"}
+
+
+def fit_logistic(train: DataFrame, features: Sequence[str], label: str, weight: str) -> FittedModel:
+    """Logistic regression on unscaled features, run to convergence. It needs both classes.
+
+    It minimises the weighted sum of log losses plus half the sum of the squared coefficients.
+    """
+    total_weight, both_classes = train.agg(F.sum(weight), F.min(label) < F.max(label)).first()
+    if not both_classes:
+        return FittedModel(None)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
+    estimator = LogisticRegression(
+        # MLlib averages the losses where the objective sums them, so the penalty shrinks to match.
+        regParam=1 / total_weight,
+        standardization=False,
+        maxIter=LOGISTIC_ITERATIONS,
+        tol=1e-10,
+        **_CLASSIFIER_COLUMNS,
+    )
+    rows = train.withColumns({"_label": F.col(label), "_weight": F.col(weight)})
+    return FittedModel(PipelineModel([assembler, estimator.fit(assembler.transform(rows))]))
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The shape of a random forest.
+
+    A tree can split a feature only between its ``bins`` equally filled ranges; ``feature_bins``
+    sets another number for single features.
+    """
+
+    max_depth: int
+    trees: int = 200
+    seed: int = SEED
+    bins: int = 32
+    feature_bins: Mapping[str, int] = field(default_factory=dict)
+
+
+def fit_forest_regressor(
+    train: DataFrame, features: Sequence[str], label: str, settings: ForestSettings
+) -> FittedModel:
+    """A forest of regression trees in which every feature is eligible at every split."""
+    estimator = RandomForestRegressor(featureSubsetStrategy="all", **_MODEL_COLUMNS)
+    cell = {"_label": F.avg(F.col(label).cast("double")), "_weight": F.count("*")}
+    return _fit_forest(estimator, train, features, settings, [], cell)
+
+
+def fit_forest_classifier(
+    train: DataFrame, features: Sequence[str], label: str, weight: str, settings: ForestSettings
+) -> FittedModel:
+    """A forest of classification trees; a split considers the square root of the features."""
+    estimator = RandomForestClassifier(featureSubsetStrategy="sqrt", **_CLASSIFIER_COLUMNS)
+    cell = {"_weight": F.sum(_on_binary_grid(F.col(weight)))}
+    return _fit_forest(estimator, train, features, settings, [F.col(label).alias("_label")], cell)
+
+
+def _fit_forest(
+    estimator: Estimator,
+    train: DataFrame,
+    features: Sequence[str],
+    settings: ForestSettings,
+    cell_keys: Sequence[Column],
+    cell_values: Mapping[str, Column],
+) -> FittedModel:
+    """Grow the trees on cells of rows instead of on single rows.
+
+    MLlib's trees see a feature only as its bin, so rows that share all their bins can never be
+    told apart. Merging them into one weighted cell keeps every split's gain and every leaf's value,
+    and each tree then draws its bootstrap sample from the cells. All rows count, yet the cost of
+    growing the trees is bounded by the number of bins rather than by the size of the table.
+    """
+    bins = {feature: settings.feature_bins.get(feature, settings.bins) for feature in features}
+    edges = equal_count_edges(train, bins)
+    if not edges:
+        return FittedModel(None)
+    binned = [f"_{feature}_bin" for feature in features]
+    bucketizer = Bucketizer(
+        splitsArray=[[-math.inf, *edges[feature], math.inf] for feature in features],
+        inputCols=list(features),
+        outputCols=binned,
+    )
+    cells = materialize(
+        bucketizer.transform(train)
+        # The cast drops the mark that would make the trees treat bins as unordered categories.
+        .groupBy(*(F.col(name).cast("int").alias(name) for name in binned), *cell_keys)
+        .agg(*(_on_binary_grid(value).alias(name) for name, value in cell_values.items()))
+    )
+
+    # The bootstrap is seeded per task, so only a fixed layout makes a rerun grow the same trees.
+    laid_out = cells.repartition(_forest_tasks(cells.count()), *cells.columns)
+    laid_out = checkpoint(laid_out.sortWithinPartitions(*reversed(binned), "_label"))
+    assembler = VectorAssembler(inputCols=binned, outputCol="_features")
+    estimator.setParams(
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        maxBins=max(bins.values()) + 1,
+        seed=settings.seed,
+        maxMemoryInMB=512,
+        cacheNodeIds=True,
+    )
+    forest = estimator.fit(assembler.transform(laid_out))
+    return FittedModel(PipelineModel([bucketizer, assembler, forest]))
+
+
+def _forest_tasks(cells: int) -> int:
+    """Every task ships a histogram for every node, so tasks are few: eight, until they are full."""
+    return max(min(8, math.ceil(cells / 4_000)), math.ceil(cells / 250_000))
+
+
+def _on_binary_grid(value: Column) -> Column:
+    """The nearest 1/1024. Such values add up exactly, in whichever order the tasks finish."""
+    return F.rint(value * 1024) / 1024
