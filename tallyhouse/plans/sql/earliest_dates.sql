@@ -1,0 +1,2 @@
+-- uses: dim_date
+SELECT * EXCLUDE (date_key) FROM dim_date WHERE date_key <= 10
