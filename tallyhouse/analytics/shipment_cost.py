@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.combine import side_by_side
+from tallyhouse.operators.linear_models import LinearModel, fit_linear, one_hot
 from tallyhouse.operators.metrics import regression_metrics, with_actual_range
-from tallyhouse.operators.models import LinearModel, fit_linear, one_hot
 from tallyhouse.operators.splits import held_out_rows, random_split, split_sizes, training_rows
 
 # The modes that the regression knows. The first is the baseline that the others are priced against.

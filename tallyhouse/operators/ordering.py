@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.scratch import materialize
 
 SortKeys = Sequence[str | Column]
@@ -108,7 +109,7 @@ def number_copies(df: DataFrame, name: str, task_rows: int = TASK_ROWS) -> DataF
     many = (
         counted.where(copies > task_rows)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(task_rows))))
-        .repartition(_shuffle_tasks(df), *df.columns, "_first")
+        .repartition(shuffle_tasks(df.sparkSession), *df.columns, "_first")
     )
     numbers = F.sequence(first, F.least(first + (task_rows - 1), copies))
     return few.unionByName(many).select(*df.columns, F.explode(numbers).alias(name))
@@ -119,8 +120,3 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -
     others = [name for name in df.columns if name not in key]
     latest = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_latest")
     return df.groupBy(*key).agg(latest).select(*key, "_latest.*").select(*df.columns)
-
-
-def _shuffle_tasks(df: DataFrame) -> int:
-    """An explicit task count stops Spark from merging partitions that are about to grow."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

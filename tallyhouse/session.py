@@ -15,6 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One product or supplier can own a third of a feed: split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh alone generates more classes than the default cache of 100 can keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression triples the time it takes to build one.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # The streams never forget a key, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,6 +38,14 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in ``repartition`` stops Spark from merging partitions that look small but are costly.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(*steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once and return their results in order.
 
