@@ -102,13 +102,17 @@ class Forest:
         if not self.groves:
             return df.withColumn(name, F.lit(None).cast("double"))
         binned, cell = self.binning.apply(df), self.binning.columns
-        cells = self.binning.as_vectors(binned.select(cell).distinct(), shuffle_tasks(df.sparkSession))
+        scores = materialize(self._score_cells(binned.select(cell).distinct()))
+        return binned.join(scores, cell).select(*df.columns, F.col("_score").alias(name))
+
+    def _score_cells(self, cells: DataFrame) -> DataFrame:
         trees = sum(grove.getNumTrees for grove in self.groves)
-        cells = cells.withColumn(name, F.lit(self.baseline))
+        vectors = self.binning.as_vectors(cells, shuffle_tasks(cells.sparkSession))
+        scored = vectors.withColumn("_score", F.lit(self.baseline))
         for grove in self.groves:
-            share = grove.output() * (grove.getNumTrees / trees)
-            cells = grove.transform(cells).select(*cell, "features", (F.col(name) + share).alias(name))
-        return binned.join(materialize(cells.drop("features")), cell).select(*df.columns, name)
+            score = F.col("_score") + grove.output() * (grove.getNumTrees / trees)
+            scored = grove.transform(scored).select(*vectors.columns, score.alias("_score"))
+        return scored.drop("features")
 
 
 def fit_forest_regressor(

@@ -80,15 +80,17 @@ def _in_blocks(
         number_copies(df, "_copy", task_rows), "_position", [key, *order_by, *df.columns, "_copy"]
     )
     position = F.col("_position")
-    starts = materialize(numbered.groupBy(key).agg(F.min(position).alias("_start")))
-
     reach = max(feature.reach for feature in features.values())
     own_block = F.expr(f"_position DIV {task_rows}")
     last_block = F.expr(f"(_position + {reach}) DIV {task_rows}")
+    blocks = numbered.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
+
+    # Every block gets its own row with the start of the series, so the join has no frequent key.
+    start = F.min(F.min(position)).over(Window.partitionBy(key)).alias("_start")
+    starts = blocks.groupBy(key, "_block").agg(start)
     block = Window.partitionBy(key, "_block").orderBy(position)
     return (
-        numbered.join(starts, key)
-        .withColumn("_block", F.explode(F.sequence(own_block, last_block)))
+        blocks.join(starts, [key, "_block"])
         .withColumns({"seq": position - F.col("_start") + 1, **_evaluate(features, block)})
         .where(F.col("_block") == own_block)
         .select(*df.columns, "seq", *features)

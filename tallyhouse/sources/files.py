@@ -8,6 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    system, path = _locate(spark, location)
+    return system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones aside; none if the folder does not exist."""
     system, path = _locate(spark, folder)

@@ -43,8 +43,8 @@ def _root(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _choosing_root:
         if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            context.setCheckpointDir(configured or _single_machine_root(context.master))
+            root = spark.conf.get(CHECKPOINT_SETTING, None) or _single_machine_root(context.master)
+            context.setCheckpointDir(root)
         return context.getCheckpointDir()
 
 

@@ -1,11 +1,13 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.cross_check import statement
 from tallyhouse.star.schema import FACTS, PRIMARY_KEYS
@@ -14,6 +16,19 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 FACT_KEYS = [PRIMARY_KEYS[fact] for fact in FACTS]
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """All rows of a frame in a fixed order."""
     return _in_order(df.collect())
@@ -36,7 +51,7 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def stated(name: str, folder: str):
+def stated(name: str, folder: str) -> pd.DataFrame:
     """The result of a cross-check statement as a pandas frame."""
     with connect(folder) as connection:
         return connection.sql(statement(name)).df()
