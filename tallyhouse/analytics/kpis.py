@@ -1,10 +1,10 @@
 """The six operating KPIs.
 
 Each is written once, in SQL, so that the published views and the DataFrame functions cannot drift
-apart. The text reads records through placeholders and may be grouped by product.
+apart. The text reads records through placeholders and may be grouped.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from string import Formatter
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,7 @@ WITH demanded AS (
 )
 SELECT {by} try_divide(
            CAST(sum(demand * positions) AS DOUBLE),
-           sum(stock * periods) DIV sum(positions * periods)
+           sum(stock * periods) {divided_by} sum(positions * periods)
        ) AS inventory_turnover
 FROM demanded JOIN held USING ({product})
 GROUP BY ALL
@@ -35,7 +35,7 @@ GROUP BY ALL
 ORDER_FILL_RATE = """
 WITH levels AS (
     SELECT {product}, units, shiftright(units, 16) AS band,
-           sum(orders) AS orders, CAST(sum(positions) AS DECIMAL(19)) AS positions
+           sum(orders) AS orders, CAST(sum(positions) AS DOUBLE) AS positions
     FROM (
         SELECT {product}, quantity AS units, 1 AS orders, 0 AS positions FROM {purchases}
         UNION ALL
@@ -46,7 +46,8 @@ WITH levels AS (
     SELECT *, positions * sum(orders) OVER (PARTITION BY {product}, band ORDER BY units) AS filled
     FROM levels
 ), bands AS (
-    SELECT {product}, band, sum(orders) AS orders, sum(positions) AS positions, sum(filled) AS filled
+    SELECT {product}, band,
+           sum(orders) AS orders, sum(positions) AS positions, sum(filled) AS filled
     FROM filled_within_band GROUP BY {product}, band
 ), pairs AS (
     SELECT {product},
@@ -81,9 +82,9 @@ FROM {runs}
 GROUP BY ALL
 """
 
-# The mean is reported in whole days, cut toward zero; the spread is taken about the true mean.
+# The spread is taken about the true mean, even where the mean is reported in whole days.
 LEAD_TIME_VARIABILITY = """
-SELECT {by} sum(lead_time_days) DIV nullif(count(lead_time_days), 0) AS avg_lead_time,
+SELECT {by} sum(lead_time_days) {divided_by} nullif(count(lead_time_days), 0) AS avg_lead_time,
        stddev_samp(lead_time_days) AS lead_time_variability
 FROM {purchases}
 GROUP BY ALL
@@ -100,22 +101,41 @@ KPIS = {
 RECORDS = ("purchases", "shipments", "runs", "stock", "demand")
 
 
-def kpi_sql(name: str, relations: Mapping[str, str], product: str, per_product: bool = False) -> str:
+def kpi_sql(
+    name: str,
+    relations: Mapping[str, str],
+    product: str,
+    by: Sequence[str] = (),
+    whole_means: bool = True,
+) -> str:
     """The query of a KPI, reading each kind of record from the SQL relation given for it."""
-    return KPIS[name].format(product=product, by=f"{product}," if per_product else "", **relations)
+    return KPIS[name].format(
+        product=product,
+        by="".join(f"{column}," for column in by),
+        divided_by="DIV" if whole_means else "/",
+        **relations,
+    )
 
 
-def kpi(name: str, product: str = "sku", per_product: bool = False, **records) -> DataFrame:
-    """A KPI as one row, or one per product; null without input or with a zero divisor.
+def kpi(
+    name: str,
+    product: str = "sku",
+    by: Sequence[str] = (),
+    whole_means: bool = True,
+    **records: DataFrame,
+) -> DataFrame:
+    """A KPI as one row, or one per ``by``; null without input or with a zero divisor.
 
     Pass the frames it reads by their kind, such as ``kpi("supplier_on_time_pct", purchases=df)``.
+    The two KPIs over pairs can be grouped by product only. Mean stock and mean lead time are cut
+    to whole numbers, as they have always been reported, unless ``whole_means`` is off.
     """
-    query = kpi_sql(name, {kind: f"{{{kind}}}" for kind in RECORDS}, product, per_product)
+    query = kpi_sql(name, {kind: f"{{{kind}}}" for kind in RECORDS}, product, by, whole_means)
     read = {kind: records[kind] for _, kind, _, _ in Formatter().parse(query) if kind}
     return next(iter(read.values())).sparkSession.sql(query, **read)
 
 
 def product_kpis(products: DataFrame, product: str = "sku", **records: DataFrame) -> DataFrame:
     """All six KPIs for each row of ``products``; null where it lacks the records for one."""
-    kpis = [kpi(name, product, per_product=True, **records) for name in KPIS]
+    kpis = [kpi(name, product, by=[product], **records) for name in KPIS]
     return side_by_side([products, *kpis], by=[product])

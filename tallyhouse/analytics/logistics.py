@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start, parse_date
 from tallyhouse.functions.numbers import percent, safe_ratio, wide
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.sources.scratch import materialize
 
 ORDER_ID = "purchase_order_id"
 
@@ -23,7 +24,7 @@ def shipment_totals(
     by_purchase: Sequence[str] = (),
     link: str = ORDER_ID,
 ) -> DataFrame:
-    """``shipments``, and their ``shipment_cost`` and ``quantity`` summed, by columns of either side.
+    """The ``shipments`` with their ``shipment_cost`` and ``quantity``, by columns of either side.
 
     For records decoded from a star, ``link`` is ``purchase_fact_key``.
     """
@@ -35,7 +36,9 @@ def shipment_totals(
 def cost_by_mode(consignments: DataFrame, purchases: DataFrame, link: str = ORDER_ID) -> DataFrame:
     """The transport modes ranked by mean shipment cost, dearest first."""
     totals = shipment_totals(consignments, purchases, ["transport_mode"], link=link)
-    means = totals.withColumn("mean", F.col("shipment_cost").cast("decimal(22,2)") / F.col("shipments"))
+    # A narrower dividend leaves the quotient enough places to tell a tie from a near miss.
+    cost = F.col("shipment_cost").cast("decimal(22,2)")
+    means = totals.withColumn("mean", cost / F.col("shipments"))
     return number_rows(means, "place", [F.desc("mean"), "transport_mode"]).select(
         "transport_mode",
         "shipments",
@@ -79,9 +82,10 @@ def cost_trend(consignments: DataFrame, purchases: DataFrame, link: str = ORDER_
 
 def cost_counts(consignments: DataFrame, purchases: DataFrame, link: str = ORDER_ID) -> DataFrame:
     """Each distinct ``shipment_cost``, with the number of shipments that have it as ``weight``."""
-    priced = consignments.withColumn("price", F.col("shipment_cost"))
-    totals = shipment_totals(priced, purchases, ["price"], link=link)
-    return totals.select("price", "shipments").toDF("shipment_cost", "weight")
+    # An order can have any number of costs. Spark splits it only if joined to a plain table.
+    bought = materialize(purchases.groupBy(link).count())
+    shipped = consignments.join(bought, link)
+    return shipped.groupBy("shipment_cost").agg(F.sum("count").alias("weight"))
 
 
 def same_day_totals(consignments: DataFrame, orders: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyhouse.operators.combine import side_by_side, small_table, stack, stack
 from tallyhouse.sources.feeds import STAGING_SCHEMAS, Tables
 from tallyhouse.star import dimensions
 from tallyhouse.star.records import StagedRecords
-from tallyhouse.star.schema import CONSTRAINTS, FACTS, PRIMARY_KEYS
+from tallyhouse.star.schema import CONSTRAINTS, PRIMARY_KEYS
 
 INVENTORY_KEY = ("sku", "warehouse_id", "supplier_id")
 REQUIRED_KEYS = {"stg_inventory": INVENTORY_KEY, "stg_production": ("sku", "production_date")}
@@ -59,7 +59,9 @@ DIMENSION_MEMBERS = {
 
 def null_key_rows(feeds: Tables) -> DataFrame:
     """The inventory and production rows that lack a required key."""
-    rows = {name: profiling.null_key_rows(feeds[name], keys) for name, keys in REQUIRED_KEYS.items()}
+    rows = {
+        name: profiling.null_key_rows(feeds[name], keys) for name, keys in REQUIRED_KEYS.items()
+    }
     return stack_named(rows, "table_name")
 
 
@@ -89,7 +91,7 @@ def unparseable_dates(feeds: Tables) -> DataFrame:
 
 
 def calendar_gaps(feeds: Tables) -> DataFrame:
-    """The valid days that the calendar lacks, with the rows that are lost for naming each."""
+    """The valid days that the calendar lacks, with the rows that name each."""
     listed = dimensions.days(feeds).select("full_date")
     return (
         _date_texts(feeds)
@@ -133,11 +135,6 @@ def approx_key_counts(feeds: Tables) -> DataFrame:
     return stack_named(counts, "key_name")
 
 
-def duplicate_row_counts(tables: Tables) -> DataFrame:
-    """Fully repeated rows per table. A fact's own key is unique by design, so it is left aside."""
-    return profiling.duplicate_row_counts(tables, {fact: [PRIMARY_KEYS[fact]] for fact in FACTS})
-
-
 def dimension_counts(star: Tables) -> DataFrame:
     """One row with the size of each dimension."""
     return side_by_side(
@@ -150,7 +147,8 @@ def load_reconciliation(feeds: Tables) -> DataFrame:
 
     A row counts once, under the first reason that applies, so a feed's counts add up to its size.
     """
-    calendar = dimensions.days(feeds).select(F.explode(spellings(F.col("full_date")))).distinct()
+    days = dimensions.days(feeds).select("full_date").distinct()
+    calendar = days.select(F.explode(spellings(F.col("full_date"))))
     suppliers = ("supplier_id", feeds["stg_suppliers"], "unknown_supplier")
     lookups = {
         "stg_inventory": suppliers,

@@ -5,13 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.labels import TRANSPORT_MODES
 from tallyhouse.operators.combine import side_by_side
 from tallyhouse.operators.linear_models import LinearModel, fit_linear, one_hot
 from tallyhouse.operators.metrics import regression_metrics, with_actual_range
 from tallyhouse.operators.splits import held_out_rows, random_split, split_sizes, training_rows
 
-# The modes that the regression knows. The first is the baseline that the others are priced against.
-MODES = ("Air", "Rail", "Road", "Sea")
+# Air has no feature of its own: it is the baseline that the other modes are priced against.
 FEATURES = ("transit_delay_days", "quantity", "mode_rail", "mode_road", "mode_sea")
 LABEL = "shipment_cost"
 
@@ -21,11 +21,11 @@ class CostRegression:
 
     def __init__(self, shipments: DataFrame):
         usable = (
-            shipments.where(F.col("transport_mode").isin(*MODES))
+            shipments.where(F.col("transport_mode").isin(*TRANSPORT_MODES))
             .select("purchase_order_id", "transport_mode", "transit_delay_days", "quantity", LABEL)
             .dropna(subset=["transit_delay_days", "quantity"])
         )
-        self._rows = one_hot(random_split(usable), "transport_mode", MODES, "mode")
+        self._rows = one_hot(random_split(usable), "transport_mode", TRANSPORT_MODES, "mode")
 
     def split(self) -> DataFrame:
         """The features of every usable shipment, with a random fifth marked as test rows."""

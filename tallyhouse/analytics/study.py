@@ -6,8 +6,6 @@ are abnormal? The first two are asked of products, each weighing the same.
 The exact summaries also take ``shipments`` in the counted form of ``logistics.cost_counts``.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,29 +13,25 @@ from tallyhouse.analytics.inventory import product_stockout_risk
 from tallyhouse.functions.labels import DELAY_GROUP, STOCK_STATUS, decode_label, flag
 from tallyhouse.functions.numbers import mean_of_hundredths
 from tallyhouse.operators.combine import small_table, stack, stack_named
-from tallyhouse.operators.quantiles import (
-    Distribution,
-    approx_quartiles,
-    iqr_fences,
-    median,
-    outside_fences,
-)
+from tallyhouse.operators.quantiles import Distribution, approx_outlier_summary, median
 from tallyhouse.operators.significance import mann_whitney_test, pearson_test, point_biserial_test
+from tallyhouse.session import run_for_each
 from tallyhouse.sources.scratch import materialize
 
 UNGROUPED = "All"
 
 
-def product_mean(records: DataFrame, column: str, name: str, product: str = "sku") -> DataFrame:
-    """Each product's mean of a column, skipping nulls."""
-    return records.groupBy(product).agg(F.avg(column).alias(name))
+def delivery_means(purchases: DataFrame, product: str = "sku") -> DataFrame:
+    """Each product's ``avg_delay`` and ``avg_lead_time``."""
+    return purchases.groupBy(product).agg(
+        F.avg("delay_days").alias("avg_delay"), F.avg("lead_time_days").alias("avg_lead_time")
+    )
 
 
-def delay_and_downtime(purchases: DataFrame, runs: DataFrame, product: str = "sku") -> DataFrame:
-    """``avg_delay`` and ``avg_downtime`` of the products that are both bought and made."""
+def delay_and_downtime(means: DataFrame, runs: DataFrame, product: str = "sku") -> DataFrame:
+    """The delay of :func:`delivery_means` beside ``avg_downtime``, for products that are made."""
     downtime = mean_of_hundredths(F.col("downtime_hours")).alias("avg_downtime")
-    delays = product_mean(purchases, "delay_days", "avg_delay", product)
-    return delays.join(runs.groupBy(product).agg(downtime), product)
+    return means.select(product, "avg_delay").join(runs.groupBy(product).agg(downtime), product)
 
 
 def split_at_median_delay(products: DataFrame) -> tuple[DataFrame, float | None]:
@@ -48,10 +42,10 @@ def split_at_median_delay(products: DataFrame) -> tuple[DataFrame, float | None]
     return products.withColumn("delay_group", group), middle
 
 
-def lead_time_and_risk(purchases: DataFrame, stock: DataFrame, product: str = "sku") -> DataFrame:
-    """``avg_lead_time`` and stock-out risk of the products that are both bought and stocked."""
+def lead_time_and_risk(means: DataFrame, stock: DataFrame, product: str = "sku") -> DataFrame:
+    """The lead time of :func:`delivery_means` beside the stock-out risk, for stocked products."""
     return (
-        product_mean(purchases, "lead_time_days", "avg_lead_time", product)
+        means.select(product, "avg_lead_time")
         .join(product_stockout_risk(stock, product), product)
         .withColumn("risk_label", decode_label(F.col("stockout_risk"), STOCK_STATUS))
     )
@@ -59,7 +53,8 @@ def lead_time_and_risk(purchases: DataFrame, stock: DataFrame, product: str = "s
 
 def delay_downtime_correlation(products: DataFrame) -> DataFrame:
     """Pearson's test and the trend line over :func:`delay_and_downtime`."""
-    return pearson_test(products, "avg_delay", "avg_downtime").withColumnRenamed("pairs", "products")
+    test = pearson_test(products, "avg_delay", "avg_downtime")
+    return test.withColumnRenamed("pairs", "products")
 
 
 def delay_downtime_rank_test(products: DataFrame, median_delay: float | None) -> DataFrame:
@@ -99,34 +94,17 @@ def box_stats(
 def outlier_summary(shipments: DataFrame, runs: DataFrame) -> DataFrame:
     """The exact fences and outlier share of shipment cost and of downtime: always two rows."""
     measures = {"shipment_cost": shipments, "downtime_hours": runs}
-    summary = _distribution(*(_measure(df, name) for name, df in measures.items())).outlier_summary()
-    return _for_every(measures, summary.drop("group_label")).fillna(0, ["outliers", "total_rows"])
+    found = _distribution(*(_measure(df, name) for name, df in measures.items())).outlier_summary()
+    names = small_table(runs.sparkSession, [[name] for name in measures], "measure string")
+    summary = names.join(found.drop("group_label"), "measure", "left")
+    return summary.fillna(0, ["outliers", "total_rows"])
 
 
-def approx_outlier_fences(
-    shipments: DataFrame, runs: DataFrame, rank_error: float = 0.001, tolerance: float = 1e-6
-) -> DataFrame:
-    """Fences from sketched quartiles, with an exact count of the values beyond them.
-
-    Nothing is sorted and only sketches are shuffled, however many distinct values there are.
-    """
+def approx_outlier_fences(shipments: DataFrame, runs: DataFrame) -> DataFrame:
+    """The fences of shipment cost and of downtime from estimated quartiles: always two rows."""
     measures = {"shipment_cost": shipments, "downtime_hours": runs}
-    values = materialize(
-        stack_named(
-            {name: df.select(F.col(name).alias("value")).dropna() for name, df in measures.items()},
-            "measure",
-        )
-    )
-    # A sketch varies with the order in which tasks finish; storing it fixes the fences.
-    fences = materialize(
-        values.groupBy("measure")
-        .agg(F.count("*").alias("value_count"), *approx_quartiles("value", rank_error))
-        .drop("q2")
-        .withColumns(iqr_fences())
-    )
-    outliers = F.count_if(outside_fences(F.col("value"), tolerance)).alias("outliers")
-    counted = values.join(fences, "measure").groupBy(*fences.columns).agg(outliers)
-    return _for_every(measures, counted).fillna(0, ["value_count", "outliers"])
+    fences = run_for_each(lambda name: approx_outlier_summary(measures[name], name), measures)
+    return stack_named(fences, "measure")
 
 
 def _measure(df: DataFrame, name: str, group: Column | None = None) -> DataFrame:
@@ -141,8 +119,3 @@ def _measure(df: DataFrame, name: str, group: Column | None = None) -> DataFrame
 def _distribution(*measures: DataFrame) -> Distribution:
     """Several measures share one sort, which is cheaper than a sort for each."""
     return Distribution(stack(measures), "value", ["measure", "group_label"], "weight")
-
-
-def _for_every(measures: Mapping[str, DataFrame], results: DataFrame) -> DataFrame:
-    names = small_table(results.sparkSession, [[name] for name in measures], "measure string")
-    return names.join(results, "measure", "left")

@@ -15,7 +15,7 @@ from tallyhouse.jobs.staging import load_delivery
 from tallyhouse.jobs.study import run_study
 from tallyhouse.session import build_session
 from tallyhouse.sources.deliveries import read_delivery
-from tallyhouse.sources.feeds import read_feeds
+from tallyhouse.sources.feeds import Tables, read_feeds
 from tallyhouse.sources.warehouse import Warehouse
 
 Command = Callable[[Warehouse, argparse.Namespace], DataFrame]
@@ -24,6 +24,11 @@ _ARGUMENTS = {
     "delivery": {"help": "folder with the delivered CSV files"},
     "output": {"help": "folder to write the results into"},
     "--feeds": {"help": "folder of stg_*.parquet tables to use instead of the warehouse's own"},
+    "--from-extracts": {
+        "nargs": 2,
+        "metavar": ("EXTRACTS", "DELIVERY"),
+        "help": "use fact extracts from another database, and the delivery that it loaded",
+    },
     "--strict-calendar": {"action": "store_true", "help": "fail on an invalid calendar date"},
 }
 
@@ -65,12 +70,20 @@ def extract(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def study(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Run the statistical study over the star."""
-    return run_study(warehouse.star().tables, args.output)
+    return run_study(_star(warehouse, args), args.output)
 
 
 def predict(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Fit the models and write the four exports for the dashboards."""
-    return run_predictions(warehouse.star().tables, args.output)
+    return run_predictions(_star(warehouse, args), args.output)
+
+
+def _star(warehouse: Warehouse, args: argparse.Namespace) -> Tables:
+    if not args.from_extracts:
+        return warehouse.star().tables
+    extracts, delivery = args.from_extracts
+    lookup_lines = read_delivery(warehouse.spark, delivery)
+    return fact_extracts.star_from_extracts(warehouse.spark, extracts, lookup_lines)
 
 
 COMMANDS: dict[Command, tuple[str, ...]] = {
@@ -80,8 +93,8 @@ COMMANDS: dict[Command, tuple[str, ...]] = {
     refresh: ("--feeds", "--strict-calendar"),
     kpis: (),
     extract: ("output",),
-    study: ("output",),
-    predict: ("output",),
+    study: ("output", "--from-extracts"),
+    predict: ("output", "--from-extracts"),
 }
 
 

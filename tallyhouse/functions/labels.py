@@ -14,6 +14,7 @@ DELAY_GROUP = {0: "Low Delay", 1: "High Delay"}
 LOW_RISK, MEDIUM_RISK, HIGH_RISK = "Low Risk", "Medium Risk", "High Risk"
 MEDIUM_RISK_FROM, HIGH_RISK_FROM = 0.4, 0.7
 UNKNOWN_REASON = "Unknown"
+TRANSPORT_MODES = ("Air", "Rail", "Road", "Sea")
 
 
 def flag(condition: Column) -> Column:

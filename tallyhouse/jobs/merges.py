@@ -41,15 +41,13 @@ def upsert_purchase_orders(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     delivered = materialize(last_lines.drop(*LINE_ORDER))
     with warehouse.updating(warehouse.staging()) as staging:
         before = staging.tables[ORDERS]
-        after, outcomes, _ = run_together(
+        after, replaced, _ = run_together(
             lambda: staging.write(ORDERS, upsert(before, delivered, [ORDER_ID])),
-            lambda: materialize(_outcomes(before.select(ORDER_ID), delivered.select(ORDER_ID))),
+            lambda: materialize(before.select(ORDER_ID).join(delivered, ORDER_ID, "left_semi")),
             lambda: staging.write(ORDER_QUARANTINE, rejected),
         )
-    return after.join(outcomes, ORDER_ID, "left").fillna("kept", "outcome")
-
-
-def _outcomes(stored_ids: DataFrame, delivered_ids: DataFrame) -> DataFrame:
-    known = stored_ids.join(delivered_ids, ORDER_ID, "left_semi").distinct()
-    replaced = known.withColumn("outcome", F.lit("replaced"))
-    return delivered_ids.join(replaced, ORDER_ID, "left").fillna("inserted", "outcome")
+    outcomes = delivered.select(ORDER_ID).join(
+        replaced.distinct().withColumn("outcome", F.lit("replaced")), ORDER_ID, "left"
+    )
+    changes = outcomes.fillna("inserted", "outcome")
+    return after.join(materialize(changes), ORDER_ID, "left").fillna("kept", "outcome")

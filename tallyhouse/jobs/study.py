@@ -1,15 +1,21 @@
 """Run the whole statistical study over a star."""
 
+from collections import ChainMap
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from tallyhouse.analytics import logistics, production, quality, study
+from tallyhouse.analytics import logistics, production, study
 from tallyhouse.analytics.shipment_cost import CostRegression
 from tallyhouse.operators.combine import side_by_side
-from tallyhouse.operators.profiling import null_profile
+from tallyhouse.operators.profiling import duplicate_row_counts, null_profile
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import Tables
 from tallyhouse.sources.reports import write_reports
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.star import decode
+from tallyhouse.star.schema import PRIMARY_KEYS
 
 STUDIED_FACTS = ("fact_purchase", "fact_logistics", "fact_production", "fact_inventory")
 
@@ -18,30 +24,31 @@ _PRODUCT, _PURCHASE = "product_key", "purchase_fact_key"
 
 def run_study(star: Tables, folder: str) -> DataFrame:
     """Write every test, fit and fence to the folder's reports; return the findings as one row."""
-    parts = (_data_health, _delay_and_downtime, _lead_time_and_risk, _shipment_cost, _outliers)
-    written = run_together(*(lambda part=part: write_reports(part(star), folder) for part in parts))
-    return _findings({name: report for reports in written for name, report in reports.items()})
+
+    def report(part: Callable[[Tables], Tables]) -> Tables:
+        return write_reports(part(star), folder)
+
+    parts = (_data_health, _hypotheses, _shipment_cost, _outliers)
+    return _findings(ChainMap(*run_together(*(partial(report, part) for part in parts))))
 
 
 def _data_health(star: Tables) -> dict[str, DataFrame]:
-    facts = {name: star[name] for name in STUDIED_FACTS}
-    return {"fact_rows": quality.duplicate_row_counts(facts), "fact_nulls": null_profile(facts)}
+    facts = {name: star[name].drop(PRIMARY_KEYS[name]) for name in STUDIED_FACTS}
+    return {"fact_rows": duplicate_row_counts(facts), "fact_nulls": null_profile(facts)}
 
 
-def _delay_and_downtime(star: Tables) -> dict[str, DataFrame]:
-    means = study.delay_and_downtime(decode.purchases(star), star["fact_production"], _PRODUCT)
-    products, median_delay = study.split_at_median_delay(means)
+def _hypotheses(star: Tables) -> dict[str, DataFrame]:
+    means = materialize(study.delivery_means(decode.purchases(star), _PRODUCT))
+    downtime = study.delay_and_downtime(means, star["fact_production"], _PRODUCT)
+    delay_groups, median_delay = study.split_at_median_delay(downtime)
+    risk = study.lead_time_and_risk(means, decode.stock(star), _PRODUCT)
     return {
-        "pearson_test": study.delay_downtime_correlation(products),
-        "mann_whitney_test": study.delay_downtime_rank_test(products, median_delay),
+        "pearson_test": study.delay_downtime_correlation(delay_groups),
+        "mann_whitney_test": study.delay_downtime_rank_test(delay_groups, median_delay),
+        "point_biserial_test": study.lead_time_risk_correlation(risk),
     }
 
 
-def _lead_time_and_risk(star: Tables) -> dict[str, DataFrame]:
-    products = study.lead_time_and_risk(decode.purchases(star), decode.stock(star), _PRODUCT)
-    return {"point_biserial_test": study.lead_time_risk_correlation(products)}
-
-
 def _shipment_cost(star: Tables) -> dict[str, DataFrame]:
     regression, ranking = run_together(
         lambda: CostRegression(decode.shipments(star)).summary(),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.quantiles import equal_count_edges
 from tallyhouse.operators.splits import SEED
-from tallyhouse.session import run_together, shuffle_tasks
+from tallyhouse.session import run_together, tasks_for
 from tallyhouse.sources.scratch import checkpoint, materialize
 
 # Every task sends a histogram for every tree node, so spreading few cells over many tasks costs
@@ -92,6 +92,7 @@ class Forest:
 
     binning: Binning
     groves: Sequence[Model] = ()
+    training_cells: int = 0
     baseline: float = 0.0
 
     def score(self, df: DataFrame, name: str) -> DataFrame:
@@ -103,11 +104,12 @@ class Forest:
             return df.withColumn(name, F.lit(None).cast("double"))
         binned, cell = self.binning.apply(df), self.binning.columns
         scores = materialize(self._score_cells(binned.select(cell).distinct()))
-        return binned.join(scores, cell).select(*df.columns, F.col("_score").alias(name))
+        return binned.join(scores, cell, "left").select(*df.columns, F.col("_score").alias(name))
 
     def _score_cells(self, cells: DataFrame) -> DataFrame:
         trees = sum(grove.getNumTrees for grove in self.groves)
-        vectors = self.binning.as_vectors(cells, shuffle_tasks(cells.sparkSession))
+        tasks = tasks_for(cells.sparkSession, self.training_cells, _CELLS_PER_TASK)
+        vectors = self.binning.as_vectors(cells, tasks)
         scored = vectors.withColumn("_score", F.lit(self.baseline))
         for grove in self.groves:
             score = F.col("_score") + grove.output() * (grove.getNumTrees / trees)
@@ -123,7 +125,7 @@ def fit_forest_regressor(
     if not binning.edges:
         return Forest(binning)
     mean = _on_binary_grid(F.avg(F.col(label).cast("double")))
-    cells = materialize(
+    cells = checkpoint(
         binning.apply(train)
         .groupBy(binning.columns)
         .agg(mean.alias("label"), F.count("*").alias("weight"))
@@ -132,7 +134,7 @@ def fit_forest_regressor(
     size, baseline = cells.agg(F.count("*"), _on_binary_grid(F.avg("label"))).first()
     centred = cells.withColumn("label", F.col("label") - baseline)
     estimator = partial(_Regressor, featureSubsetStrategy="all")
-    return Forest(binning, _grow(estimator, binning, centred, size, settings), baseline)
+    return Forest(binning, _grow(estimator, binning, centred, size, settings), size, baseline)
 
 
 def fit_forest_classifier(
@@ -142,14 +144,15 @@ def fit_forest_classifier(
     binning = Binning.fit(train, features, settings)
     if not binning.edges:
         return Forest(binning)
-    cells = materialize(
+    cells = checkpoint(
         binning.apply(train)
         .groupBy(*binning.columns, F.col(label).alias("label"))
         .agg(F.sum(_on_binary_grid(F.col(weight))).alias("weight"))
     )
+    size = cells.count()
     two_classes = cells.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
     estimator = partial(_Classifier, featureSubsetStrategy="sqrt")
-    return Forest(binning, _grow(estimator, binning, two_classes, cells.count(), settings))
+    return Forest(binning, _grow(estimator, binning, two_classes, size, settings), size)
 
 
 def _grow(

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import flag
 from tallyhouse.operators.combine import small_table
-from tallyhouse.session import shuffle_tasks
+from tallyhouse.session import tasks_for
 
 LOGISTIC_ITERATIONS = 1000
+_LOGISTIC_TASK_ROWS = 5_000_000
 
 
 def one_hot(df: DataFrame, column: str, levels: Sequence[str], prefix: str) -> DataFrame:
@@ -91,11 +92,14 @@ def fit_logistic(
 
     It minimises the weighted sum of log losses plus half the sum of the squared coefficients.
     """
-    total_weight, both_classes = train.agg(F.sum(weight), F.min(label) < F.max(label)).first()
+    size, total_weight, both_classes = train.agg(
+        F.count("*"), F.sum(weight), F.min(label) < F.max(label)
+    ).first()
     if not both_classes:
         return LogisticModel(None, dict.fromkeys(features))
     # Each iteration goes over all rows, so it pays to even them out over the tasks first.
-    rows = train.select(*features, label, weight).repartition(shuffle_tasks(train.sparkSession))
+    tasks = tasks_for(train.sparkSession, size, _LOGISTIC_TASK_ROWS)
+    rows = train.select(*features, label, weight).repartition(tasks)
     fitted = LogisticRegression(
         labelCol=label,
         weightCol=weight,
@@ -105,4 +109,4 @@ def fit_logistic(
         maxIter=LOGISTIC_ITERATIONS,
         tol=1e-10,
     ).fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(rows))
-    return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    return LogisticModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))

@@ -11,7 +11,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shuffle_tasks
 from tallyhouse.sources.scratch import materialize
 
 SortKeys = Sequence[str | Column]
@@ -66,33 +65,34 @@ def running_total(
 ) -> DataFrame:
     """Add ``before``, the ``weight`` of the group's earlier rows, and ``total``, of all of them.
 
-    A group of any size is spread over as many tasks as it needs.
+    A group of any size is cut into as many slices as it needs. The columns ``group``, a struct of
+    ``by``, and ``slice`` name a row's slice, for later joins that must not gather a group either.
     """
     stored = materialize(
         sort_rows(df, [*by, *order_by]).withColumns(
             # A struct matches itself in a join even if it holds nulls, or no group column at all.
-            {"_group": F.struct(F.lit(0).alias("_all"), *by), "_task": F.spark_partition_id()}
+            {"group": F.struct(F.lit(0).alias("_all"), *by), "slice": F.spark_partition_id()}
         )
     )
-    group = Window.partitionBy("_group")
+    group = Window.partitionBy("group")
     slices = (
-        stored.groupBy("_group", "_task")
+        stored.groupBy("group", "slice")
         .agg(F.sum(weight).alias("_held"))
         .select(
-            "_group",
-            "_task",
-            (F.sum("_held").over(group.orderBy("_task")) - F.col("_held")).alias("_offset"),
+            "group",
+            "slice",
+            (F.sum("_held").over(group.orderBy("slice")) - F.col("_held")).alias("_offset"),
             F.sum("_held").over(group).alias("total"),
         )
     )
     so_far = (
-        Window.partitionBy("_group", "_task")
+        Window.partitionBy("group", "slice")
         .orderBy(sort_order(order_by))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     before = F.col("_offset") + F.sum(weight).over(so_far) - F.col(weight)
-    return stored.join(slices, ["_group", "_task"]).select(
-        *df.columns, before.alias("before"), "total"
+    return stored.join(slices, ["group", "slice"], "left").select(
+        *df.columns, before.alias("before"), "total", "group", "slice"
     )
 
 
@@ -103,16 +103,19 @@ def number_copies(df: DataFrame, name: str, task_rows: int = TASK_ROWS) -> DataF
     counted before the shuffle and unfolded after it, ``task_rows`` at a time, so a row that makes
     up much of the table burdens no single task.
     """
-    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    copies, first = F.col("_copies"), F.col("_first")
-    few = counted.where(copies <= task_rows).withColumn("_first", F.lit(1))
+    # Grouped by the plain columns, the rows of a join would stay in the task of their join key.
+    counted = df.groupBy(F.struct(df.columns).alias("row")).agg(F.count("*").alias("copies"))
+    copies, first = F.col("copies"), F.col("first")
+    # Naming the task count stops Spark from merging partitions that are about to grow.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    few = counted.where(copies <= task_rows).withColumn("first", F.lit(1))
     many = (
         counted.where(copies > task_rows)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(task_rows))))
-        .repartition(shuffle_tasks(df.sparkSession), *df.columns, "_first")
+        .withColumn("first", F.explode(F.sequence(F.lit(1), copies, F.lit(task_rows))))
+        .repartition(tasks, "row", "first")
     )
     numbers = F.sequence(first, F.least(first + (task_rows - 1), copies))
-    return few.unionByName(many).select(*df.columns, F.explode(numbers).alias(name))
+    return few.unionByName(many).select("row.*", F.explode(numbers).alias(name))
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Counting rows, values, nulls, repeats and broken links in any set of tables."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -81,21 +81,18 @@ def key_versions(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def duplicate_row_counts(
-    tables: Mapping[str, DataFrame], ignore: Mapping[str, Collection[str]] | None = None
-) -> DataFrame:
-    """How many rows of each table repeat another. ``ignore`` lists columns not to compare."""
+def duplicate_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's ``row_count``, and its ``duplicate_rows``: those that repeat an earlier one."""
 
-    def counts(name: str, df: DataFrame) -> DataFrame:
-        compared = df.drop(*(ignore or {}).get(name, ())).columns
+    def counts(df: DataFrame) -> DataFrame:
         rows = F.coalesce(F.sum("_copies"), F.lit(0))
         return (
-            df.groupBy(*compared)
+            df.groupBy(*df.columns)
             .agg(F.count("*").alias("_copies"))
             .agg(rows.alias("row_count"), (rows - F.count("*")).alias("duplicate_rows"))
         )
 
-    return stack_named({name: counts(name, df) for name, df in tables.items()}, "table_name")
+    return stack_named({name: counts(df) for name, df in tables.items()}, "table_name")
 
 
 def orphan_rows(df: DataFrame, parent: DataFrame, key: str) -> DataFrame:

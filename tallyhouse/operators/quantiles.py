@@ -21,6 +21,7 @@ QUARTILES = {"q1": Decimal("0.25"), "q2": Decimal("0.5"), "q3": Decimal("0.75")}
 
 # Tukey's rule: an outlier lies more than this many interquartile ranges outside the quartiles.
 FENCE_REACH = Decimal("1.5")
+FENCES = ("lower_fence", "upper_fence")
 
 
 def iqr_fences(reach: Decimal = FENCE_REACH) -> dict[str, Column]:
@@ -50,19 +51,14 @@ class Distribution:
         counts = (
             df.groupBy(*by, F.col(column).alias("value"))
             .agg(F.sum(weight or F.lit(1)).alias("rows"))
-            .select(
-                F.struct(F.lit(0).alias("_all"), *by).alias("group"),
-                "value",
-                "rows",
-                F.when(F.col("value").isNull(), 0).otherwise(F.col("rows")).alias("copies"),
-            )
+            .withColumn("copies", F.nvl2("value", "rows", F.lit(0)))
         )
-        self._ranked = running_total(counts, "copies", ["value"], ["group"])
+        self._ranked = running_total(counts, "copies", ["value"], by)
 
     def quartiles(self) -> DataFrame:
         """``value_count``, ``q1`` to ``q3`` and the outlier fences of each group with values."""
         summary = self._summary().where(F.col("value_count") > 0)
-        return self._ungroup(summary, "value_count", *QUARTILES, *iqr_fences())
+        return self._ungroup(summary, "value_count", *QUARTILES, *FENCES)
 
     def describe(self) -> DataFrame:
         """Count, mean, sample deviation, extremes and quartiles of each group with values."""
@@ -95,7 +91,7 @@ class Distribution:
         )
         return self._ungroup(
             counted,
-            *(F.col(name).cast("double") for name in ("q1", "q3", *iqr_fences())),
+            *(F.col(name).cast("double") for name in ("q1", "q3", *FENCES)),
             "outliers",
             "total_rows",
             percent(F.col("outliers"), F.col("total_rows")).alias("outlier_pct"),
@@ -107,6 +103,7 @@ class Distribution:
         return (
             self._ranked.groupBy("group", "total")
             .agg(
+                F.sequence(F.min("slice"), F.max("slice")).alias("slices"),
                 safe_ratio(weighted, count).alias("mean_value"),
                 *(_quantile(share, count).alias(name) for name, share in QUARTILES.items()),
             )
@@ -117,7 +114,9 @@ class Distribution:
     def _against_summary(self, *aggregates: Column) -> DataFrame:
         """Aggregate the values once more, now that each can see its group's summary."""
         summary = materialize(self._summary())
-        return self._ranked.join(summary, "group").groupBy(*summary.columns).agg(*aggregates)
+        per_slice = summary.withColumn("slice", F.explode("slices"))
+        values = self._ranked.join(per_slice, ["group", "slice"])
+        return values.groupBy(summary.drop("slices").columns).agg(*aggregates)
 
     def _ungroup(self, df: DataFrame, *columns: str | Column) -> DataFrame:
         return df.select(*(F.col("group")[name].alias(name) for name in self._by), *columns)
@@ -143,7 +142,7 @@ def iqr_outliers(df: DataFrame, column: str) -> DataFrame:
 
     The fences become literals, so that the filter reaches the scan.
     """
-    lower, upper = Distribution(df, column).quartiles().select(*iqr_fences()).first() or (0, 0)
+    lower, upper = Distribution(df, column).quartiles().select(*FENCES).first() or (0, 0)
     value = F.col(column)
     return df.where((value < lower) | (value > upper)).withColumn(
         "side", F.when(value < lower, "low").otherwise("high")
@@ -158,6 +157,28 @@ def approx_quartiles(column: str, rank_error: float) -> list[Column]:
     return [sketch[at].alias(name) for at, name in enumerate(QUARTILES)]
 
 
+def approx_outlier_summary(
+    df: DataFrame, column: str, rank_error: float = 0.001, tolerance: float = 1e-6
+) -> DataFrame:
+    """One row: fences from sketched quartiles, and the exact number of values beyond them.
+
+    Nothing is sorted and only sketches are shuffled, however many distinct values there are.
+    """
+    values = materialize(df.select(column))
+    # A sketch varies with the order in which tasks finish, so it is taken once and then fixed.
+    estimate = values.agg(*approx_quartiles(column, rank_error)).first()
+    quartiles = {name: F.lit(estimate[name]).cast("double") for name in ("q1", "q3")}
+
+    def with_fences(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(quartiles).withColumns(iqr_fences())
+
+    counts = with_fences(values).agg(
+        F.count(column).alias("value_count"),
+        F.count_if(outside_fences(F.col(column), tolerance)).alias("outliers"),
+    )
+    return with_fences(counts).select("value_count", *quartiles, *FENCES, "outliers")
+
+
 def equal_count_edges(df: DataFrame, bins: Mapping[str, int]) -> dict[str, list[float]]:
     """For each column, the smallest value of each of its equally filled bins, in order.
 

@@ -7,7 +7,7 @@ from tallyhouse.analytics.kpis import kpi
 from tallyhouse.jobs.kpi_views import publish_kpi_views, read_kpi_views
 from tallyhouse.jobs.refresh import store_star
 from tallyhouse.sources.feeds import read_feeds
-from tallyhouse.sources.scratch import materialize, new_folder
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.star import dimensions
 from tallyhouse.star.records import StagedRecords
@@ -64,7 +64,7 @@ def product_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_views(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the star, publish the six KPI views over it and return their values as one row."""
-    warehouse = Warehouse(spark, target or new_folder(spark, "warehouse"))
+    warehouse = Warehouse.at(spark, target)
     store_star(read_feeds(spark, data_dir), warehouse)
     publish_kpi_views(warehouse)
     return read_kpi_views(warehouse)

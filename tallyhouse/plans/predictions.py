@@ -8,12 +8,11 @@ from tallyhouse.analytics.delay_risk import DelayModel
 from tallyhouse.analytics.demand import Backtest
 from tallyhouse.analytics.stockout_risk import StockoutModel
 from tallyhouse.jobs import predictions
-from tallyhouse.jobs.refresh import store_star
-from tallyhouse.operators.metrics import classification_report
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import read_feeds
 from tallyhouse.sources.scratch import materialize, new_folder
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.tables import TableSet
+from tallyhouse.star.facts import build_star
 from tallyhouse.star.records import StagedRecords
 
 _ORDER_KEYS = ("dim_product", "dim_supplier")
@@ -24,9 +23,10 @@ def prediction_exports_run(
 ) -> DataFrame:
     """Store the star, write the four dashboard exports from it and describe them."""
     target = target or new_folder(spark, "predictions")
-    warehouse = Warehouse(spark, f"{target}/warehouse")
-    star = store_star(read_feeds(spark, data_dir), warehouse, predictions.PREDICTION_FACTS)
-    return predictions.run_predictions(star, target)
+    star = TableSet(spark, f"{target}/model_inputs")
+    build_star(read_feeds(spark, data_dir), predictions.PREDICTION_FACTS, into=star)
+    star.publish()
+    return predictions.run_predictions(star.tables, target)
 
 
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +75,11 @@ def demand_backtest(spark: SparkSession, data_dir: str, target: str | None = Non
     return predictions.export_backtest(models, target or new_folder(spark, "predictions"))
 
 
+def demand_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The back-test with the range of the actual demand: the table behind its scatter plot."""
+    return Backtest(_history(spark, data_dir)).actual_vs_predicted()
+
+
 def demand_forecast(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export and return each product's forecast for its next three months."""
     history = materialize(_history(spark, data_dir))
@@ -107,8 +112,7 @@ def delay_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the delay forest, per class and on average."""
-    model = _delay_model(StagedRecords.read(spark, data_dir))
-    return classification_report(model.confusion(model.forest), model.class_names)
+    return _delay_model(StagedRecords.read(spark, data_dir)).class_scores()
 
 
 def supplier_delay_risk(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -151,6 +155,11 @@ def stockout_model_evaluation(
     return predictions.report_evaluation(model, target, predictions.STOCKOUT_EXPORT)
 
 
+def stockout_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the stock-out forest, per class and on average."""
+    return StockoutModel(inventory_features(spark, data_dir)).class_scores()
+
+
 def stockout_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's mean stock-out probability and stock rows per risk band."""
     records = StagedRecords.read(spark, data_dir)

@@ -6,8 +6,7 @@ from tallyhouse.analytics import quality
 from tallyhouse.operators import profiling
 from tallyhouse.sources.feeds import Tables, read_feeds
 from tallyhouse.star import dimensions
-from tallyhouse.star.facts import build_star
-from tallyhouse.star.schema import FACTS
+from tallyhouse.star.facts import build_star, unnumbered_facts
 
 
 def null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def unparseable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that fact feeds name but the calendar lacks: what to add to it to load their rows."""
+    """The days that fact feeds name but the calendar lacks, and how often each is named."""
     return quality.calendar_gaps(read_feeds(spark, data_dir))
 
 
@@ -68,10 +67,9 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fully repeated rows in each staged feed and each fact."""
-    return quality.duplicate_row_counts(_feeds_and_facts(spark, data_dir))
+    return profiling.duplicate_row_counts(_feeds_and_facts(spark, data_dir))
 
 
 def _feeds_and_facts(spark: SparkSession, data_dir: str) -> Tables:
     feeds = read_feeds(spark, data_dir)
-    star = build_star(feeds)
-    return {**feeds, **{fact: star[fact] for fact in FACTS}}
+    return {**feeds, **unnumbered_facts(feeds)}

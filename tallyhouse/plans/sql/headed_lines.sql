@@ -11,7 +11,8 @@ WITH split AS (
 SELECT line.feed,
        row_number() OVER (PARTITION BY line.feed ORDER BY line.file_name, line.line_no) AS position,
        head.fields AS names,
-       [CASE WHEN field NOT IN ('', 'None', 'NA', 'NULL') THEN field END FOR field IN line.fields] AS f
+       [CASE WHEN field NOT IN ('', 'None', 'NA', 'NULL') THEN field END
+        FOR field IN line.fields] AS f
 FROM split line
 LEFT JOIN split head ON head.file_name = line.file_name AND head.line_no = 1
 WHERE line.line_no > 1 AND line.line_text <> ''

@@ -10,7 +10,8 @@ WITH staged (table_name, missing, dates, supplier_id, order_id) AS (
     FROM stg_production
     UNION ALL
     SELECT 'stg_purchase_orders',
-           sku || supplier_id || order_date || promised_delivery_date || actual_delivery_date IS NULL,
+           sku || supplier_id || order_date
+               || promised_delivery_date || actual_delivery_date IS NULL,
            [order_date, promised_delivery_date, actual_delivery_date], supplier_id, NULL
     FROM stg_purchase_orders
     UNION ALL
@@ -25,7 +26,8 @@ WITH staged (table_name, missing, dates, supplier_id, order_id) AS (
         WHEN missing THEN 'missing_value'
         WHEN EXISTS (FROM unnest(dates) d (text) JOIN date_texts USING (text) WHERE day IS NULL)
             THEN 'bad_date'
-        WHEN EXISTS (FROM unnest(dates) d (text) WHERE text NOT IN (SELECT text FROM calendar_texts))
+        WHEN EXISTS (FROM unnest(dates) d (text)
+                     WHERE text NOT IN (SELECT text FROM calendar_texts))
             THEN 'outside_calendar'
         WHEN supplier_id IS NOT NULL AND supplier_id NOT IN (SELECT supplier_id FROM dim_supplier)
             THEN 'unknown_supplier'

@@ -1,5 +1,6 @@
 -- uses: stock
-SELECT grain, total, at_risk, total - at_risk AS safe, 100 * at_risk / nullif(total, 0) AS stockout_pct
+SELECT grain, total, at_risk, total - at_risk AS safe,
+       100 * at_risk / nullif(total, 0) AS stockout_pct
 FROM (
     SELECT 'stock_row', count(*), count(*) FILTER (stockout_flag = 1) FROM stock
     UNION ALL

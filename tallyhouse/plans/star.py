@@ -6,7 +6,7 @@ from tallyhouse.operators.ordering import number_rows, top_k
 from tallyhouse.sources.feeds import read_feeds
 from tallyhouse.star import dimensions
 from tallyhouse.star.dimensions import build_dimension
-from tallyhouse.star.facts import build_fact, build_logistics_fact
+from tallyhouse.star.facts import build_fact
 from tallyhouse.star.records import StagedRecords
 
 
@@ -70,7 +70,7 @@ def fact_logistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = StagedRecords.read(spark, data_dir)
     purchases = number_rows(records.purchases().select("purchase_order_id"), "purchase_fact_key")
-    return build_logistics_fact(records, purchases)
+    return build_fact(records, "fact_logistics", purchases)
 
 
 def decode_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

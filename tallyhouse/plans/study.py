@@ -7,6 +7,7 @@ from tallyhouse.analytics.shipment_cost import CostRegression
 from tallyhouse.jobs.study import STUDIED_FACTS, run_study
 from tallyhouse.operators.quantiles import iqr_outliers
 from tallyhouse.plans.star import enrich_logistics
+from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import read_feeds
 from tallyhouse.sources.scratch import materialize, new_folder
 from tallyhouse.star.facts import build_star
@@ -29,7 +30,8 @@ def product_delay_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_lead_stockout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's mean lead time, and whether any of its stock is below the reorder level."""
-    return _lead_times(StagedRecords.read(spark, data_dir))
+    records = StagedRecords.read(spark, data_dir)
+    return study.lead_time_and_risk(study.delivery_means(records.purchases()), records.stock())
 
 
 def delay_downtime_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +53,23 @@ def lead_time_stockout_correlation(spark: SparkSession, data_dir: str) -> DataFr
 def describe_product_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of products' mean delay, mean downtime and mean lead time."""
     records = StagedRecords.read(spark, data_dir)
-    return study.describe_products(_delays(records), _lead_times(records))
+    means = materialize(study.delivery_means(records.purchases()))
+    return study.describe_products(
+        study.delay_and_downtime(means, records.runs()),
+        study.lead_time_and_risk(means, records.stock()),
+    )
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts for the study's box plots."""
     records = StagedRecords.read(spark, data_dir)
-    delay_groups, _ = study.split_at_median_delay(_delays(records))
-    return study.box_stats(delay_groups, _lead_times(records), _costs(records), records.runs())
+    runs = records.runs()
+    means, costs = run_together(
+        lambda: materialize(study.delivery_means(records.purchases())), lambda: _costs(records)
+    )
+    delay_groups, _ = study.split_at_median_delay(study.delay_and_downtime(means, runs))
+    lead_times = study.lead_time_and_risk(means, records.stock())
+    return study.box_stats(delay_groups, lead_times, costs, runs)
 
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,11 +120,7 @@ def _cost_regression(spark: SparkSession, data_dir: str) -> CostRegression:
 
 
 def _delays(records: StagedRecords) -> DataFrame:
-    return study.delay_and_downtime(records.purchases(), records.runs())
-
-
-def _lead_times(records: StagedRecords) -> DataFrame:
-    return study.lead_time_and_risk(records.purchases(), records.stock())
+    return study.delay_and_downtime(study.delivery_means(records.purchases()), records.runs())
 
 
 def _costs(records: StagedRecords) -> DataFrame:

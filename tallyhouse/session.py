@@ -1,5 +1,6 @@
 """Session settings, and a way to keep the cluster busy with independent steps."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -17,7 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A refresh alone generates more classes than the default cache of 100 can keep compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression triples the time it takes to build one.
+    # Recording the Python call site costs several calls into the JVM for every expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # The streams never forget a key, so their state must be able to outgrow the heap.
@@ -38,12 +39,12 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions.
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks for the rows, and at least one per core.
 
-    Naming it in ``repartition`` stops Spark from merging partitions that look small but are costly.
+    For steps that cost far more than their bytes suggest, which Spark would give too few tasks.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
 
 
 def run_together(*steps: Callable[[], Any]) -> list[Any]:

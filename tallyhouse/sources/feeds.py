@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -72,25 +73,24 @@ LINES_SCHEMA = _layout(file_name=_TEXT, line_no=LongType(), feed=_TEXT, line_tex
 
 
 class LazyTables(Mapping):
-    """Tables by name, each opened on first use, so that unused ones are never even listed."""
+    """Tables by name, each opened or built on first use and only once, from whichever thread."""
 
     def __init__(self, names: Iterable[str], open_table: Callable[[str], DataFrame]):
-        self._names = tuple(names)
+        self._locks = {name: Lock() for name in names}
         self._open = cache(open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self:
-            raise KeyError(name)
-        return self._open(name)
+        with self._locks[name]:
+            return self._open(name)
 
     def __contains__(self, name: object) -> bool:
-        return name in self._names
+        return name in self._locks
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._names)
+        return iter(self._locks)
 
     def __len__(self) -> int:
-        return len(self._names)
+        return len(self._locks)
 
 
 def read_feeds(spark: SparkSession, folder: str) -> Tables:

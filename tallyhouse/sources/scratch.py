@@ -34,18 +34,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for when the rows must keep their tasks and their order."""
+    """Like :func:`materialize`, for rows that are read whole or must keep their task and order."""
     _root(df.sparkSession)
     return df.checkpoint()
 
 
 def _root(spark: SparkSession) -> str:
     context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing_root:
         if context.getCheckpointDir() is None:
-            root = spark.conf.get(CHECKPOINT_SETTING, None) or _single_machine_root(context.master)
+            root = configured or _single_machine_root(context.master)
             context.setCheckpointDir(root)
-        return context.getCheckpointDir()
+    return f"{configured}/{context.applicationId}" if configured else context.getCheckpointDir()
 
 
 def _single_machine_root(master: str) -> str:

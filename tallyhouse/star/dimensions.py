@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import parse_date
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.sources.deliveries import parse_by_header, positional_keys
 from tallyhouse.sources.feeds import Tables
 from tallyhouse.star.schema import DIMENSIONS
 
@@ -70,6 +71,17 @@ def build_dimension(feeds: Tables, name: str) -> DataFrame:
     return number_rows(MEMBERS[name](feeds).select(*attributes), key, attributes)
 
 
+def suppliers_by_position(lines: DataFrame) -> DataFrame:
+    """A delivery's suppliers keyed by file position, to decode facts that were keyed that way."""
+    return positional_keys(parse_by_header(lines, "suppliers"), "supplier_key")
+
+
+def days_by_position(lines: DataFrame) -> DataFrame:
+    """A delivery's calendar keyed by file position. A line with a bad date keeps its key."""
+    keyed = positional_keys(parse_by_header(lines, "calendar", {"full_date": "date"}), "date_key")
+    return keyed.withColumn("full_date", parse_date(F.col("full_date")))
+
+
 def invalid_calendar_rows(feeds: Tables) -> DataFrame:
     """The calendar rows that are left out because their date text names no day."""
     text = F.col("full_date")

@@ -1,60 +1,72 @@
 """The five facts: records reduced to keys and measures, and numbered from 1."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.session import run_for_each
-from tallyhouse.sources.feeds import Tables
+from tallyhouse.sources.feeds import LazyTables, Tables
+from tallyhouse.sources.tables import TableSet
 from tallyhouse.star.records import StagedRecords
-from tallyhouse.star.schema import FACTS, dimensions_of
+from tallyhouse.star.schema import DIMENSIONS, FACTS, PRIMARY_KEYS, STAR_TABLES, dimensions_of
 
 _RECORDS = {
     "fact_inventory": StagedRecords.stock,
     "fact_production": StagedRecords.runs,
     "fact_purchase": StagedRecords.purchases,
     "fact_sales_forecast": StagedRecords.demand,
+    "fact_logistics": StagedRecords.consignments,
 }
 
 
-def build_fact(records: StagedRecords, name: str) -> DataFrame:
-    """One of the four facts that depend on dimensions alone."""
-    return _as_fact(_RECORDS[name](records, dimensions_of(name)), name)
+def fact_rows(
+    records: StagedRecords, name: str, fact_purchase: DataFrame | None = None
+) -> DataFrame:
+    """The rows of a fact, still without its own key.
+
+    Shipments need ``fact_purchase``: each consignment is tied to every purchase of its order.
+    """
+    rows = _RECORDS[name](records, dimensions_of(name))
+    if name == "fact_logistics":
+        purchases = fact_purchase.select("purchase_fact_key", "purchase_order_id")
+        rows = rows.join(purchases, "purchase_order_id")
+    return rows.select(*FACTS[name][1:])
 
 
-def build_logistics_fact(records: StagedRecords, fact_purchase: DataFrame) -> DataFrame:
-    """The shipment fact, which ties each consignment to the purchases of its order."""
-    consignments = records.consignments(dimensions_of("fact_logistics"))
-    purchases = fact_purchase.select("purchase_fact_key", "purchase_order_id")
-    return _as_fact(consignments.join(purchases, "purchase_order_id"), "fact_logistics")
+def build_fact(
+    records: StagedRecords, name: str, fact_purchase: DataFrame | None = None
+) -> DataFrame:
+    """:func:`fact_rows` with the fact's own key, which is handed out in no particular order."""
+    return number_rows(fact_rows(records, name, fact_purchase), PRIMARY_KEYS[name])
 
 
 def build_star(
-    feeds: Tables,
-    facts: Collection[str] = tuple(FACTS),
-    keep: Callable[[str, DataFrame], DataFrame] = lambda name, table: table,
+    feeds: Tables, facts: Collection[str] = tuple(FACTS), into: TableSet | None = None
 ) -> dict[str, DataFrame]:
-    """Build the given facts and their dimensions. Shipments can only come with purchases.
+    """Build the given facts and their dimensions, each as soon as what it points at is ready.
 
-    ``keep`` receives each table as soon as it is ready, for example to store it, and returns the
-    frame to use from then on.
+    With ``into`` every table is also written there, for the caller to publish.
     """
-    if "fact_logistics" in facts and "fact_purchase" not in facts:
-        raise ValueError("fact_logistics points at fact_purchase; build them together")
     records = StagedRecords(feeds)
-    dimensions = records.build(dimensions_of(*facts))
+
+    def build(name: str) -> DataFrame:
+        if name in DIMENSIONS:
+            return records.dimensions[name]
+        fact_purchase = star["fact_purchase"] if name == "fact_logistics" else None
+        return build_fact(records, name, fact_purchase)
 
     def finish(name: str) -> DataFrame:
-        return keep(name, dimensions[name] if name in dimensions else build_fact(records, name))
+        return into.write(name, star[name]) if into else star[name]
 
-    star = run_for_each(finish, [*dimensions, *(name for name in _RECORDS if name in facts)])
-    if "fact_logistics" in facts:
-        shipments = build_logistics_fact(records, star["fact_purchase"])
-        star["fact_logistics"] = keep("fact_logistics", shipments)
-    return star
+    star = LazyTables(STAR_TABLES, build)
+    return run_for_each(finish, [*dimensions_of(*facts), *facts])
 
 
-def _as_fact(records: DataFrame, name: str) -> DataFrame:
-    key, *columns = FACTS[name]
-    return number_rows(records.select(*columns), key)
+def unnumbered_facts(feeds: Tables) -> dict[str, DataFrame]:
+    """All five :func:`fact_rows`, for checks of their content. Only purchases are stored."""
+    records = StagedRecords(feeds)
+    records.build(DIMENSIONS)
+    fact_purchase = build_fact(records, "fact_purchase")
+    facts = {name: fact_rows(records, name, fact_purchase) for name in FACTS}
+    return facts | {"fact_purchase": fact_purchase.drop("purchase_fact_key")}

@@ -35,7 +35,8 @@ def read_stream(
     parent, _, name = re.sub(r"([\\{}\[\]*?,])", r"\\\1", path.rstrip("/")).rpartition("/")
     # A plain path must be a folder; as a pattern with one choice it may be a file as well.
     pattern = f"{parent or '.'}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(pattern)
 
 
 def append_to(rows: DataFrame, folder: str, interval: str | None = None) -> LiveTable:

@@ -32,7 +32,8 @@ def write_csv(folder: Path, feeds: Feeds) -> str:
     """Write the feeds as a delivery of one CSV file each."""
     folder.mkdir(parents=True, exist_ok=True)
     for feed, schema in FEED_SCHEMAS.items():
-        lines = map(_line, [schema.names, *feeds.get(f"stg_{feed}", ())])
+        header = [name.removeprefix("full_") for name in schema.names]
+        lines = map(_line, [header, *feeds.get(f"stg_{feed}", ())])
         (folder / f"{feed}.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
     return str(folder)
 

@@ -15,7 +15,7 @@ QUERIES = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and name in stated_queries()
 }
-SHARING_THE_CATALOG = {"star_full_refresh", "kpi_views", "dim_product_merge", "purchase_order_upsert"}
+USING_THE_CATALOG = {"star_full_refresh", "kpi_views", "dim_product_merge", "purchase_order_upsert"}
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
@@ -29,7 +29,7 @@ def comparisons(request, spark):
 
     with ThreadPoolExecutor(4) as together, ThreadPoolExecutor(1) as in_turn:
         yield {
-            name: (in_turn if name in SHARING_THE_CATALOG else together).submit(compare, name)
+            name: (in_turn if name in USING_THE_CATALOG else together).submit(compare, name)
             for name in QUERIES
             if f"test_query_matches_its_sql[{request.param}-{name}]" in selected
         }

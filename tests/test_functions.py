@@ -50,7 +50,11 @@ def test_spellings_are_all_the_texts_of_a_day(apply):
         (IntegerType(), {"007": 7, "-2147483648": -(2**31)}, ["2147483648", "1.0", "+5", " 5"]),
         (
             DecimalType(5, 2),
-            {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "0." + "4" * 60: Decimal("0.44")},
+            {
+                "1.005": Decimal("1.01"),
+                "-1.005": Decimal("-1.01"),
+                "0." + "4" * 60: Decimal("0.44"),
+            },
             ["999.995", "1.", ".5", "1e1"],
         ),
         (DoubleType(), {"4": 4.0, "-3.25": -3.25}, ["9" * 400, "NaN", "Infinity", "1d"]),

@@ -17,6 +17,7 @@ MODEL_QUERIES = (
     "demand_model_comparison",
     "demand_temporal_holdout",
     "demand_backtest",
+    "demand_actual_vs_predicted",
     "demand_forecast",
     "demand_outlook",
     "delay_stratified_split",
@@ -28,6 +29,7 @@ MODEL_QUERIES = (
     "open_order_delay_scores",
     "stockout_risk",
     "stockout_model_evaluation",
+    "stockout_classification_report",
     "stockout_risk_summary",
 )
 EXPORTS = {
@@ -83,6 +85,11 @@ def test_demand_models_on_held_out_products(result, training_dir):
     rounded_r2 = brute_force.r_squared(backtest.historical_demand, backtest.predicted_demand)
     assert rounded_r2 == pytest.approx(measures.forest_r2, abs=1e-3)
 
+    plotted = result("demand_actual_vs_predicted")
+    assert sorted(plotted.predicted_demand) == sorted(backtest.predicted_demand)
+    ends = (test.historical_demand.min(), test.historical_demand.max())
+    assert set(zip(plotted.min_actual, plotted.max_actual)) == {ends}
+
 
 def test_demand_models_on_the_latest_dates(result, training_dir):
     history = stated("demand_ordered_split", training_dir).sort_values(["date", "row_no"])
@@ -127,7 +134,8 @@ def test_the_delay_forest_ranks_exactly_the_held_out_orders(result):
     held_out = split[split.split == "test"][[*ORDER_FEATURES, "delay_flag"]]
     scored = risk[[*ORDER_FEATURES, "actual_delay_flag"]]
     assert sorted(scored.values.tolist()) == sorted(held_out.values.tolist())
-    assert (held_out.delay_flag.value_counts() == (split.delay_flag.value_counts() / 5).round()).all()
+    fifths = (split.delay_flag.value_counts() / 5).round()
+    assert (held_out.delay_flag.value_counts() == fifths).all()
     assert brute_force.area_under_roc(risk.actual_delay_flag, risk.delay_probability) > 0.68
     assert_banded(risk.delay_probability, risk.risk_label)
 
@@ -165,6 +173,8 @@ def test_stockout_risk_and_its_reports(result, training_dir):
 
     recall = mean_recall(result("stockout_model_evaluation").set_index("feature_set"))
     assert recall["all"] > 0.97 > recall["without_stock_ratio"] > 0.8
+    report = result("stockout_classification_report").set_index("class_label")
+    assert report.recall_score["macro avg"] == pytest.approx(recall["all"])
 
     warehouses = result("stockout_risk_summary").set_index("warehouse_key")
     means = risk.groupby("warehouse_key").stockout_probability.mean().to_dict()

@@ -67,7 +67,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
 def test_each_line_is_loaded_skipped_or_rejected_with_a_reason(spark):
     texts = ["S0,P0,Air,1,1", 'S1,,"Air ,1.005,-1', "", ",,,,", " ", 'S,P,"a,b",1,1']
     texts += ["S,P,Air,NULL,1", "S,P,Air,100000000,1", "S,P,Air,1,1.0"]
-    loaded, rejected = deliveries.parse_by_position(lines_of(spark, "logistics", f=texts), "logistics")
+    lines = lines_of(spark, "logistics", f=texts)
+    loaded, rejected = deliveries.parse_by_position(lines, "logistics")
     assert rows(loaded) == [
         ("f", 2, "S1", None, '"Air ', Decimal("1.01"), -1),
         ("f", 4, None, None, None, None, None),
@@ -110,7 +111,8 @@ def test_text_survives_an_extract_unless_it_marks_a_missing_value(spark, tmp_pat
 
 
 def test_types_are_inferred_from_all_values_once_markers_are_gone(spark, tmp_path):
-    content = "units,unit.price,day,code,mixed,blank\n1,2,2024-02-29,007,1,\nNA,2.5,None,12,x,NULL\n"
+    content = "units,unit.price,day,code,mixed,blank\n"
+    content += "1,2,2024-02-29,007,1,\nNA,2.5,None,12,x,NULL\n"
     found = extracts.read_extract(spark, write_files(tmp_path, {"mixed.csv": content}), "mixed.csv")
     types = ["bigint", "double", "date", "string", "string", "string"]
     assert [kind for _, kind in found.dtypes] == types

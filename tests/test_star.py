@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import quality
+from tallyhouse.analytics.kpis import kpi
 from tallyhouse.jobs.refresh import BrokenKeysError, require_valid_keys
 from tallyhouse.operators.profiling import orphan_rows
 from tallyhouse.plans import kpis, predictions
@@ -42,6 +43,15 @@ def test_figures_worked_out_by_hand(spark, by_hand_dir, query, expected):
     assert_same_rows(query(spark, by_hand_dir).collect(), [expected])
 
 
+def test_kpis_can_be_grouped_and_keep_their_fractions(spark, by_hand_dir):
+    records = StagedRecords.read(spark, by_hand_dir)
+    on_time = kpi("supplier_on_time_pct", by=["supplier_name"], purchases=records.purchases())
+    assert rows(on_time) == [("Alder", 100), ("Birch", 0)]
+    frames = {"demand": records.demand(), "stock": records.stock()}
+    turnover = kpi("inventory_turnover", whole_means=False, **frames)
+    assert turnover.first()[0] == pytest.approx(305 / (225 / 11))
+
+
 def test_every_order_is_accounted_for(spark, by_hand_dir):
     outcomes = quality_plans.load_reconciliation(spark, by_hand_dir)
     orders = outcomes.where("table_name = 'stg_purchase_orders'").drop("table_name")

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tallyhouse.analytics.quality import ID_HOMES
-from tallyhouse.analytics.shipment_cost import FEATURES, MODES
+from tallyhouse.analytics.shipment_cost import FEATURES
+from tallyhouse.functions.labels import TRANSPORT_MODES
 from tallyhouse.operators.profiling import approx_distinct
 from tallyhouse.plans import dashboards, quality, study
 from tests import brute_force
@@ -46,7 +47,8 @@ def test_lead_time_against_stockouts(spark, sample_dir):
     r, p = brute_force.pearson(products.stockout_risk, products.avg_lead_time)
     at_risk = products.stockout_risk.sum()
     found = study.lead_time_stockout_correlation(spark, sample_dir).first()
-    assert found[:6] == pytest.approx((len(products), at_risk, len(products) - at_risk, r, p, p < 0.05))
+    assert found[:3] == (len(products), at_risk, len(products) - at_risk)
+    assert found[3:6] == pytest.approx((r, p, p < 0.05))
 
 
 def test_the_findings_agree_with_the_single_queries(spark, folder, findings):
@@ -61,7 +63,7 @@ def test_the_findings_agree_with_the_single_queries(spark, folder, findings):
 
 def test_the_cost_regression_follows_from_its_split(spark, folder, findings):
     shipments = stated("enrich_logistics", folder).dropna(subset=["transit_delay_days", "quantity"])
-    usable = shipments[shipments.transport_mode.isin(MODES)]
+    usable = shipments[shipments.transport_mode.isin(TRANSPORT_MODES)]
     split = study.shipment_cost_split(spark, folder).toPandas()
     train, test = split[split.split == "train"], split[split.split == "test"]
     assert (len(split), len(test)) == (len(usable), math.ceil(len(usable) / 5))
