@@ -15,6 +15,7 @@ from tallyhouse.operators.ordering import latest_per_key
 from tallyhouse.operators.series import lag_feature, trailing_mean, with_lookbacks
 from tallyhouse.operators.splits import held_out_rows, ordered_split, split_sizes, training_rows
 from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import materialize
 
 FEATURES = ("month", "quarter", "year", "product_key", "demand_lag1", "demand_roll3")
 LABEL = "historical_demand"
@@ -129,9 +130,12 @@ def forecast(
 
     ``history`` is read several times, so it should be a stored table.
     """
-    model = fit_forest_regressor(history, FEATURES, LABEL, forest)
+    model, periods = run_together(
+        lambda: fit_forest_regressor(history, FEATURES, LABEL, forest),
+        lambda: materialize(future_periods(history, months)),
+    )
     shown = ("product_key", "date", "year", "month")
-    return _predict_units(model, future_periods(history, months), shown, "forecast_demand")
+    return _predict_units(model, periods, shown, "forecast_demand")
 
 
 def outlook(backtested: DataFrame, forecasts: DataFrame) -> DataFrame:

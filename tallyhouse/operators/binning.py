@@ -1,0 +1,76 @@
+"""Cutting numeric columns into equally filled bins."""
+
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Values are counted in steps of 1/4096: absolute ones near zero, relative ones further out.
+_STEPS_PER_UNIT = 4096
+
+
+@dataclass(frozen=True)
+class Binning:
+    """The smallest value in each bin of each column, and the ``rows`` they were found from."""
+
+    starts: Mapping[str, Sequence[float]]
+    rows: int
+
+    @classmethod
+    def fit(cls, df: DataFrame, bins: Mapping[str, int]) -> "Binning":
+        """Find up to the given number of bins for each column, in one pass. Equal values share one.
+
+        The pass fills a logarithmic histogram, whose size the range of doubles bounds. Unlike a
+        quantile sketch it does not depend on the order of the rows, so neither do the bins.
+        """
+        names = list(bins)
+        values = F.posexplode(F.array([F.col(name).cast("double") for name in names]))
+        histogram = (
+            df.select(values.alias("column", "value"))
+            .groupBy("column", F.floor(F.asinh("value") * _STEPS_PER_UNIT).alias("step"))
+            .agg(F.min("value").alias("value"), F.count("*").alias("rows"))
+        )
+        column = Window.partitionBy("column")
+        middle = F.sum("rows").over(column.orderBy("step")) - F.col("rows") / 2
+        share = middle / F.sum("rows").over(column)
+        found = (
+            histogram.withColumn("bin", F.floor(share * F.get(F.lit([*bins.values()]), "column")))
+            .groupBy("column", "bin")
+            .agg(F.min("value").alias("start"), F.sum("rows").alias("rows"))
+            .collect()
+        )
+        starts = defaultdict(list)
+        for row in sorted(found):
+            starts[names[row.column]].append(row.start)
+        return cls(dict(starts), sum(row.rows for row in found if row.column == 0))
+
+    def only(self, names: Sequence[str]) -> "Binning":
+        """The same bins for some of the columns."""
+        return Binning({name: self.starts[name] for name in names}, self.rows)
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the bin numbers. Together they identify a row's *cell*."""
+        return [f"_{name}_bin" for name in self.starts]
+
+    @property
+    def most_cells(self) -> int:
+        """How many cells the rows can occupy."""
+        return min(self.rows, math.prod(map(len, self.starts.values())))
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Add each column's bin number, from 0. The outer bins take values beyond those seen."""
+        numbers = (F.expr(_search(name, starts)) for name, starts in self.starts.items())
+        return df.withColumns(dict(zip(self.columns, numbers)))
+
+
+def _search(name: str, starts: Sequence[float], first: int = 0) -> str:
+    """A binary search among the bins, written out as nested SQL conditions."""
+    if len(starts) == 1:
+        return str(first)
+    half = len(starts) // 2
+    lower, upper = _search(name, starts[:half], first), _search(name, starts[half:], first + half)
+    return f"if(`{name}` < {starts[half]!r}D, {lower}, {upper})"

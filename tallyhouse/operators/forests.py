@@ -16,13 +16,13 @@ from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.quantiles import equal_count_edges
+from tallyhouse.operators.binning import Binning
 from tallyhouse.operators.splits import SEED
 from tallyhouse.session import run_together, tasks_for
 from tallyhouse.sources.scratch import checkpoint, materialize
@@ -30,7 +30,7 @@ from tallyhouse.sources.scratch import checkpoint, materialize
 # Every task sends a histogram for every tree node, so spreading few cells over many tasks costs
 # more than it gains. Instead the trees are grown in several groves at the same time.
 _GROVES = 4
-_CELLS_PER_TASK = 100_000
+_CELLS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -47,43 +47,9 @@ class ForestSettings:
     bins: int = 32
     feature_bins: Mapping[str, int] = field(default_factory=dict)
 
-
-@dataclass(frozen=True)
-class Binning:
-    """Where the bins of each feature start. There are no edges if there were no rows."""
-
-    edges: Mapping[str, Sequence[float]]
-
-    @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str], settings: ForestSettings) -> "Binning":
-        """Cut each feature into bins with equally many training rows."""
-        bins = {feature: settings.feature_bins.get(feature, settings.bins) for feature in features}
-        return cls(equal_count_edges(train, bins))
-
-    @property
-    def columns(self) -> list[str]:
-        """The names of the bin numbers, which together identify a cell."""
-        return [f"_{feature}_bin" for feature in self.edges]
-
-    def apply(self, df: DataFrame) -> DataFrame:
-        """Add each feature's bin number."""
-        binned = Bucketizer(
-            splitsArray=[[-math.inf, *starts, math.inf] for starts in self.edges.values()],
-            inputCols=list(self.edges),
-            outputCols=self.columns,
-        ).transform(df)
-        # The cast drops the mark that would make the trees treat bins as unordered categories.
-        return binned.withColumns({name: F.col(name).cast("int") for name in self.columns})
-
-    def as_vectors(self, cells: DataFrame, tasks: int) -> DataFrame:
-        """Lay cells out for the trees: alike ones next to each other, and the same way every time.
-
-        The bootstrap is seeded per task, so only a fixed layout makes a rerun grow the same trees.
-        """
-        laid_out = cells.repartition(tasks, *self.columns).sortWithinPartitions(
-            *reversed(self.columns), *cells.drop(*self.columns).columns
-        )
-        return VectorAssembler(inputCols=self.columns, outputCol="features").transform(laid_out)
+    def bins_of(self, features: Sequence[str]) -> dict[str, int]:
+        """The number of bins of each feature."""
+        return {feature: self.feature_bins.get(feature, self.bins) for feature in features}
 
 
 @dataclass(frozen=True)
@@ -92,13 +58,12 @@ class Forest:
 
     binning: Binning
     groves: Sequence[Model] = ()
-    training_cells: int = 0
     baseline: float = 0.0
 
     def score(self, df: DataFrame, name: str) -> DataFrame:
         """Add the prediction, for a classifier the probability of class 1, as column ``name``.
 
-        It is null if the forest had nothing to learn from.
+        It is null if the forest had nothing to learn from. ``df`` is read twice.
         """
         if not self.groves:
             return df.withColumn(name, F.lit(None).cast("double"))
@@ -108,8 +73,8 @@ class Forest:
 
     def _score_cells(self, cells: DataFrame) -> DataFrame:
         trees = sum(grove.getNumTrees for grove in self.groves)
-        tasks = tasks_for(cells.sparkSession, self.training_cells, _CELLS_PER_TASK)
-        vectors = self.binning.as_vectors(cells, tasks)
+        tasks = tasks_for(cells.sparkSession, self.binning.most_cells, _CELLS_PER_TASK)
+        vectors = _as_vectors(cells, self.binning, tasks)
         scored = vectors.withColumn("_score", F.lit(self.baseline))
         for grove in self.groves:
             score = F.col("_score") + grove.output() * (grove.getNumTrees / trees)
@@ -121,55 +86,53 @@ def fit_forest_regressor(
     train: DataFrame, features: Sequence[str], label: str, settings: ForestSettings
 ) -> Forest:
     """A forest of regression trees in which every feature is eligible at every split."""
-    binning = Binning.fit(train, features, settings)
-    if not binning.edges:
-        return Forest(binning)
-    mean = _on_binary_grid(F.avg(F.col(label).cast("double")))
-    cells = checkpoint(
+    with_label = Binning.fit(train, {**settings.bins_of(features), label: 2})
+    if not with_label.rows:
+        return Forest(with_label)
+    # With very few cells a tree may draw none and predict 0; around the median, that does no harm.
+    binning, median = with_label.only(features), with_label.starts[label][-1]
+    mean = _on_binary_grid(F.avg(F.col(label) - median))
+    cells = (
         binning.apply(train)
         .groupBy(binning.columns)
         .agg(mean.alias("label"), F.count("*").alias("weight"))
     )
-    # With very few cells a tree may draw none and predict 0; around the mean, that does no harm.
-    size, baseline = cells.agg(F.count("*"), _on_binary_grid(F.avg("label"))).first()
-    centred = cells.withColumn("label", F.col("label") - baseline)
     estimator = partial(_Regressor, featureSubsetStrategy="all")
-    return Forest(binning, _grow(estimator, binning, centred, size, settings), size, baseline)
+    return Forest(binning, _grow(estimator, cells, binning, settings), median)
 
 
 def fit_forest_classifier(
     train: DataFrame, features: Sequence[str], label: str, weight: str, settings: ForestSettings
 ) -> Forest:
     """A forest of classification trees; each split considers the square root of the features."""
-    binning = Binning.fit(train, features, settings)
-    if not binning.edges:
+    binning = Binning.fit(train, settings.bins_of(features))
+    if not binning.rows:
         return Forest(binning)
-    cells = checkpoint(
+    cells = (
         binning.apply(train)
         .groupBy(*binning.columns, F.col(label).alias("label"))
         .agg(F.sum(_on_binary_grid(F.col(weight))).alias("weight"))
+        .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
     )
-    size = cells.count()
-    two_classes = cells.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
     estimator = partial(_Classifier, featureSubsetStrategy="sqrt")
-    return Forest(binning, _grow(estimator, binning, two_classes, size, settings), size)
+    return Forest(binning, _grow(estimator, cells, binning, settings))
 
 
 def _grow(
     estimator: Callable[..., Estimator],
-    binning: Binning,
     cells: DataFrame,
-    size: int,
+    binning: Binning,
     settings: ForestSettings,
 ) -> list[Model]:
-    vectors = checkpoint(binning.as_vectors(cells, max(2, math.ceil(size / _CELLS_PER_TASK))))
+    tasks = max(2, math.ceil(binning.most_cells / _CELLS_PER_TASK))
+    vectors = checkpoint(_as_vectors(cells, binning, tasks))
 
     def grow(grove: int) -> Model:
         return estimator(
             weightCol="weight",
             numTrees=len(range(grove, settings.trees, _GROVES)),
             maxDepth=settings.max_depth,
-            maxBins=max(map(len, binning.edges.values())) + 1,
+            maxBins=max(2, *map(len, binning.starts.values())),
             # A task adds its number to the seed, so the groves' seeds must lie far apart.
             seed=settings.seed + (grove << 24),
             cacheNodeIds=True,
@@ -178,6 +141,17 @@ def _grow(
     return run_together(*(partial(grow, grove) for grove in range(min(_GROVES, settings.trees))))
 
 
+def _as_vectors(cells: DataFrame, binning: Binning, tasks: int) -> DataFrame:
+    """Lay cells out for the trees: alike ones next to each other, and the same way every time.
+
+    The bootstrap is seeded per task, so only a fixed layout makes a rerun grow the same trees.
+    """
+    cell = binning.columns
+    order = [*reversed(cell), *cells.drop(*cell).columns]
+    laid_out = cells.repartition(tasks, *cell).sortWithinPartitions(order)
+    return VectorAssembler(inputCols=cell, outputCol="features").transform(laid_out)
+
+
 def _on_binary_grid(value: Column) -> Column:
     """The nearest 1/1024. Such values add up exactly, in whichever order the tasks finish."""
     return F.rint(value * 1024) / 1024

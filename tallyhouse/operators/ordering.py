@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import checkpoint, materialize
 
 SortKeys = Sequence[str | Column]
 
@@ -68,7 +68,7 @@ def running_total(
     A group of any size is cut into as many slices as it needs. The columns ``group``, a struct of
     ``by``, and ``slice`` name a row's slice, for later joins that must not gather a group either.
     """
-    stored = materialize(
+    stored = checkpoint(
         sort_rows(df, [*by, *order_by]).withColumns(
             # A struct matches itself in a join even if it holds nulls, or no group column at all.
             {"group": F.struct(F.lit(0).alias("_all"), *by), "slice": F.spark_partition_id()}

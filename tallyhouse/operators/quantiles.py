@@ -5,8 +5,7 @@ counted first, the counts are sorted across tasks, and each quartile is read off
 total. Decimal measures stay decimal throughout, so a value on a fence is exactly on it.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from tallyhouse.functions.numbers import percent, safe_ratio
 from tallyhouse.operators.ordering import running_total
 from tallyhouse.sources.scratch import materialize
 
-QUARTILES = {"q1": Decimal("0.25"), "q2": Decimal("0.5"), "q3": Decimal("0.75")}
+QUARTILES = {"q1": 1, "q2": 2, "q3": 3}
 
 # Tukey's rule: an outlier lies more than this many interquartile ranges outside the quartiles.
 FENCE_REACH = Decimal("1.5")
@@ -105,7 +104,7 @@ class Distribution:
             .agg(
                 F.sequence(F.min("slice"), F.max("slice")).alias("slices"),
                 safe_ratio(weighted, count).alias("mean_value"),
-                *(_quantile(share, count).alias(name) for name, share in QUARTILES.items()),
+                *(_quartile(number, count).alias(name) for name, number in QUARTILES.items()),
             )
             .withColumnRenamed("total", "value_count")
             .withColumns(iqr_fences())
@@ -122,13 +121,15 @@ class Distribution:
         return df.select(*(F.col("group")[name].alias(name) for name in self._by), *columns)
 
 
-def _quantile(share: Decimal, count: Column) -> Column:
+def _quartile(number: int, count: Column) -> Column:
+    """Aggregate: the value ``number`` quarters of the way from the first rank to the last."""
+
     def value_at(rank: Column) -> Column:
         return F.max(F.when(F.col("before") <= rank, F.col("value")))
 
-    position = (count - 1) * F.lit(share)
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    return below + (above - below) * (position % 1).cast("decimal(3,2)")
+    quarters = (count - 1) * number
+    below, above = value_at(F.shiftright(quarters, 2)), value_at(F.shiftright(quarters + 3, 2))
+    return below + (above - below) * (quarters % 4 / 4).cast("decimal(2,2)")
 
 
 def median(df: DataFrame, column: str) -> float | Decimal | None:
@@ -151,8 +152,8 @@ def iqr_outliers(df: DataFrame, column: str) -> DataFrame:
 
 def approx_quartiles(column: str, rank_error: float) -> list[Column]:
     """Aggregates ``q1`` to ``q3`` from one mergeable sketch, within ``rank_error`` in rank."""
-    shares = [float(share) for share in QUARTILES.values()]
-    # The sketch's error bound is per merge of partial results; a tenth of it leaves ample room.
+    shares = [number / 4 for number in QUARTILES.values()]
+    # Asking for a tenth of the allowed error keeps the estimate well clear of it.
     sketch = F.percentile_approx(F.col(column).cast("double"), shares, round(10 / rank_error))
     return [sketch[at].alias(name) for at, name in enumerate(QUARTILES)]
 
@@ -177,21 +178,3 @@ def approx_outlier_summary(
         F.count_if(outside_fences(F.col(column), tolerance)).alias("outliers"),
     )
     return with_fences(counts).select("value_count", *quartiles, *FENCES, "outliers")
-
-
-def equal_count_edges(df: DataFrame, bins: Mapping[str, int]) -> dict[str, list[float]]:
-    """For each column, the smallest value of each of its equally filled bins, in order.
-
-    Equal values share a bin, so a column can get fewer bins than asked for. The edges are exact,
-    where those from a sketch would change with the order of the rows.
-    """
-    columns = list(bins)
-    values = F.posexplode(F.array([F.col(name).cast("double") for name in columns]))
-    counts = df.select(values.alias("column", "value")).groupBy("column", "value").count()
-    middle = F.col("before") + F.col("count") / 2
-    bin_number = F.floor(middle * F.lit(list(bins.values()))[F.col("column")] / F.col("total"))
-    starts = running_total(counts, "count", ["value"], ["column"]).groupBy("column", bin_number)
-    edges = defaultdict(list)
-    for column, _, edge in sorted(starts.agg(F.min("value")).collect()):
-        edges[columns[column]].append(edge)
-    return dict(edges)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import quantiles, significance
+from tallyhouse.operators.binning import Binning
 from tallyhouse.operators.combine import small_table
 from tests import brute_force
 from tests.support import assert_same_rows, rows
@@ -46,8 +47,16 @@ def test_a_value_on_a_fence_is_no_outlier(spark):
 
 def test_bins_are_equally_filled_and_keep_equal_values_together(spark):
     df = spark.range(100).select("id", (F.col("id") >= 90).cast("int").alias("rare"))
-    edges = quantiles.equal_count_edges(df, {"id": 4, "rare": 4})
-    assert edges == {"id": [0, 25, 50, 75], "rare": [0, 1]}
+    binning = Binning.fit(df, {"id": 4, "rare": 4})
+    assert binning == Binning({"id": [0, 25, 50, 75], "rare": [0, 1]}, rows=100)
+    probes = small_table(spark, [(-9, 0), (24, 1), (25, 2), (74, 0), (999, 0)], "id int, rare int")
+    found = rows(binning.apply(probes).select(binning.columns))
+    assert found == [(0, 0), (0, 1), (1, 1), (2, 0), (3, 0)]
+
+
+def test_neighbouring_years_get_bins_of_their_own(spark):
+    years = spark.range(2020, 2030)
+    assert Binning.fit(years, {"id": 32}).starts == {"id": list(range(2020, 2030))}
 
 
 def test_pearson_matches_brute_force(spark):
