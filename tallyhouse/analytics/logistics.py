@@ -80,12 +80,13 @@ def cost_trend(consignments: DataFrame, purchases: DataFrame, link: str = ORDER_
     )
 
 
-def cost_counts(consignments: DataFrame, purchases: DataFrame, link: str = ORDER_ID) -> DataFrame:
-    """Each distinct ``shipment_cost``, with the number of shipments that have it as ``weight``."""
-    # An order can have any number of costs. Spark splits it only if joined to a plain table.
-    bought = materialize(purchases.groupBy(link).count())
-    shipped = consignments.join(bought, link)
-    return shipped.groupBy("shipment_cost").agg(F.sum("count").alias("weight"))
+def weighted_costs(
+    consignments: DataFrame, purchases: DataFrame, link: str = ORDER_ID
+) -> DataFrame:
+    """Each consignment's ``shipment_cost``, with the number of its shipments as ``weight``."""
+    # Spark splits a frequent order's side of a join only if the other side is a plain table.
+    bought = materialize(purchases.groupBy(link).agg(F.count("*").alias("weight")))
+    return consignments.join(bought, link).select("shipment_cost", "weight")
 
 
 def same_day_totals(consignments: DataFrame, orders: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Data checks on the staged feeds and the star. They report; none of them changes a row."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date, spellings
@@ -12,7 +13,7 @@ from tallyhouse.operators.combine import side_by_side, small_table, stack, stack
 from tallyhouse.sources.feeds import STAGING_SCHEMAS, Tables
 from tallyhouse.star import dimensions
 from tallyhouse.star.records import StagedRecords
-from tallyhouse.star.schema import CONSTRAINTS, PRIMARY_KEYS
+from tallyhouse.star.schema import CONSTRAINTS, DIMENSIONS, FACTS, STAR_TABLES
 
 INVENTORY_KEY = ("sku", "warehouse_id", "supplier_id")
 REQUIRED_KEYS = {"stg_inventory": INVENTORY_KEY, "stg_production": ("sku", "production_date")}
@@ -189,49 +190,62 @@ def _with_row_fault(df: DataFrame, name: str, calendar_texts: DataFrame) -> Data
 def constraint_report(star: Tables) -> DataFrame:
     """The violations of every primary and foreign key, counted from the star's actual rows.
 
-    Parquet enforces no keys, so this check stands in for them. Each table is scanned once for all
-    its key columns, and keys are counted before they are looked up. A null foreign key passes.
+    Parquet enforces no keys, so this check stands in for them. A null foreign key passes.
     """
-    constraints = [constraint for constraint in CONSTRAINTS if constraint.table in star]
-    numbers = {(c.table, c.column): number for number, c in enumerate(constraints)}
+    figures = _check_primary_keys(star).unionByName(_check_foreign_keys(star))
+    listed = small_table(
+        figures.sparkSession,
+        [(number, key.table, key.column, key.kind) for number, key in enumerate(CONSTRAINTS)],
+        "number int, table_name string, column_name string, kind string",
+    )
+    return listed.join(figures, "number", "left").fillna(0).drop("number")
 
-    def number_of_key(table: str | None) -> Column:
-        return F.lit(numbers.get((table, PRIMARY_KEYS.get(table)))).cast("int")
 
-    def keys_of(table: str) -> DataFrame:
-        keys = [
-            F.struct(
-                F.lit(numbers[table, constraint.column]).alias("number"),
-                number_of_key(constraint.dimension or table).alias("target"),
-                F.col(constraint.column).alias("key"),
-            )
-            for constraint in constraints
-            if constraint.table == table
-        ]
-        return star[table].select(F.inline(F.array(keys)))
+def _check_primary_keys(star: Tables) -> DataFrame:
+    """Keys run from 1 to n, so as bitmaps they are counted with next to nothing to shuffle."""
+    present = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("key")))
+    return (
+        _key_values(star, "primary")
+        .groupBy("number", F.bitmap_bucket_number("key"))
+        .agg(F.count("*").alias("rows"), present.alias("keys"))
+        .groupBy("number")
+        .agg(F.sum("rows").alias("checked_rows"), F.sum("keys").alias("distinct_keys"))
+        .withColumn("violations", F.col("checked_rows") - F.col("distinct_keys"))
+    )
+
 
-    used = stack(keys_of(table) for table in PRIMARY_KEYS if table in star)
-    targets = {constraint.dimension for constraint in constraints} - {None}
-    offered = stack(keys_of(table) for table in sorted(targets)).select("target", "key").distinct()
+def _check_foreign_keys(star: Tables) -> DataFrame:
+    """Keys are counted before they are looked up, so a frequent one is a single row."""
+    offered = _key_values(star, "primary", DIMENSIONS).select("target", "key").distinct()
     is_key = F.isnotnull("key")
-    figures = (
-        used.groupBy("number", "target", "key")
+    return (
+        _key_values(star, "foreign", FACTS)
+        .groupBy("number", "target", "key")
         .count()
         .join(offered.withColumn("found", F.lit(True)), ["target", "key"], "left")
         .groupBy("number")
         .agg(
             F.sum("count").alias("checked_rows"),
             F.count_if(is_key).alias("distinct_keys"),
-            F.sum(F.when(is_key & F.isnull("found"), F.col("count"))).alias("unmatched"),
+            F.sum(F.when(is_key & F.isnull("found"), F.col("count"))).alias("violations"),
         )
     )
 
-    listed = small_table(
-        figures.sparkSession,
-        [(number, c.table, c.column, c.kind) for number, c in enumerate(constraints)],
-        "number int, table_name string, column_name string, kind string",
-    )
-    repeats = F.col("checked_rows") - F.col("distinct_keys")
-    violations = F.when(F.col("kind") == "primary", repeats).otherwise(F.col("unmatched"))
-    report = listed.join(figures, "number", "left").fillna(0).withColumn("violations", violations)
-    return report.drop("number", "unmatched")
+
+def _key_values(star: Tables, kind: str, tables: Iterable[str] = STAR_TABLES) -> DataFrame:
+    """Every ``key`` of one kind, with the ``number`` of its constraint and its ``target`` table.
+
+    A table is scanned once for all its key columns.
+    """
+    table_numbers = {table: number for number, table in enumerate(STAR_TABLES)}
+
+    def keys_of(table: str) -> DataFrame:
+        keys = [
+            f"{number}, {table_numbers[key.dimension or table]}, {key.column}"
+            for number, key in enumerate(CONSTRAINTS)
+            if (key.table, key.kind) == (table, kind)
+        ]
+        stacked = f"stack({len(keys)}, {', '.join(keys)}) AS (number, target, key)"
+        return star[table].selectExpr(stacked)
+
+    return stack(map(keys_of, tables))

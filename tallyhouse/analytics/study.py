@@ -3,7 +3,7 @@
 Do late deliveries cause downtime? Do long lead times cause stock-outs? Which costs and stoppages
 are abnormal? The first two are asked of products, each weighing the same.
 
-The exact summaries also take ``shipments`` in the counted form of ``logistics.cost_counts``.
+The exact summaries also take ``shipments`` in the form of ``logistics.weighted_costs``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -117,5 +117,5 @@ def _measure(df: DataFrame, name: str, group: Column | None = None) -> DataFrame
 
 
 def _distribution(*measures: DataFrame) -> Distribution:
-    """Several measures share one sort, which is cheaper than a sort for each."""
+    """Several measures share their passes, which is cheaper than separate ones for each."""
     return Distribution(stack(measures), "value", ["measure", "group_label"], "weight")

@@ -1,4 +1,6 @@
-"""Strict number parsing, guarded ratios and rounding."""
+"""Strict number parsing, guarded ratios, rounding and hashing."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,3 +62,14 @@ def round_half_even(value: Column, places: int = 0) -> Column:
     """Scale a double, round ties to the even neighbour and scale back, as NumPy does."""
     scale = float(10**places)
     return F.rint(value * scale) / scale
+
+
+def signed_log(value: Column) -> Column:
+    """A logarithm that keeps the order of all doubles, and maps them to between -710 and 710."""
+    return F.signum(value) * F.log1p(F.abs(value.cast("double")))
+
+
+def content_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A non-negative 63-bit hash of the columns' values."""
+    # Spark's hash skips nulls, so it is told where they are: (1, null) is not (null, 1).
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)), 1)

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import signed_log
+
 # Values are counted in steps of 1/4096: absolute ones near zero, relative ones further out.
 _STEPS_PER_UNIT = 4096
 
@@ -28,9 +30,10 @@ class Binning:
         """
         names = list(bins)
         values = F.posexplode(F.array([F.col(name).cast("double") for name in names]))
+        step = F.floor(signed_log(F.col("value")) * _STEPS_PER_UNIT)
         histogram = (
             df.select(values.alias("column", "value"))
-            .groupBy("column", F.floor(F.asinh("value") * _STEPS_PER_UNIT).alias("step"))
+            .groupBy("column", step.alias("step"))
             .agg(F.min("value").alias("value"), F.count("*").alias("rows"))
         )
         column = Window.partitionBy("column")

@@ -148,7 +148,8 @@ def _as_vectors(cells: DataFrame, binning: Binning, tasks: int) -> DataFrame:
     """
     cell = binning.columns
     order = [*reversed(cell), *cells.drop(*cell).columns]
-    laid_out = cells.repartition(tasks, *cell).sortWithinPartitions(order)
+    # Asked for the columns that the cells were grouped by, Spark may skip the repartitioning.
+    laid_out = cells.repartition(tasks, F.xxhash64(*cell)).sortWithinPartitions(order)
     return VectorAssembler(inputCols=cell, outputCol="features").transform(laid_out)
 
 

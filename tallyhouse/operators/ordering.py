@@ -51,49 +51,31 @@ def number_and_count(df: DataFrame, name: str, order_by: SortKeys = ()) -> tuple
     stored = materialize(ordered.withColumn("_slot", F.monotonically_increasing_id()))
     task = F.shiftright("_slot", _INDEX_BITS).cast("int")
     index = F.col("_slot").bitwiseAND((1 << _INDEX_BITS) - 1)
+    in_earlier_tasks, rows = _task_offsets(stored, task, F.lit(1))
+    return stored.select((in_earlier_tasks + index + 1).alias(name), *df.columns), rows
 
-    task_rows = dict(stored.groupBy(task).count().collect())
-    tasks = range(max(task_rows, default=0) + 1)
-    rows_before = list(accumulate((task_rows.get(number, 0) for number in tasks), initial=0))
-    # One text literal, folded into an array at planning time, stays cheap with a million tasks.
-    offsets = F.split(F.lit(",".join(map(str, rows_before))), ",").cast("array<bigint>")
-    return stored.select((offsets[task] + index + 1).alias(name), *df.columns), rows_before[-1]
-
-
-def running_total(
-    df: DataFrame, weight: str, order_by: SortKeys, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``before``, the ``weight`` of the group's earlier rows, and ``total``, of all of them.
 
-    A group of any size is cut into as many slices as it needs. The columns ``group``, a struct of
-    ``by``, and ``slice`` name a row's slice, for later joins that must not gather a group either.
-    """
-    stored = checkpoint(
-        sort_rows(df, [*by, *order_by]).withColumns(
-            # A struct matches itself in a join even if it holds nulls, or no group column at all.
-            {"group": F.struct(F.lit(0).alias("_all"), *by), "slice": F.spark_partition_id()}
-        )
-    )
-    group = Window.partitionBy("group")
-    slices = (
-        stored.groupBy("group", "slice")
-        .agg(F.sum(weight).alias("_held"))
-        .select(
-            "group",
-            "slice",
-            (F.sum("_held").over(group.orderBy("slice")) - F.col("_held")).alias("_offset"),
-            F.sum("_held").over(group).alias("total"),
-        )
-    )
+def running_total(df: DataFrame, weight: str, order_by: SortKeys) -> DataFrame:
+    """Add ``before``: the sum of the whole-number column ``weight`` over all earlier rows."""
+    stored = checkpoint(sort_rows(df, order_by).withColumn("_task", F.spark_partition_id()))
+    in_earlier_tasks, _ = _task_offsets(stored, F.col("_task"), F.col(weight))
     so_far = (
-        Window.partitionBy("group", "slice")
+        Window.partitionBy("_task")
         .orderBy(sort_order(order_by))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    before = F.col("_offset") + F.sum(weight).over(so_far) - F.col(weight)
-    return stored.join(slices, ["group", "slice"], "left").select(
-        *df.columns, before.alias("before"), "total", "group", "slice"
-    )
+    before = in_earlier_tasks + F.sum(weight).over(so_far) - F.col(weight)
+    return stored.select(*df.columns, before.alias("before"))
+
+
+def _task_offsets(stored: DataFrame, task: Column, weight: Column) -> tuple[Column, int]:
+    """The weight in the tasks before a row's own, and in all. Collects one number per task."""
+    held = dict(stored.groupBy(task).agg(F.sum(weight)).collect())
+    tasks = range(max(held, default=0) + 1)
+    totals = list(accumulate((held.get(number, 0) for number in tasks), initial=0))
+    # One text literal, folded into an array at planning time, stays cheap with a million tasks.
+    offsets = F.split(F.lit(",".join(map(str, totals))), ",").cast("array<bigint>")
+    return offsets[task], totals[-1]
 
 
 def number_copies(df: DataFrame, name: str, task_rows: int = TASK_ROWS) -> DataFrame:

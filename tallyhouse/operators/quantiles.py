@@ -1,140 +1,148 @@
-"""Exact quartiles, and the summaries and outlier rules built on them.
+"""Quartiles, exact or estimated, and the summaries and outlier rules built on them.
 
-Spark's ``percentile`` gathers every distinct value of a group in one task. Here equal values are
-counted first, the counts are sorted across tasks, and each quartile is read off their running
-total. Decimal measures stay decimal throughout, so a value on a fence is exactly on it.
+Spark's exact ``percentile`` gathers every distinct value of a group in one task, so the exact
+quartiles come from ``operators.selection`` instead. Decimal measures stay decimal throughout, and
+a value on a fence is therefore exactly on it.
 """
 
 from collections.abc import Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.labels import flag
-from tallyhouse.functions.numbers import percent, safe_ratio
-from tallyhouse.operators.ordering import running_total
+from tallyhouse.functions.numbers import content_hash, percent, safe_ratio
+from tallyhouse.operators.combine import small_table
+from tallyhouse.operators.selection import Selected, values_at_ranks
 from tallyhouse.sources.scratch import materialize
 
-QUARTILES = {"q1": 1, "q2": 2, "q3": 3}
+Number = float | Decimal
 
-# Tukey's rule: an outlier lies more than this many interquartile ranges outside the quartiles.
-FENCE_REACH = Decimal("1.5")
+QUARTILES = {"q1": 1, "q2": 2, "q3": 3}
 FENCES = ("lower_fence", "upper_fence")
 
 
-def iqr_fences(reach: Decimal = FENCE_REACH) -> dict[str, Column]:
-    """The columns ``lower_fence`` and ``upper_fence``, for a frame that has ``q1`` and ``q3``."""
-    q1, q3 = F.col("q1"), F.col("q3")
-    margin = (q3 - q1) * F.lit(reach)
-    return {"lower_fence": q1 - margin, "upper_fence": q3 + margin}
+class Quartiles(NamedTuple):
+    """The quartiles of some values, interpolated linearly between the two nearest of them."""
 
+    q1: Number
+    q2: Number
+    q3: Number
 
-def outside_fences(value: Column, tolerance: float = 0) -> Column:
-    """Whether a value lies more than ``tolerance`` outside ``lower_fence`` or ``upper_fence``."""
-    return (value < F.col("lower_fence") - tolerance) | (value > F.col("upper_fence") + tolerance)
+    @property
+    def fences(self) -> tuple[Number, Number]:
+        """Tukey's limits for outliers: one and a half interquartile ranges beyond q1 and q3."""
+        margin = (self.q3 - self.q1) * 3 / 2
+        return self.q1 - margin, self.q3 + margin
 
 
 class Distribution:
-    """The exact distribution of one column, overall or per group.
+    """The exact distribution of one column, overall or in a few groups. Nulls are skipped.
 
-    The table is scanned once, on construction; every summary then reads only the value counts.
-    ``weight`` names a column that says how many rows each row stands for. Nulls are skipped, and
-    quartiles interpolate linearly between neighbouring values.
+    The table is read once, on construction; after that only a stored copy of the column is.
+    ``weight`` names a column that says how many rows each row stands for.
     """
 
     def __init__(
         self, df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None
     ):
-        self._by = list(by)
-        counts = (
-            df.groupBy(*by, F.col(column).alias("value"))
-            .agg(F.sum(weight or F.lit(1)).alias("rows"))
-            .withColumn("copies", F.nvl2("value", "rows", F.lit(0)))
+        self._by = by
+        self._values = materialize(
+            df.select(
+                *by,
+                content_hash(by).alias("group"),
+                F.col(column).alias("value"),
+                (F.col(weight) if weight else F.lit(1)).alias("weight"),
+            )
         )
-        self._ranked = running_total(counts, "copies", ["value"], by)
+        selected = values_at_ranks(self._values, _ranks_around_quartiles)
+        self._quartiles = {group: _interpolate(found) for group, found in selected.items()}
 
-    def quartiles(self) -> DataFrame:
-        """``value_count``, ``q1`` to ``q3`` and the outlier fences of each group with values."""
-        summary = self._summary().where(F.col("value_count") > 0)
-        return self._ungroup(summary, "value_count", *QUARTILES, *FENCES)
+    def overall(self) -> Quartiles | None:
+        """The quartiles of a distribution without groups; None if it has no values."""
+        (quartiles,) = self._quartiles.values() or [None]
+        return quartiles
 
     def describe(self) -> DataFrame:
         """Count, mean, sample deviation, extremes and quartiles of each group with values."""
-        squares = F.sum(F.col("copies") * (F.col("value") - F.col("mean_value")) ** 2)
-        described = self._against_summary(
-            F.sqrt(safe_ratio(squares, F.col("value_count") - 1)).alias("std_value"),
+        # Sums taken about the median lose no digits, even if the values lie far from zero.
+        offset, count = (F.col("value") - F.col("q2")).cast("double"), F.sum("weight")
+        total, squares = F.sum(offset * F.col("weight")), F.sum(offset**2 * F.col("weight"))
+        return self._aggregate(
+            self._values.dropna(subset="value"),
+            count.alias("value_count"),
+            (F.first("q2") + total / count).alias("mean_value"),
+            F.sqrt(safe_ratio(squares - total**2 / count, count - 1)).alias("std_value"),
             F.min("value").alias("min_value"),
+            *map(_of_group, QUARTILES),
             F.max("value").alias("max_value"),
-        ).where(F.col("value_count") > 0)
-        measures = ("value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
-        return self._ungroup(described, *measures)
+        )
 
     def box_stats(self, tolerance: float = 1e-9) -> DataFrame:
         """The numbers behind a box plot. A value within ``tolerance`` of a fence is inside."""
-        outside = outside_fences(F.col("value"), tolerance)
+        outside = _outside_fences(tolerance)
         inside = F.when(~outside, F.col("value"))
-        boxes = self._against_summary(
+        return self._aggregate(
+            self._values.dropna(subset="value"),
+            F.sum("weight").alias("value_count"),
+            *map(_of_group, QUARTILES),
             F.min(inside).alias("whisker_low"),
             F.max(inside).alias("whisker_high"),
-            F.sum(flag(outside) * F.col("copies")).alias("outliers"),
-        ).where(F.col("value_count") > 0)
-        measures = ("value_count", *QUARTILES, "whisker_low", "whisker_high", "outliers")
-        return self._ungroup(boxes, *measures)
+            F.sum(flag(outside) * F.col("weight")).alias("outliers"),
+        )
 
     def outlier_summary(self) -> DataFrame:
         """The fences, and the outliers as a share of all rows, those without a value included."""
-        counted = self._against_summary(
-            F.sum(flag(outside_fences(F.col("value"))) * F.col("copies")).alias("outliers"),
-            F.sum("rows").alias("total_rows"),
-        )
-        return self._ungroup(
-            counted,
-            *(F.col(name).cast("double") for name in ("q1", "q3", *FENCES)),
-            "outliers",
-            "total_rows",
-            percent(F.col("outliers"), F.col("total_rows")).alias("outlier_pct"),
+        outliers, rows = F.sum(flag(_outside_fences()) * F.col("weight")), F.sum("weight")
+        return self._aggregate(
+            self._values,
+            *map(_of_group, ("q1", "q3", *FENCES)),
+            outliers.alias("outliers"),
+            rows.alias("total_rows"),
+            percent(outliers, rows).alias("outlier_pct"),
         )
 
-    def _summary(self) -> DataFrame:
-        count = F.col("total")
-        weighted = F.sum(F.col("value").cast("double") * F.col("copies"))
-        return (
-            self._ranked.groupBy("group", "total")
-            .agg(
-                F.sequence(F.min("slice"), F.max("slice")).alias("slices"),
-                safe_ratio(weighted, count).alias("mean_value"),
-                *(_quartile(number, count).alias(name) for name, number in QUARTILES.items()),
-            )
-            .withColumnRenamed("total", "value_count")
-            .withColumns(iqr_fences())
+    def _aggregate(self, values: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate by group, with the group's quartiles and fences beside every value."""
+        kind = values.schema["value"].dataType
+        exact = isinstance(kind, DecimalType)
+        limit_type = f"decimal({kind.precision + 4},{kind.scale + 3})" if exact else "double"
+        limits = small_table(
+            values.sparkSession,
+            [(group, *found, *found.fences) for group, found in self._quartiles.items()],
+            "group bigint, " + ", ".join(f"{name} {limit_type}" for name in (*QUARTILES, *FENCES)),
         )
+        return values.join(F.broadcast(limits), "group", "left").groupBy(*self._by).agg(*aggregates)
 
-    def _against_summary(self, *aggregates: Column) -> DataFrame:
-        """Aggregate the values once more, now that each can see its group's summary."""
-        summary = materialize(self._summary())
-        per_slice = summary.withColumn("slice", F.explode("slices"))
-        values = self._ranked.join(per_slice, ["group", "slice"])
-        return values.groupBy(summary.drop("slices").columns).agg(*aggregates)
 
-    def _ungroup(self, df: DataFrame, *columns: str | Column) -> DataFrame:
-        return df.select(*(F.col("group")[name].alias(name) for name in self._by), *columns)
+def _ranks_around_quartiles(count: int) -> set[int]:
+    return {((count - 1) * number + up) // 4 for number in QUARTILES.values() for up in (0, 3)}
 
 
-def _quartile(number: int, count: Column) -> Column:
-    """Aggregate: the value ``number`` quarters of the way from the first rank to the last."""
+def _interpolate(selected: Selected) -> Quartiles:
+    def quartile(number: int) -> Number:
+        rank, quarters = divmod((selected.count - 1) * number, 4)
+        below, above = selected.values[rank], selected.values[rank + bool(quarters)]
+        return below + (above - below) * quarters / 4
 
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(F.col("before") <= rank, F.col("value")))
+    return Quartiles(*map(quartile, QUARTILES.values()))
 
-    quarters = (count - 1) * number
-    below, above = value_at(F.shiftright(quarters, 2)), value_at(F.shiftright(quarters + 3, 2))
-    return below + (above - below) * (quarters % 4 / 4).cast("decimal(2,2)")
 
+def _of_group(name: str) -> Column:
+    return F.first(name).cast("double").alias(name)
 
-def median(df: DataFrame, column: str) -> float | Decimal | None:
+
+def _outside_fences(tolerance: float = 0) -> Column:
+    lower, upper = map(F.col, FENCES)
+    return ~F.col("value").between(lower - tolerance, upper + tolerance)
+
+
+def median(df: DataFrame, column: str) -> Number | None:
     """The exact median of a column; None if it has no values."""
-    quartiles = Distribution(df, column).quartiles().select("q2").first()
+    quartiles = Distribution(df, column).overall()
     return quartiles.q2 if quartiles else None
 
 
@@ -143,7 +151,8 @@ def iqr_outliers(df: DataFrame, column: str) -> DataFrame:
 
     The fences become literals, so that the filter reaches the scan.
     """
-    lower, upper = Distribution(df, column).quartiles().select(*FENCES).first() or (0, 0)
+    quartiles = Distribution(df, column).overall()
+    lower, upper = quartiles.fences if quartiles else (None, None)
     value = F.col(column)
     return df.where((value < lower) | (value > upper)).withColumn(
         "side", F.when(value < lower, "low").otherwise("high")
@@ -161,20 +170,14 @@ def approx_quartiles(column: str, rank_error: float) -> list[Column]:
 def approx_outlier_summary(
     df: DataFrame, column: str, rank_error: float = 0.001, tolerance: float = 1e-6
 ) -> DataFrame:
-    """One row: fences from sketched quartiles, and the exact number of values beyond them.
-
-    Nothing is sorted and only sketches are shuffled, however many distinct values there are.
-    """
-    values = materialize(df.select(column))
+    """One row: fences from sketched quartiles, and the exact number of values beyond them."""
+    values = materialize(df.select(F.col(column).alias("value")))
     # A sketch varies with the order in which tasks finish, so it is taken once and then fixed.
-    estimate = values.agg(*approx_quartiles(column, rank_error)).first()
-    quartiles = {name: F.lit(estimate[name]).cast("double") for name in ("q1", "q3")}
-
-    def with_fences(rows: DataFrame) -> DataFrame:
-        return rows.withColumns(quartiles).withColumns(iqr_fences())
-
-    counts = with_fences(values).agg(
-        F.count(column).alias("value_count"),
-        F.count_if(outside_fences(F.col(column), tolerance)).alias("outliers"),
+    found = Quartiles(*values.agg(*approx_quartiles("value", rank_error)).first())
+    numbers = (None,) * 4 if found.q1 is None else (found.q1, found.q3, *found.fences)
+    limits = {name: F.lit(n).cast("double") for name, n in zip(("q1", "q3", *FENCES), numbers)}
+    return values.withColumns(limits).agg(
+        F.count("value").alias("value_count"),
+        *map(_of_group, limits),
+        F.count_if(_outside_fences(tolerance)).alias("outliers"),
     )
-    return with_fences(counts).select("value_count", *quartiles, *FENCES, "outliers")

@@ -5,25 +5,22 @@ order, partitioning nor a retried task can move a row to the other side.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import decode_label
+from tallyhouse.functions.numbers import content_hash
 from tallyhouse.operators.ordering import SortKeys, number_and_count, number_copies
+from tallyhouse.operators.selection import values_at_ranks
 from tallyhouse.sources.scratch import materialize
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = Fraction(1, 5)
 SEED = 42
 
-# A draw has 60 bits, and the search for the cut-off settles ten of them per pass.
-_DRAW_BITS, _DIGIT_BITS = 60, 10
-
 
 def training_rows(df: DataFrame) -> DataFrame:
     """The rows of a split to learn from."""
@@ -58,7 +55,7 @@ def stratified_split(
 ) -> DataFrame:
     """Hold out a random ``share`` of each class, rounded to the nearest row.
 
-    ``label`` must be a class label: never null, and with few distinct values.
+    ``label`` must number the classes, of which there can be only a few, and is never null.
     """
     return _draw(df, F.col(label), lambda rows: round(rows * share), seed)
 
@@ -79,52 +76,12 @@ def _assign(df: DataFrame, held_out: Column) -> DataFrame:
 
 
 def _draw(df: DataFrame, stratum: Column, quota: Callable[[int], int], seed: int) -> DataFrame:
-    """Give each row a hash of its content as its draw, and hold out the lowest draws."""
-    # The hash skips nulls, so it is told where they are: (1, null) is not (null, 1).
-    content = [*df.columns, *map(F.isnull, df.columns), "_copy"]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *content), 64 - _DRAW_BITS)
-    drawn = materialize(number_copies(df, "_copy").select(*df.columns, draw.alias("_draw")))
-    cutoff = decode_label(stratum, _find_cutoffs(drawn, stratum, quota))
-    return _assign(drawn, F.col("_draw") < cutoff).drop("_draw")
-
-
-@dataclass
-class _Search:
-    """Draws below ``cutoff`` are held out, and ``missing`` more are needed."""
-
-    missing: int
-    cutoff: int = 0
-
-    def advance(self, digit_counts: dict[int, int], shift: int) -> None:
-        """Move the cut-off past as many of the next digits as the quota has room for."""
-        for digit, rows in sorted(digit_counts.items()):
-            if rows > self.missing:
-                self.cutoff += digit << shift
-                return
-            self.missing -= rows
-        self.cutoff += 1 << (shift + _DIGIT_BITS)
-
-
-def _find_cutoffs(drawn: DataFrame, stratum: Column, quota: Callable[[int], int]) -> dict:
-    """For each stratum, the draw below which exactly its quota of rows lies.
-
-    This is a radix selection: each pass counts the draws next to the cut-off by one more digit and
-    collects at most 1,024 counts per stratum. No rows are shuffled or sorted.
-    """
-    searches: dict[object, _Search] = {}
-    start = F.lit(0)
-    for shift in reversed(range(0, _DRAW_BITS, _DIGIT_BITS)):
-        digit = F.shiftright(F.col("_draw") - start, shift)
-        nearby = drawn.where(digit.between(0, (1 << _DIGIT_BITS) - 1))
-        counts = defaultdict(dict)
-        for name, value, rows in nearby.groupBy(stratum.alias("stratum"), digit).count().collect():
-            counts[name][value] = rows
-        for name, digit_counts in counts.items():
-            search = searches.setdefault(name, _Search(quota(sum(digit_counts.values()))))
-            search.advance(digit_counts, shift)
-
-        unsettled = {name: search.cutoff for name, search in searches.items() if search.missing}
-        if not unsettled:
-            break
-        start = decode_label(stratum, unsettled)
-    return {name: search.cutoff for name, search in searches.items()}
+    """Give each row a hash of its content as its draw, and hold out each stratum's lowest draws."""
+    unique = number_copies(df, "_copy")
+    draw = content_hash(unique.columns, seed)
+    drawn = materialize(unique.withColumns({"_stratum": stratum, "_draw": draw}))
+    draws = drawn.select("_stratum", "_draw", F.lit(1)).toDF("group", "value", "weight")
+    selected = values_at_ranks(draws, lambda rows: [quota(rows) - 1] if quota(rows) else [])
+    highest = {name: max(found.values.values(), default=-1) for name, found in selected.items()}
+    held_out = F.col("_draw") <= decode_label(F.col("_stratum"), highest)
+    return _assign(drawn, held_out).select(*df.columns, "split")

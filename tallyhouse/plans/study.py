@@ -79,7 +79,7 @@ def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same fences from estimated quartiles, which needs no sort."""
+    """The same fences from estimated quartiles, which take a single pass."""
     records = StagedRecords.read(spark, data_dir)
     return study.approx_outlier_fences(records.shipments(), records.runs())
 
@@ -124,4 +124,4 @@ def _delays(records: StagedRecords) -> DataFrame:
 
 
 def _costs(records: StagedRecords) -> DataFrame:
-    return logistics.cost_counts(records.consignments(), records.purchases())
+    return logistics.weighted_costs(records.consignments(), records.purchases())

@@ -4,6 +4,7 @@ They go through Hadoop's file system layer, so they work wherever Spark can read
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -14,13 +15,20 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, hidden ones aside; none if the folder does not exist."""
-    system, path = _locate(spark, folder)
-    if not system.exists(path):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(path))
-    return sorted(name for name in names if not name.startswith("."))
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The name in a folder that sorts last among those matching a glob pattern, if there is one."""
+    matches = _list(spark, folder, pattern)
+    if not matches:
+        return None
+    spark._jvm.java.util.Arrays.sort(matches)
+    return matches[-1].getPath().getName()
+
+
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to go on if replacing a folder would destroy anything but an earlier write's files."""
+    written = _list(spark, folder, "{part-*,.part-*,_SUCCESS,._SUCCESS.crc,_temporary}")
+    if len(written) < len(_list(spark, folder, "*")):
+        raise FileExistsError(f"{folder} holds other files than Spark's output and is left alone")
 
 
 def depth(spark: SparkSession, folder: str) -> int:
@@ -64,6 +72,12 @@ def discard_at_exit(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(path)
 
 
+def _list(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    system, path = _locate(spark, folder)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return system.listStatus(path, matching) if system.exists(path) else ()
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

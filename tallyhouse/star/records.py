@@ -99,11 +99,10 @@ class StagedRecords:
     def deliveries(self, keyed: Collection[str] = ()) -> DataFrame:
         """Orders with a product and three calendar dates, whether or not the supplier is known."""
         self.build(keyed)
-        orders = self._with_product(self.feeds["stg_purchase_orders"], keyed)
-        orders = self._on_calendar(orders, "order_date", "order", keyed)
+        orders = self._on_calendar(self.feeds["stg_purchase_orders"], "order_date", "order", keyed)
         orders = self._on_calendar(orders, "promised_delivery_date", "promised", keyed)
         orders = self._on_calendar(orders, "actual_delivery_date", "actual", keyed)
-        return with_delivery_metrics(orders)
+        return self._with_product(with_delivery_metrics(orders), keyed)
 
     def purchases(self, keyed: Collection[str] = ()) -> DataFrame:
         """Deliveries from known suppliers. The quantity may be null."""
@@ -129,8 +128,8 @@ class StagedRecords:
         """Production runs with a product, an output and a calendar date."""
         self.build(keyed)
         runs = self.feeds["stg_production"].where(F.col("output_quantity").isNotNull())
-        runs = self._with_product(runs, keyed)
-        return self._on_calendar(runs, "production_date", "production", keyed)
+        runs = self._on_calendar(runs, "production_date", "production", keyed)
+        return self._with_product(runs, keyed)
 
     def stock(self, keyed: Collection[str] = ()) -> DataFrame:
         """Distinct inventory rows without nulls, from known suppliers."""
@@ -143,8 +142,9 @@ class StagedRecords:
     def demand(self, keyed: Collection[str] = ()) -> DataFrame:
         """Sales periods with a product and a calendar date. Either demand figure may be null."""
         self.build(keyed)
-        periods = self._with_product(self.feeds["stg_sales_forecast"], keyed)
-        return self._on_calendar(periods, "forecast_date", "demand", keyed)
+        periods = self.feeds["stg_sales_forecast"]
+        periods = self._on_calendar(periods, "forecast_date", "demand", keyed)
+        return self._with_product(periods, keyed)
 
     def _lookup(self, dimension: str, keyed: Collection[str]) -> DataFrame:
         return self.dimensions[dimension] if dimension in keyed else MEMBERS[dimension](self.feeds)
@@ -162,7 +162,10 @@ class StagedRecords:
     def _on_calendar(
         self, df: DataFrame, text: str, role: str, keyed: Collection[str]
     ) -> DataFrame:
-        """Match date text against the calendar's spellings, so that no fact row is parsed."""
+        """Match date text against the calendar's spellings, so that no fact row is parsed.
+
+        This comes before the other lookups, which may shuffle: it leaves fewer and narrower rows.
+        """
         calendar = in_role(self._spelled_days("dim_date" in keyed), role, "_text")
         return df.withColumnRenamed(text, "_text").join(calendar, "_text").drop("_text")
 

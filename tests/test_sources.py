@@ -110,6 +110,14 @@ def test_text_survives_an_extract_unless_it_marks_a_missing_value(spark, tmp_pat
         assert rows(found) == list(enumerate(kept + [None] * len(lost)))
 
 
+def test_an_export_never_replaces_somebody_elses_files(spark, tmp_path):
+    folder = write_files(tmp_path, {"notes/minutes.txt": "keep", "plain": "keep"})
+    for name in ("notes", "plain"):
+        with pytest.raises(FileExistsError):
+            extracts.export_csv(spark.range(1), folder, name)
+    assert (tmp_path / "notes" / "minutes.txt").read_text() == "keep"
+
+
 def test_types_are_inferred_from_all_values_once_markers_are_gone(spark, tmp_path):
     content = "units,unit.price,day,code,mixed,blank\n"
     content += "1,2,2024-02-29,007,1,\nNA,2.5,None,12,x,NULL\n"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import quantiles, significance
 from tallyhouse.operators.binning import Binning
 from tallyhouse.operators.combine import small_table
+from tallyhouse.operators.selection import values_at_ranks
 from tests import brute_force
 from tests.support import assert_same_rows, rows
 
@@ -33,8 +34,23 @@ def test_describe_matches_numpy_in_every_group(spark):
 
 def test_weights_count_as_repeated_rows(spark):
     df = small_table(spark, [(1.0, 3), (2.0, 1), (9.0, 2)], "x double, times bigint")
-    found = quantiles.Distribution(df, "x", weight="times").quartiles().first()
-    assert found[:4] == (6, *np.quantile([1, 1, 1, 2, 9, 9], [0.25, 0.5, 0.75]))
+    found = quantiles.Distribution(df, "x", weight="times").describe()
+    x = [1, 1, 1, 2, 9, 9]
+    expected = (6, np.mean(x), np.std(x, ddof=1), *np.quantile(x, [0, 0.25, 0.5, 0.75, 1]))
+    assert_same_rows(found.collect(), [expected])
+
+
+def test_selection_is_exact_among_values_that_crowd_together(spark):
+    crowded = [1e9 + 0.5**power for power in range(24)] + [1e-300 * step for step in range(30)]
+    values = sorted([*crowded, *crowded[:9], -1e300, -2.5, 1e300])
+    df = small_table(spark, [(7, x, 1) for x in values], "group int, value double, weight int")
+    assert values_at_ranks(df, range) == {7: (len(values), dict(enumerate(values)))}
+
+
+def test_selection_refuses_many_groups(spark):
+    df = spark.range(500).selectExpr("id AS group", "id AS value", "1 AS weight")
+    with pytest.raises(ValueError, match="groups"):
+        values_at_ranks(df, range)
 
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
