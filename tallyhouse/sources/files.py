@@ -3,11 +3,13 @@
 They go through Hadoop's file system layer, so they work wherever Spark can read and write.
 """
 
+import re
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+_WRITTEN_BY_SPARK = "{part-*,.part-*,_SUCCESS,._SUCCESS.crc,_temporary}"
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a location."""
@@ -15,19 +17,25 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def escape_glob(location: str) -> str:
+    """A pattern that matches just this location, whatever characters it has."""
+    return re.sub(r"([\\{}\[\]*?,])", r"\\\1", location)
+
+
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The name in a folder that sorts last among those matching a glob pattern, if there is one."""
-    matches = _list(spark, folder, pattern)
-    if not matches:
-        return None
-    spark._jvm.java.util.Arrays.sort(matches)
-    return matches[-1].getPath().getName()
+    system, path = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    matches = system.globStatus(path)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse to go on if replacing a folder would destroy anything but an earlier write's files."""
-    written = _list(spark, folder, "{part-*,.part-*,_SUCCESS,._SUCCESS.crc,_temporary}")
-    if len(written) < len(_list(spark, folder, "*")):
+    system, path = _locate(spark, folder)
+    if not system.exists(path):
+        return
+    written = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(_WRITTEN_BY_SPARK)
+    if len(system.listStatus(path, written)) < len(system.listStatus(path)):
         raise FileExistsError(f"{folder} holds other files than Spark's output and is left alone")
 
 
@@ -72,12 +80,6 @@ def discard_at_exit(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(path)
 
 
-def _list(spark: SparkSession, folder: str, pattern: str) -> Sequence:
-    system, path = _locate(spark, folder)
-    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return system.listStatus(path, matching) if system.exists(path) else ()
-
-
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,6 +1,5 @@
 """Reading a growing table as a stream, and keeping a stored table up to date from one."""
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.merging import upsert
+from tallyhouse.sources.files import absolute, escape_glob
 from tallyhouse.sources.tables import TableSet
 
 # A backlog is worked off in batches of about this size, which bounds what any one task receives.
@@ -32,9 +32,9 @@ def read_stream(
     spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The rows of a Parquet folder that files keep arriving in, or of a single Parquet file."""
-    parent, _, name = re.sub(r"([\\{}\[\]*?,])", r"\\\1", path.rstrip("/")).rpartition("/")
+    parent, _, name = escape_glob(absolute(spark, path)).rpartition("/")
     # A plain path must be a folder; as a pattern with one choice it may be a file as well.
-    pattern = f"{parent or '.'}/{{{name}}}"
+    pattern = f"{parent}/{{{name}}}"
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(pattern)
 
