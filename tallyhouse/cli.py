@@ -1,10 +1,10 @@
-"""Run the jobs from the command line. Each prints the first rows of its result."""
+"""Load, check, report on and predict from a manufacturer's operational feeds."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import fact_extracts, merges
 from tallyhouse.jobs.daily_load import files_to_kpis
@@ -13,111 +13,146 @@ from tallyhouse.jobs.predictions import run_predictions
 from tallyhouse.jobs.refresh import refresh_star
 from tallyhouse.jobs.staging import load_delivery
 from tallyhouse.jobs.study import run_study
+from tallyhouse.plans.directory import QUERIES, purpose
 from tallyhouse.session import build_session
 from tallyhouse.sources.deliveries import read_delivery
+from tallyhouse.sources.extracts import export_csv, read_export
 from tallyhouse.sources.feeds import Tables, read_feeds
 from tallyhouse.sources.warehouse import Warehouse
 
-Command = Callable[[Warehouse, argparse.Namespace], DataFrame]
-
-_ARGUMENTS = {
-    "delivery": {"help": "folder with the delivered CSV files"},
-    "output": {"help": "folder to write the results into"},
-    "--feeds": {"help": "folder of stg_*.parquet tables to use instead of the warehouse's own"},
-    "--from-extracts": {
-        "nargs": 2,
-        "metavar": ("EXTRACTS", "DELIVERY"),
-        "help": "use fact extracts from another database, and the delivery that it loaded",
-    },
-    "--strict-calendar": {"action": "store_true", "help": "fail on an invalid calendar date"},
-}
+SHOWN_ROWS = 30
 
 
-def run(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take a CSV delivery through staging and the star to the KPIs."""
-    return files_to_kpis(args.delivery, warehouse, args.strict_calendar)
+    return files_to_kpis(args.delivery, _warehouse(spark, args), args.strict_calendar)
 
 
-def stage(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+def stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the staging tables with a CSV delivery."""
-    return load_delivery(args.delivery, warehouse)
+    return load_delivery(args.delivery, _warehouse(spark, args))
 
 
-def merge(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a further delivery's products and purchase orders into the stored tables."""
-    lines = read_delivery(warehouse.spark, args.delivery)
+    warehouse, lines = _loaded_warehouse(spark, args), read_delivery(spark, args.delivery)
     merges.merge_products(lines, warehouse)
     return merges.upsert_purchase_orders(lines, warehouse).groupBy("outcome").count()
 
 
-def refresh(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the star from the staging tables."""
-    feeds = read_feeds(warehouse.spark, args.feeds) if args.feeds else warehouse.staging().tables
+    warehouse = _warehouse(spark, args)
+    feeds = read_feeds(spark, args.feeds) if args.feeds else warehouse.staging().tables
+    if not feeds:
+        raise SystemExit(f"{args.warehouse} has no staging tables; stage a delivery first")
     return refresh_star(feeds, warehouse, args.strict_calendar)
 
 
-def kpis(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
+def kpis(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the KPI views over the star and show their values."""
+    warehouse = _loaded_warehouse(spark, args)
     warehouse.register(warehouse.star())
     publish_kpi_views(warehouse)
     return read_kpi_views(warehouse)
 
 
-def extract(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+def extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the facts as CSV and show their control figures as read back."""
-    return fact_extracts.export_and_verify(warehouse.star().tables, args.output)
+    star = _loaded_warehouse(spark, args).star().tables
+    return fact_extracts.export_and_verify(star, args.output)
 
 
-def study(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+def study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the statistical study over the star."""
-    return run_study(_star(warehouse, args), args.output)
+    return run_study(_star(spark, args), args.output)
 
 
-def predict(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+def predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit the models and write the four exports for the dashboards."""
-    return run_predictions(_star(warehouse, args), args.output)
-
-
-def _star(warehouse: Warehouse, args: argparse.Namespace) -> Tables:
-    if not args.from_extracts:
-        return warehouse.star().tables
-    extracts, delivery = args.from_extracts
-    lookup_lines = read_delivery(warehouse.spark, delivery)
-    return fact_extracts.star_from_extracts(warehouse.spark, extracts, lookup_lines)
-
-
-COMMANDS: dict[Command, tuple[str, ...]] = {
-    run: ("delivery", "--strict-calendar"),
-    stage: ("delivery",),
-    merge: ("delivery",),
-    refresh: ("--feeds", "--strict-calendar"),
-    kpis: (),
-    extract: ("output",),
-    study: ("output", "--from-extracts"),
-    predict: ("output", "--from-extracts"),
+    return run_predictions(_star(spark, args), args.output)
+
+
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one of the ready-made queries over a folder of staged feeds."""
+    result = QUERIES[args.name](spark, args.data_dir)
+    if not args.csv:
+        return result
+    export_csv(result, args.csv, args.name)
+    return read_export(spark, args.csv, args.name, result.schema)
+
+
+ARGUMENTS = {
+    "warehouse": {"help": "folder that holds the stored tables"},
+    "delivery": {"help": "folder with the delivered CSV files"},
+    "output": {"help": "folder to write the results into"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries listed below"},
+    "data_dir": {"help": "folder of stg_*.parquet tables"},
+    "--csv": {"metavar": "FOLDER", "help": "also export the whole result into this folder"},
+    "--feeds": {"help": "folder of stg_*.parquet tables to use instead of the warehouse's own"},
+    "--keyed-by": {
+        "metavar": "DELIVERY",
+        "help": "the folder holds fact extracts of another database, which loaded this delivery",
+    },
+    "--strict-calendar": {"action": "store_true", "help": "fail on an invalid calendar date"},
+}
+
+COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, ...]] = {
+    run: ("warehouse", "delivery", "--strict-calendar"),
+    stage: ("warehouse", "delivery"),
+    merge: ("warehouse", "delivery"),
+    refresh: ("warehouse", "--feeds", "--strict-calendar"),
+    kpis: ("warehouse",),
+    extract: ("warehouse", "output"),
+    study: ("warehouse", "output", "--keyed-by"),
+    predict: ("warehouse", "output", "--keyed-by"),
+    query: ("name", "data_dir", "--csv"),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the arguments, start a session and run one command."""
+    """Run one command and print the first rows of its result."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO if args.verbose else logging.WARNING)
-    warehouse = Warehouse(build_session(args.master), args.warehouse, args.prefix)
-    result = args.command(warehouse, args)
-    result.show(50, truncate=False, vertical=len(result.columns) > 6)
+    result = args.command(build_session(args.master), args)
+    result.show(SHOWN_ROWS, truncate=False, vertical=args.command in (run, kpis, study, predict))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
-    parser.add_argument("--warehouse", required=True, help="folder that holds the stored tables")
-    parser.add_argument("--prefix", default="", help="put in front of the catalog's namespaces")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
+    parser.add_argument("--prefix", default="", help="put in front of the catalog's namespaces")
     parser.add_argument("--verbose", action="store_true", help="log the first rows of each report")
     commands = parser.add_subparsers(required=True, metavar="command")
+    listing = "\n".join(f"{name}\n    {purpose(name)}" for name in QUERIES)
     for command, arguments in COMMANDS.items():
-        sub = commands.add_parser(command.__name__, help=command.__doc__)
+        sub = commands.add_parser(
+            command.__name__,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=listing if command is query else None,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         sub.set_defaults(command=command)
         for argument in arguments:
-            sub.add_argument(argument, **_ARGUMENTS[argument])
+            sub.add_argument(argument, **ARGUMENTS[argument])
     return parser
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.prefix)
+
+
+def _loaded_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    warehouse = _warehouse(spark, args)
+    if not warehouse.star().tables:
+        raise SystemExit(f"{args.warehouse} has no star; run a delivery into it first")
+    return warehouse
+
+
+def _star(spark: SparkSession, args: Namespace) -> Tables:
+    if args.keyed_by:
+        lookup_lines = read_delivery(spark, args.keyed_by)
+        return fact_extracts.star_from_extracts(spark, args.warehouse, lookup_lines)
+    return _loaded_warehouse(spark, args).star().tables

@@ -78,6 +78,12 @@ def _task_offsets(stored: DataFrame, task: Column, weight: Column) -> tuple[Colu
     return offsets[task], totals[-1]
 
 
+def count_copies(df: DataFrame) -> DataFrame:
+    """Each distinct row as the struct ``row``, with its number of ``copies``."""
+    # Grouped by the plain columns, the rows of a join would stay in the task of their join key.
+    return df.groupBy(F.struct(df.columns).alias("row")).agg(F.count("*").alias("copies"))
+
+
 def number_copies(df: DataFrame, name: str, task_rows: int = TASK_ROWS) -> DataFrame:
     """Number identical rows 1, 2, 3, ... among themselves, which makes every row unique.
 
@@ -85,8 +91,7 @@ def number_copies(df: DataFrame, name: str, task_rows: int = TASK_ROWS) -> DataF
     counted before the shuffle and unfolded after it, ``task_rows`` at a time, so a row that makes
     up much of the table burdens no single task.
     """
-    # Grouped by the plain columns, the rows of a join would stay in the task of their join key.
-    counted = df.groupBy(F.struct(df.columns).alias("row")).agg(F.count("*").alias("copies"))
+    counted = count_copies(df)
     copies, first = F.col("copies"), F.col("first")
     # Naming the task count stops Spark from merging partitions that are about to grow.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent
 from tallyhouse.operators.combine import stack_named
+from tallyhouse.operators.ordering import count_copies
 
 # A sketch of 2^14 hashes is exact up to that many values and has a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -72,11 +73,9 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def key_versions(df: DataFrame, key: str) -> DataFrame:
     """The non-null keys that repeat, with their rows (``cnt``) and distinct rows (``versions``)."""
     return (
-        df.dropna(subset=key)
-        .groupBy(*df.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(key)
-        .agg(F.sum("_copies").alias("cnt"), F.count("*").alias("versions"))
+        count_copies(df.dropna(subset=key))
+        .groupBy(F.col("row")[key].alias(key))
+        .agg(F.sum("copies").alias("cnt"), F.count("*").alias("versions"))
         .where(F.col("cnt") > 1)
     )
 
@@ -85,12 +84,9 @@ def duplicate_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's ``row_count``, and its ``duplicate_rows``: those that repeat an earlier one."""
 
     def counts(df: DataFrame) -> DataFrame:
-        rows = F.coalesce(F.sum("_copies"), F.lit(0))
-        return (
-            df.groupBy(*df.columns)
-            .agg(F.count("*").alias("_copies"))
-            .agg(rows.alias("row_count"), (rows - F.count("*")).alias("duplicate_rows"))
-        )
+        rows = F.coalesce(F.sum("copies"), F.lit(0))
+        repeats = rows - F.count("*")
+        return count_copies(df).agg(rows.alias("row_count"), repeats.alias("duplicate_rows"))
 
     return stack_named({name: counts(df) for name, df in tables.items()}, "table_name")
 

@@ -55,7 +55,7 @@ def describe_product_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     records = StagedRecords.read(spark, data_dir)
     means = materialize(study.delivery_means(records.purchases()))
     return study.describe_products(
-        study.delay_and_downtime(means, records.runs()),
+        materialize(study.delay_and_downtime(means, records.runs())),
         study.lead_time_and_risk(means, records.stock()),
     )
 

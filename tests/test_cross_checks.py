@@ -1,20 +1,14 @@
 """Every query that has a statement in SQL returns exactly what that statement does."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallyhouse.plans import dashboards, kpis, loading, predictions, quality, star, streams, study
 from tallyhouse.plans.cross_check import stated_queries, statement
+from tallyhouse.plans.directory import QUERIES
 from tests.support import assert_matches_sql
 
-QUERIES = {
-    name: query
-    for module in (dashboards, kpis, loading, predictions, quality, star, streams, study)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and name in stated_queries()
-}
+STATED = [name for name in QUERIES if name in stated_queries()]
 USING_THE_CATALOG = {"star_full_refresh", "kpi_views", "dim_product_merge", "purchase_order_upsert"}
 
 
@@ -30,11 +24,11 @@ def comparisons(request, spark):
     with ThreadPoolExecutor(4) as together, ThreadPoolExecutor(1) as in_turn:
         yield {
             name: (in_turn if name in USING_THE_CATALOG else together).submit(compare, name)
-            for name in QUERIES
+            for name in STATED
             if f"test_query_matches_its_sql[{request.param}-{name}]" in selected
         }
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
