@@ -3,5 +3,6 @@
 A query builds just what it needs from the feeds and keeps nothing between calls. Those that store
 something also take a ``target`` folder; without one they use a new folder in the scratch space.
 
-``sql/`` states most of the queries a second time, in plain DuckDB SQL; see ``plans.cross_check``.
+``plans.directory`` lists them by name. ``sql/`` states most of the queries a second time, in plain
+DuckDB SQL; see ``plans.cross_check``.
 """

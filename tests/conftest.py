@@ -18,6 +18,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -47,7 +49,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def training_dir() -> str:
-    """Sample feeds with enough rows to judge a model by."""
+    """Sample feeds with enough rows to measure a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
