@@ -23,7 +23,7 @@ def load_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Returns, for each feed, its files and the stored rows, rejected lines and null cells.
     """
-    parsed = {feed: parse_by_position(lines, feed) for feed in FEED_SCHEMAS}
+    parsed = run_for_each(lambda feed: parse_by_position(lines, feed), FEED_SCHEMAS)
     tables = {f"stg_{feed}": rows.drop(*LINE_ORDER) for feed, (rows, _) in parsed.items()}
     tables[QUARANTINE] = stack(rejected for _, rejected in parsed.values())
     with warehouse.updating(warehouse.staging()) as staging:

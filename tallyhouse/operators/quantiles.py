@@ -7,6 +7,7 @@ a value on a fence is therefore exactly on it.
 
 from collections.abc import Sequence
 from decimal import Decimal
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,9 @@ Number = float | Decimal
 QUARTILES = {"q1": 1, "q2": 2, "q3": 3}
 FENCES = ("lower_fence", "upper_fence")
 
+# Tukey's rule: an outlier lies more than this many interquartile ranges outside the quartiles.
+FENCE_REACH = Fraction(3, 2)
+
 
 class Quartiles(NamedTuple):
     """The quartiles of some values, interpolated linearly between the two nearest of them."""
@@ -32,10 +36,9 @@ class Quartiles(NamedTuple):
     q2: Number
     q3: Number
 
-    @property
-    def fences(self) -> tuple[Number, Number]:
-        """Tukey's limits for outliers: one and a half interquartile ranges beyond q1 and q3."""
-        margin = (self.q3 - self.q1) * 3 / 2
+    def fences(self, reach: Fraction = FENCE_REACH) -> tuple[Number, Number]:
+        """The limits for outliers: ``reach`` interquartile ranges below q1 and above q3."""
+        margin = (self.q3 - self.q1) * reach.numerator / reach.denominator
         return self.q1 - margin, self.q3 + margin
 
 
@@ -63,8 +66,9 @@ class Distribution:
 
     def overall(self) -> Quartiles | None:
         """The quartiles of a distribution without groups; None if it has no values."""
-        (quartiles,) = self._quartiles.values() or [None]
-        return quartiles
+        if self._by:
+            raise ValueError("A distribution in groups has no overall quartiles")
+        return next(iter(self._quartiles.values()), None)
 
     def describe(self) -> DataFrame:
         """Count, mean, sample deviation, extremes and quartiles of each group with values."""
@@ -112,7 +116,7 @@ class Distribution:
         limit_type = f"decimal({kind.precision + 4},{kind.scale + 3})" if exact else "double"
         limits = small_table(
             values.sparkSession,
-            [(group, *found, *found.fences) for group, found in self._quartiles.items()],
+            [(group, *found, *found.fences()) for group, found in self._quartiles.items()],
             "group bigint, " + ", ".join(f"{name} {limit_type}" for name in (*QUARTILES, *FENCES)),
         )
         return values.join(F.broadcast(limits), "group", "left").groupBy(*self._by).agg(*aggregates)
@@ -146,13 +150,13 @@ def median(df: DataFrame, column: str) -> Number | None:
     return quartiles.q2 if quartiles else None
 
 
-def iqr_outliers(df: DataFrame, column: str) -> DataFrame:
+def iqr_outliers(df: DataFrame, column: str, reach: Fraction = FENCE_REACH) -> DataFrame:
     """The rows strictly outside the column's fences, with ``side`` set to low or high.
 
     The fences become literals, so that the filter reaches the scan.
     """
     quartiles = Distribution(df, column).overall()
-    lower, upper = quartiles.fences if quartiles else (None, None)
+    lower, upper = quartiles.fences(reach) if quartiles else (None, None)
     value = F.col(column)
     return df.where((value < lower) | (value > upper)).withColumn(
         "side", F.when(value < lower, "low").otherwise("high")
@@ -174,7 +178,7 @@ def approx_outlier_summary(
     values = materialize(df.select(F.col(column).alias("value")))
     # A sketch varies with the order in which tasks finish, so it is taken once and then fixed.
     found = Quartiles(*values.agg(*approx_quartiles("value", rank_error)).first())
-    numbers = (None,) * 4 if found.q1 is None else (found.q1, found.q3, *found.fences)
+    numbers = (None,) * 4 if found.q1 is None else (found.q1, found.q3, *found.fences())
     limits = {name: F.lit(n).cast("double") for name, n in zip(("q1", "q3", *FENCES), numbers)}
     return values.withColumns(limits).agg(
         F.count("value").alias("value_count"),

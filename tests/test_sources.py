@@ -160,6 +160,15 @@ def test_a_writer_that_missed_a_publication_is_refused(spark, tmp_path):
     assert contents(spark, tmp_path) == {"table": [(0,)]}
 
 
+def test_the_catalog_recovers_from_pointing_at_a_folder_that_is_gone(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), prefix="moved_")
+    for size in (1, 2):
+        with warehouse.updating(warehouse.star()) as star:
+            star.write("dim_number", spark.range(size))
+        assert spark.table("moved_dim.dim_number").count() == size
+        spark.sql(f"ALTER TABLE moved_dim.dim_number SET LOCATION '{tmp_path}/gone'")
+
+
 def test_a_prefix_must_be_a_plain_name(spark):
     with pytest.raises(ValueError):
         Warehouse(spark, "anywhere", prefix="a; b")

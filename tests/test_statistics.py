@@ -1,6 +1,7 @@
 """Quartiles, outliers and significance tests against brute force."""
 
 from decimal import Decimal
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -59,6 +60,7 @@ def test_a_value_on_a_fence_is_no_outlier(spark):
     df = small_table(spark, [[None], *([Decimal(text)] for text in hours)], "x decimal(5,2)")
     outliers = [(Decimal("-2.70"), "low"), (Decimal("6.04"), "high")]
     assert rows(quantiles.iqr_outliers(df, "x")) == outliers
+    assert quantiles.iqr_outliers(df, "x", reach=Fraction(1)).count() == 4
 
 
 def test_bins_are_equally_filled_and_keep_equal_values_together(spark):
