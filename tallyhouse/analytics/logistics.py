@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start, parse_date
+from tallyhouse.functions.dates import month_start, spellings
 from tallyhouse.functions.numbers import percent, safe_ratio, wide
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources.scratch import materialize
@@ -96,17 +96,22 @@ def same_day_totals(consignments: DataFrame, orders: DataFrame, purchases: DataF
     ``links`` grow with the square of a day's orders. They are counted, never listed.
     """
     sent = consignments.groupBy(ORDER_ID, "transport_mode").agg(*_sent())
-    placed = orders.groupBy(ORDER_ID, parse_date(F.col("order_date")).alias("order_date")).count()
+    placed = orders.groupBy(ORDER_ID, F.col("order_date").alias("date_text")).count()
     sent_by_day = (
         sent.join(placed, ORDER_ID)
-        .groupBy("order_date", "transport_mode")
+        .groupBy("date_text", "transport_mode")
         .agg(
             F.sum(F.col("_consignments") * F.col("count")).alias("_consignments"),
             F.sum(F.col("_cost") * F.col("count")).alias("_cost"),
         )
     )
+    bought_by_day = (
+        purchases.groupBy("order_date")
+        .agg(*_bought())
+        .withColumn("date_text", F.explode(spellings(F.col("order_date"))))
+    )
     return (
-        sent_by_day.join(purchases.groupBy("order_date").agg(*_bought()), "order_date")
+        sent_by_day.join(bought_by_day, "date_text")
         .groupBy("order_date", "transport_mode")
         .agg(*_paired())
         .withColumnsRenamed(

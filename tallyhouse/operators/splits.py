@@ -55,7 +55,7 @@ def stratified_split(
 ) -> DataFrame:
     """Hold out a random ``share`` of each class, rounded to the nearest row.
 
-    ``label`` must number the classes, of which there can be only a few, and is never null.
+    ``label`` holds the class as a whole number that is never null. There can be only a few.
     """
     return _draw(df, F.col(label), lambda rows: round(rows * share), seed)
 

@@ -78,6 +78,7 @@ class Constraint(NamedTuple):
 
     @property
     def kind(self) -> str:
+        """``primary`` or ``foreign``."""
         return "foreign" if self.dimension else "primary"
 
 

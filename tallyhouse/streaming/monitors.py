@@ -13,7 +13,7 @@ from tallyhouse.sources.deliveries import parse_by_position
 from tallyhouse.star.records import StagedRecords
 from tallyhouse.streaming.io import LiveTable, append_to, upsert_into
 
-# The upper outlier fence of downtime, in hours, as last established by the statistical study.
+# The default upper fence of downtime, in hours. ``outlier_summary`` gives the current one.
 DOWNTIME_FENCE = 5.83
 
 
