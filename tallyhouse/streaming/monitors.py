@@ -16,6 +16,8 @@ from tallyhouse.streaming.io import LiveTable, append_to, upsert_into
 # The default upper fence of downtime, in hours. ``outlier_summary`` gives the current one.
 DOWNTIME_FENCE = 5.83
 
+_SALTS = 256
+
 
 def ingest_shipments(
     lines: DataFrame, folder: str, interval: str | None = None
@@ -76,10 +78,14 @@ def alert_on_stockouts(
     """
     short = F.col("reorder_level").cast("bigint") - F.col("current_stock")
     alerts = (
-        inventory.dropna()
-        .where(short > 0)
+        _first_sightings(inventory.dropna().where(short > 0))
         .join(suppliers.select("supplier_id"), "supplier_id", "left_semi")
-        .dropDuplicates()
         .select(*inventory.columns, short.alias("units_short"))
     )
     return append_to(alerts, folder, interval)
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Drop repeats in two steps, so that a flood of copies of one row is shared by many tasks."""
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), _SALTS))
+    return salted.dropDuplicates().drop("_salt").dropDuplicates()
