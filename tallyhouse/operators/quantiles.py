@@ -151,11 +151,17 @@ def median(df: DataFrame, column: str) -> Number | None:
 
 
 def iqr_outliers(df: DataFrame, column: str, reach: Fraction = FENCE_REACH) -> DataFrame:
-    """The rows strictly outside the column's fences, with ``side`` set to low or high.
+    """:func:`rows_outside` the fences of the column's own quartiles."""
+    return rows_outside(df, column, Distribution(df, column).overall(), reach)
+
+
+def rows_outside(
+    df: DataFrame, column: str, quartiles: Quartiles | None, reach: Fraction = FENCE_REACH
+) -> DataFrame:
+    """The rows strictly outside the quartiles' fences, with ``side`` set to low or high.
 
     The fences become literals, so that the filter reaches the scan.
     """
-    quartiles = Distribution(df, column).overall()
     lower, upper = quartiles.fences(reach) if quartiles else (None, None)
     value = F.col(column)
     return df.where((value < lower) | (value > upper)).withColumn(

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics import logistics, production, study
 from tallyhouse.analytics.shipment_cost import CostRegression
 from tallyhouse.jobs.study import STUDIED_FACTS, run_study
-from tallyhouse.operators.quantiles import iqr_outliers
-from tallyhouse.plans.star import enrich_logistics
+from tallyhouse.operators.quantiles import Distribution, rows_outside
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import read_feeds
 from tallyhouse.sources.scratch import materialize, new_folder
@@ -86,7 +85,9 @@ def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipments with abnormally high or low cost."""
-    return iqr_outliers(materialize(enrich_logistics(spark, data_dir)), "shipment_cost")
+    records = StagedRecords.read(spark, data_dir)
+    quartiles = Distribution(_costs(records), "shipment_cost", weight="weight").overall()
+    return rows_outside(records.shipments().drop("shipment_id"), "shipment_cost", quartiles)
 
 
 def downtime_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
