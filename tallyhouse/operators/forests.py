@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.binning import Binning
 from tallyhouse.operators.splits import SEED
 from tallyhouse.session import run_together, tasks_for
-from tallyhouse.sources.scratch import checkpoint, materialize
+from tallyhouse.sources.scratch import materialize
 
 # Every task sends a histogram for every tree node, so spreading few cells over many tasks costs
 # more than it gains. Instead the trees are grown in several groves at the same time.
@@ -125,7 +125,7 @@ def _grow(
     settings: ForestSettings,
 ) -> list[Model]:
     tasks = max(2, math.ceil(binning.most_cells / _CELLS_PER_TASK))
-    vectors = checkpoint(_as_vectors(cells, binning, tasks))
+    vectors = _as_vectors(cells, binning, tasks)
 
     def grow(grove: int) -> Model:
         return estimator(

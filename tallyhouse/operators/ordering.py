@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import checkpoint, materialize
+from tallyhouse.sources.scratch import materialize
 
 SortKeys = Sequence[str | Column]
 
@@ -57,7 +57,7 @@ def number_and_count(df: DataFrame, name: str, order_by: SortKeys = ()) -> tuple
 
 def running_total(df: DataFrame, weight: str, order_by: SortKeys) -> DataFrame:
     """Add ``before``: the sum of the whole-number column ``weight`` over all earlier rows."""
-    stored = checkpoint(sort_rows(df, order_by).withColumn("_task", F.spark_partition_id()))
+    stored = materialize(sort_rows(df, order_by).withColumn("_task", F.spark_partition_id()))
     in_earlier_tasks, _ = _task_offsets(stored, F.col("_task"), F.col(weight))
     so_far = (
         Window.partitionBy("_task")

@@ -74,12 +74,21 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(f"{folder}/{name}")
 
 
-def discard_at_exit(spark: SparkSession, folder: str) -> None:
-    """Have a folder that this application made removed when the application ends."""
+def create_until_exit(spark: SparkSession, folder: str) -> None:
+    """Create a new folder that is removed, with all it holds, when the application ends."""
     system, path = _locate(spark, folder)
+    if system.exists(path):
+        raise FileExistsError(folder)
+    system.mkdirs(path)
     system.deleteOnExit(path)
 
 
+def discard(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder that this application made."""
+    system, path = _locate(spark, location)
+    system.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

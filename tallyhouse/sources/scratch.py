@@ -1,21 +1,36 @@
-"""Working space in the shared folder that ``spark.checkpoint.dir`` names."""
+"""Working space in the shared folder that ``spark.checkpoint.dir`` names.
+
+Each application makes one folder of its own there, which is removed when it ends. Nothing outside
+that folder is ever removed.
+"""
 
 import atexit
 import tempfile
 import threading
 import uuid
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_choosing_root = threading.Lock()
+_lock = threading.Lock()
+_roots: dict[str, str] = {}
+_open_blocks: Counter[SparkSession] = Counter()
+_usual_cleanup: dict[SparkSession, str] = {}
+# The folders that materialize() has made in the innermost temporary_tables() block.
+_block_tables: ContextVar[list[str] | None] = ContextVar("block_tables", default=None)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
+    """A path in the shared folder that nothing else uses. It lasts until the application ends."""
     return f"{_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -24,33 +39,81 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The lineage ends there, so losing an executor can neither lose nor change the rows. Parquet
     lets each later step read only the columns it needs, and tells Spark the real size when it
-    decides whether to broadcast. The table lasts until the application ends.
+    decides whether to broadcast. The table lasts until the end of the enclosing
+    :func:`temporary_tables` block, or else of the application.
+    """
+    return _store(df, _block_tables.get())
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that are materialized in a block when it ends.
+
+    Yields a function that stores a frame beyond the block. Meanwhile Spark drops the shuffle files
+    of each step once it is done, so a long job needs disk for one step at a time.
     """
+    outer, made = _block_tables.get(), []
+    token = _block_tables.set(made)
+    try:
+        with _shuffle_cleanup(spark):
+            yield lambda df: _store(df, outer)
+    finally:
+        _block_tables.reset(token)
+        for folder in made:
+            files.discard(spark, folder)
+
+
+def stores_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a frame store its result and free the tables that it made on the way."""
+
+    @wraps(build)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        with temporary_tables(df.sparkSession) as keep:
+            return keep(build(df, *args, **kwargs))
+
+    return run
+
+
+def _store(df: DataFrame, made: list[str] | None) -> DataFrame:
     spark = df.sparkSession
     folder = new_folder(spark, "table")
     df.write.parquet(folder)
-    files.discard_at_exit(spark, folder)
+    if made is not None:
+        made.append(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for rows that are read whole or must keep their task and order."""
-    _root(df.sparkSession)
-    return df.checkpoint()
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Blocks may nest and overlap across threads; the last one out restores the setting."""
+    with _lock:
+        if not _open_blocks[spark]:
+            _usual_cleanup[spark] = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _usual_cleanup.pop(spark))
 
 
 def _root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    with _choosing_root:
-        if context.getCheckpointDir() is None:
-            root = configured or _single_machine_root(context.master)
-            context.setCheckpointDir(root)
-    return f"{configured}/{context.applicationId}" if configured else context.getCheckpointDir()
+    with _lock:
+        if context.applicationId not in _roots:
+            shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+            root = f"{shared or _single_machine_root(context.master)}/tallyhouse-{uuid.uuid4().hex}"
+            files.create_until_exit(spark, root)
+            _roots[context.applicationId] = root
+        return _roots[context.applicationId]
 
 
 def _single_machine_root(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     folder = tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)
