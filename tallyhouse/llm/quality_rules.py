@@ -3,6 +3,7 @@
 Everything here is built-in Spark SQL on one row at a time, with no shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -152,20 +153,35 @@ def _later_copies(values: Column) -> Column:
 
 
 def _repeat_words(tokens: Column) -> Column:
-    """Sorting the windows of a text puts equal ones next to each other."""
+    """Sorting the windows of a text puts equal ones next to each other.
 
-    def window(_: Column, at: Column) -> Column:
-        phrase = F.concat_ws(" ", *(tokens[at + step] for step in range(_REPEAT_WORDS)))
-        return F.struct(phrase.alias("phrase"), at.alias("at"))
+    Numbers sort much faster than phrases, so only the windows that share a hash are spelled out.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [tokens[at], *(tokens[at + step] for step in range(1, _REPEAT_WORDS))]
 
-    def covered(windows: Column) -> Column:
-        def has_twin(own: Column, rank: Column) -> Column:
-            before, after = (F.get(windows, rank + side)["phrase"] for side in (-1, 1))
-            return (own["phrase"] == before) | (own["phrase"] == after)
+    def hashed(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), 32).bitwiseOR(at)
 
-        starts = F.filter(windows, has_twin)["at"]
-        positions = F.transform(starts, lambda at: F.sequence(at, at + (_REPEAT_WORDS - 1)))
-        return F.size(F.array_distinct(F.flatten(positions)))
+    def spelled(packed: Column) -> Column:
+        at = packed.bitwiseAND((1 << 31) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("phrase"), at.alias("at"))
 
     firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (_REPEAT_WORDS - 1), F.lit(0)))
-    return bind(F.sort_array(F.transform(firsts, window)), covered)
+    suspects = _with_twin(F.transform(firsts, hashed), lambda packed: F.shiftright(packed, 32))
+    starts = _with_twin(F.transform(suspects, spelled), lambda found: found["phrase"])["at"]
+    covered = F.transform(starts, lambda at: F.sequence(at, at + (_REPEAT_WORDS - 1)))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key, the part by which they sort first, another value has too."""
+
+    def twins(in_order: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            return key(value).isin(*(key(F.get(in_order, rank + side)) for side in (-1, 1)))
+
+        return F.filter(in_order, has_twin)
+
+    return bind(F.sort_array(values), twins)
