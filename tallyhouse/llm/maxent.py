@@ -20,15 +20,15 @@ from tallyhouse.llm.batches import hash_pairs
 WIDTH = 32
 SLOTS = WIDTH * WIDTH
 
-# How far back the tokens of each feature lie: a bigram, a trigram, and two skip-grams.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+# How far back the tokens of each feature lie: a bigram, a trigram, and a skip-gram.
+FEATURES = ((1,), (1, 2), (2,))
 HISTORY = max(map(max, FEATURES))
 
 # Each feature has rows of its own, so that the many rare trigrams do not blur the others.
 _ROWS_PER_FEATURE = 1 << 14
 ROWS = len(FEATURES) * _ROWS_PER_FEATURE
 
-_BATCH_TOKENS = 2048
+_BATCH_TOKENS = 1000
 # A row learns as though it had been updated this often before, which damps its first steps.
 _PRIOR_VISITS = 25.0
 
@@ -70,10 +70,11 @@ class MaxEnt:
                 gradient /= -gradient.sum(axis=1, keepdims=True)
                 gradient[np.arange(len(outcome)), outcome] += 1
                 for own in rows:
-                    used, entry, times = np.unique(own, return_inverse=True, return_counts=True)
-                    visits[used] += times
-                    step = rate / (np.sqrt(visits[used]) + times.astype(np.float32) / 4)
-                    self.weights[used] += step[:, None] * _sum_by(entry, gradient, len(used))
+                    before = visits[own]
+                    np.add.at(visits, own, np.float32(1))
+                    after = visits[own]
+                    step = rate / (np.sqrt(after) + (after - before) / 4)
+                    _add_to_rows(self.weights, own, gradient * step[:, None])
 
     def _factors(self, symbols: np.ndarray, at: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
         """For each factor: the rows of each feature, the logits, at most 0, and the outcome."""
@@ -84,7 +85,7 @@ class MaxEnt:
             (classes.astype(np.uint64), self._slot_prior[classes], members),
         ):
             rows = [
-                (hash_pairs(feature, given) % _ROWS_PER_FEATURE).astype(np.int32) + first
+                (hash_pairs(feature, given) % _ROWS_PER_FEATURE).astype(np.intp) + first
                 for feature, first in zip(features, range(0, ROWS, _ROWS_PER_FEATURE))
             ]
             logits = sum((self.weights.take(own, axis=0) for own in rows), prior)
@@ -99,11 +100,13 @@ def _hash_feature(symbols: np.ndarray, at: np.ndarray, distances: tuple[int, ...
     return feature
 
 
-def _sum_by(entry: np.ndarray, gradient: np.ndarray, entries: int) -> np.ndarray:
-    """The rows of ``gradient`` added up by ``entry``. NumPy is fast at this in one dimension."""
-    sums = np.zeros(entries * WIDTH, np.float32)
-    np.add.at(sums, (entry[:, None] * WIDTH + np.arange(WIDTH)).ravel(), gradient.ravel())
-    return sums.reshape(entries, WIDTH)
+def _add_to_rows(weights: np.ndarray, rows: np.ndarray, updates: np.ndarray) -> None:
+    """``weights[rows] += updates``, counting a row as often as it is named.
+
+    NumPy is fast at this only in one dimension, and twice as fast on pairs read as complex numbers.
+    """
+    cells = (rows * (WIDTH // 2))[:, None] + np.arange(WIDTH // 2)
+    np.add.at(weights.view(np.complex64).ravel(), cells.ravel(), updates.view(np.complex64).ravel())
 
 
 def _batches(tokens: int) -> Iterator[slice]:
