@@ -38,7 +38,7 @@ _SMOOTHING = 5.0
 
 # A word gets no smoothing, and so no probability under the target, if it is in this share and
 # number of the toxic examples but occurs no more often than this per target example.
-_TOXIC_SHARE, _TOXIC_EXAMPLES, _TARGET_RATE = 0.05, 5, 1e-4
+_TOXIC_SHARE, _TOXIC_EXAMPLES, _TARGET_RATE = 0.01, 5, 1e-4
 
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+")
 
