@@ -127,7 +127,7 @@ def _examples(labels: DataFrame, most: int, seed: int) -> DataFrame:
 
 
 def _sample_size(weights: DataFrame, labels: DataFrame) -> int:
-    """The documents above the middle one of the cuts that misjudge the fewest labels.
+    """The documents above the middle of the gap in which a cut misjudges the fewest labels.
 
     Log weights lie within a few thousand of zero, which bounds the steps of the histogram.
     """
@@ -142,8 +142,9 @@ def _sample_size(weights: DataFrame, labels: DataFrame) -> int:
     if not (good.any() and bad.any()):
         return int(documents.sum())
     misjudged = (np.cumsum(good) - good) + np.cumsum(bad[::-1])[::-1]
-    best = level[misjudged == misjudged.min()]
-    return int(documents[2 * level >= best[0] + best[-1]].sum())
+    best = np.flatnonzero(misjudged == misjudged.min())
+    last_bad, first_good = level[max(best[0] - 1, 0)], level[best[-1]]
+    return int(documents[2 * level >= last_bad + first_good].sum())
 
 
 def _ngrams(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
