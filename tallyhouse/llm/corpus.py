@@ -38,6 +38,15 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Mark the side of a join that has one small row per key, and grows with the corpus.
+
+    Each task then hashes its own share of it. The table is never broadcast, and the other side,
+    often the texts, streams past without being sorted.
+    """
+    return table.hint("shuffle_hash")
+
+
 def summarize_for_join(df: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
     """``groupBy(keys).agg(figures)``, for joining back to rows in which a key may be frequent.
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import one_row_per_id, uniform_draw
+from tallyhouse.llm.corpus import as_lookup, one_row_per_id, uniform_draw
 from tallyhouse.llm.expressions import text_or_empty, word_count
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.splits import SEED
@@ -80,7 +80,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return (
         one_row_per_id(docs)
         .select("doc_id", F.struct("*").alias("row"))
-        .join(plan.where(F.col("copies") > 0).select("doc_id", "copies"), "doc_id")
+        .join(as_lookup(plan.where(F.col("copies") > 0).select("doc_id", "copies")), "doc_id")
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
         .select(F.col("row").withField("copy_no", F.col("copy_no")).alias("row"))
         .select("row.*")
