@@ -15,17 +15,13 @@ from tallyhouse.operators.ordering import latest_per_key
 from tallyhouse.operators.series import lag_feature, trailing_mean, with_lookbacks
 from tallyhouse.operators.splits import held_out_rows, ordered_split, split_sizes, training_rows
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import materialize
 
 FEATURES = ("month", "quarter", "year", "product_key", "demand_lag1", "demand_roll3")
 LABEL = "historical_demand"
 HORIZON_MONTHS = 3
 
-# The trailing mean carries most of the signal and the product key almost none. Spending the bins
-# accordingly predicts held-out rows better than 32 bins for every feature.
-FOREST = ForestSettings(
-    max_depth=8, feature_bins={"product_key": 4, "demand_lag1": 16, "demand_roll3": 64}
-)
+# Demand spans orders of magnitude, and levels between two thresholds cannot be told apart.
+FOREST = ForestSettings(max_depth=8, max_bins=256)
 
 _PERIOD = ("date", "year", "quarter", "month")
 _LOOKBACKS = {"demand_lag1": lag_feature(LABEL), "demand_roll3": trailing_mean(LABEL, 3)}
@@ -35,10 +31,12 @@ def lag_features(demand: DataFrame, product: str = "sku") -> DataFrame:
     """Each period with the previous demand and the mean of the three previous ones.
 
     Periods without three known predecessors are left out. Gaps in a series are not filled, and
-    the rows of one date follow each other in order of demand.
+    the rows of one date follow each other in order of demand, then of their calendar rows. Those
+    without a date come last.
     """
-    series = demand.select(product, *_PERIOD, LABEL)
-    order = ["date", LABEL, "year", "quarter", "month"]
+    keys = [name for name in demand.columns if name == "date_key"]
+    series = demand.select(product, *_PERIOD, LABEL, *keys)
+    order = ["date", LABEL, *keys, "year", "quarter", "month"]
     return (
         with_lookbacks(series, product, order, _LOOKBACKS)
         .where(F.isnotnull("demand_roll3"))
@@ -130,12 +128,9 @@ def forecast(
 
     ``history`` is read several times, so it should be a stored table.
     """
-    model, periods = run_together(
-        lambda: fit_forest_regressor(history, FEATURES, LABEL, forest),
-        lambda: materialize(future_periods(history, months)),
-    )
+    model = fit_forest_regressor(history, FEATURES, LABEL, forest)
     shown = ("product_key", "date", "year", "month")
-    return _predict_units(model, periods, shown, "forecast_demand")
+    return _predict_units(model, future_periods(history, months), shown, "forecast_demand")
 
 
 def outlook(backtested: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -168,4 +163,4 @@ def planner_accuracy(demand: DataFrame, product: str = "sku") -> DataFrame:
 
 def _predict_units(model: Forest, rows: DataFrame, shown: tuple[str, ...], name: str) -> DataFrame:
     units = round_half_even(F.col(name)).cast("bigint").alias(name)
-    return model.score(rows, name).dropna(subset=name).select(*shown, units)
+    return model.score(rows if model.model else rows.limit(0), name).select(*shown, units)

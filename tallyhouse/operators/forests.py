@@ -1,184 +1,136 @@
-"""MLlib's random forests, arranged so that their cost does not grow with the table.
-
-MLlib's trees see a feature only as one of a few bins, so rows that share all their bins can never
-be told apart. Such rows are merged into one weighted *cell* before training, which keeps the gain
-of every split and the value of every leaf; each tree draws its bootstrap sample from the cells.
-Scoring likewise runs the trees once per distinct cell. Every row counts, but the rows themselves
-only ever pass through ordinary aggregations and one lookup.
+"""MLlib's random forests, fitted so that the same rows always give the same trees.
 
 Features are numeric columns without nulls, and class labels are 0 or 1.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial
-
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.binning import Binning
+from tallyhouse.functions.numbers import content_hash
+from tallyhouse.operators.ordering import number_copies
 from tallyhouse.operators.splits import SEED
-from tallyhouse.session import run_together, tasks_for
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, temporary_tables
+
+# A classifier with more labelled rows learns from a random sample of about this many.
+MAX_LABELLED_ROWS = 20_000_000
 
-# Every task sends a histogram for every tree node, so spreading few cells over many tasks costs
-# more than it gains. Instead the trees are grown in several groves at the same time.
-_GROVES = 4
-_CELLS_PER_TASK = 200_000
+_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a forest.
-
-    A tree can split a feature only between its ``bins`` equally filled ranges; ``feature_bins``
-    sets another number for single features.
-    """
+    """The shape of a forest. A tree chooses among ``max_bins`` - 1 thresholds for each feature."""
 
     max_depth: int
     trees: int = 200
     seed: int = SEED
-    bins: int = 32
-    feature_bins: Mapping[str, int] = field(default_factory=dict)
-
-    def bins_of(self, features: Sequence[str]) -> dict[str, int]:
-        """The number of bins of each feature."""
-        return {feature: self.feature_bins.get(feature, self.bins) for feature in features}
+    max_bins: int = 32
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest: it predicts ``baseline`` plus the mean output of all its trees."""
+    """A fitted forest. It has no ``model`` if there was nothing to learn from.
 
-    binning: Binning
-    groves: Sequence[Model] = ()
+    Its trees predict the difference from a ``baseline`` among the labels. With very few rows a tree
+    may draw none and predict 0, which then does no harm.
+    """
+
+    features: Sequence[str]
+    model: RandomForestRegressionModel | None = None
     baseline: float = 0.0
 
-    def score(self, df: DataFrame, name: str) -> DataFrame:
-        """Add the prediction, for a classifier the probability of class 1, as column ``name``.
+    @property
+    def depth(self) -> int | None:
+        """The most splits on any path of any tree."""
+        return max(tree.depth for tree in self.model.trees) if self.model else None
 
-        It is null if the forest had nothing to learn from. ``df`` is read twice.
-        """
-        if not self.groves:
+    def score(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the prediction, for a classifier the probability of class 1; null without a model."""
+        if self.model is None:
             return df.withColumn(name, F.lit(None).cast("double"))
-        binned, cell = self.binning.apply(df), self.binning.columns
-        scores = materialize(self._score_cells(binned.select(cell).distinct()))
-        return binned.join(scores, cell, "left").select(*df.columns, F.col("_score").alias(name))
-
-    def _score_cells(self, cells: DataFrame) -> DataFrame:
-        trees = sum(grove.getNumTrees for grove in self.groves)
-        tasks = tasks_for(cells.sparkSession, self.binning.most_cells, _CELLS_PER_TASK)
-        vectors = _as_vectors(cells, self.binning, tasks)
-        scored = vectors.withColumn("_score", F.lit(self.baseline))
-        for grove in self.groves:
-            score = F.col("_score") + grove.output() * (grove.getNumTrees / trees)
-            scored = grove.transform(scored).select(*vectors.columns, score.alias("_score"))
-        return scored.drop("features")
+        output = F.col("prediction") + self.baseline
+        rows = df.select(F.struct("*").alias("row"), _vector(self.features))
+        return self.model.transform(rows).select("row.*", output.alias(name))
 
 
 def fit_forest_regressor(
     train: DataFrame, features: Sequence[str], label: str, settings: ForestSettings
 ) -> Forest:
-    """A forest of regression trees in which every feature is eligible at every split."""
-    with_label = Binning.fit(train, {**settings.bins_of(features), label: 2})
-    if not with_label.rows:
-        return Forest(with_label)
-    # With very few cells a tree may draw none and predict 0; around the median, that does no harm.
-    binning, median = with_label.only(features), with_label.starts[label][-1]
-    mean = _on_binary_grid(F.avg(F.col(label) - median))
-    cells = (
-        binning.apply(train)
-        .groupBy(binning.columns)
-        .agg(mean.alias("label"), F.count("*").alias("weight"))
-    )
-    estimator = partial(_Regressor, featureSubsetStrategy="all")
-    return Forest(binning, _grow(estimator, cells, binning, settings), median)
+    """A forest of regression trees on all rows; every feature is eligible at every split."""
+    with temporary_tables(train.sparkSession):
+        rows = _with_draws(train.select(*features, label), settings.seed)
+        count, mean = rows.agg(F.count("*"), F.rint(F.avg(label))).first()
+        if not count:
+            return Forest(features)
+        examples = _laid_out(rows, count).select(_vector(features), F.col(label) - mean, F.lit(1))
+        return Forest(features, _grow(examples, "all", settings), mean)
 
 
 def fit_forest_classifier(
-    train: DataFrame, features: Sequence[str], label: str, weight: str, settings: ForestSettings
-) -> Forest:
-    """A forest of classification trees; each split considers the square root of the features."""
-    binning = Binning.fit(train, settings.bins_of(features))
-    if not binning.rows:
-        return Forest(binning)
-    cells = (
-        binning.apply(train)
-        .groupBy(*binning.columns, F.col(label).alias("label"))
-        .agg(F.sum(_on_binary_grid(F.col(weight))).alias("weight"))
-        .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-    )
-    estimator = partial(_Classifier, featureSubsetStrategy="sqrt")
-    return Forest(binning, _grow(estimator, cells, binning, settings))
-
-
-def _grow(
-    estimator: Callable[..., Estimator],
-    cells: DataFrame,
-    binning: Binning,
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    weight: str,
     settings: ForestSettings,
-) -> list[Model]:
-    tasks = max(2, math.ceil(binning.most_cells / _CELLS_PER_TASK))
-    vectors = _as_vectors(cells, binning, tasks)
-
-    def grow(grove: int) -> Model:
-        return estimator(
-            weightCol="weight",
-            numTrees=len(range(grove, settings.trees, _GROVES)),
-            maxDepth=settings.max_depth,
-            maxBins=max(2, *map(len, binning.starts.values())),
-            # A task adds its number to the seed, so the groves' seeds must lie far apart.
-            seed=settings.seed + (grove << 24),
-            cacheNodeIds=True,
-        ).fit(vectors)
-
-    return run_together(*(partial(grow, grove) for grove in range(min(_GROVES, settings.trees))))
-
+    max_rows: int = MAX_LABELLED_ROWS,
+) -> Forest:
+    """A forest of classification trees; each split considers the square root of the features.
 
-def _as_vectors(cells: DataFrame, binning: Binning, tasks: int) -> DataFrame:
-    """Lay cells out for the trees: alike ones next to each other, and the same way every time.
+    The trees are grown on the variance of the label, which for two classes is half their Gini
+    impurity, so a leaf holds its share of class 1. MLlib's own classifier would go on to merge all
+    neighbouring leaves with the same majority, and report 60% and 90% alike as 75%.
 
-    The bootstrap is seeded per task, so only a fixed layout makes a rerun grow the same trees.
+    Beyond ``max_rows`` rows, it learns from a random sample that is expected to have that many.
     """
-    cell = binning.columns
-    order = [*reversed(cell), *cells.drop(*cell).columns]
-    # Asked for the columns that the cells were grouped by, Spark may skip the repartitioning.
-    laid_out = cells.repartition(tasks, F.xxhash64(*cell)).sortWithinPartitions(order)
-    return VectorAssembler(inputCols=cell, outputCol="features").transform(laid_out)
-
-
-def _on_binary_grid(value: Column) -> Column:
-    """The nearest 1/1024. Such values add up exactly, in whichever order the tasks finish."""
-    return F.rint(value * 1024) / 1024
+    with temporary_tables(train.sparkSession):
+        rows = _with_draws(train.select(*features, label, weight), settings.seed)
+        count, middle = rows.agg(F.count("*"), (F.min(label) + F.max(label)) / 2).first()
+        if not count:
+            return Forest(features)
+        sample = _laid_out(rows.where(F.col("_draw") % count < max_rows), min(count, max_rows))
+        # Weights of single precision add up exactly, in whichever order the tasks finish.
+        weights = F.col(weight).cast("float")
+        examples = sample.select(_vector(features), F.col(label) - middle, weights)
+        return Forest(features, _grow(examples, "sqrt", settings), middle)
 
 
-# After a fit, PySpark builds a Python object for every tree unless ``trees`` is a plain property.
-# That can take as long as growing them did.
-class _RegressionGrove(RandomForestRegressionModel):
-    trees = property(RandomForestRegressionModel.trees.func)
-
-    def output(self) -> Column:
-        return F.col("prediction")
+def _grow(
+    examples: DataFrame, features_per_split: str, settings: ForestSettings
+) -> RandomForestRegressionModel:
+    return RandomForestRegressor(
+        weightCol="weight",
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        featureSubsetStrategy=features_per_split,
+        seed=settings.seed,
+        cacheNodeIds=True,
+    ).fit(examples.toDF("features", "label", "weight"))
 
 
-class _ClassificationGrove(RandomForestClassificationModel):
-    trees = property(RandomForestClassificationModel.trees.func)
+def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Store the rows, each copy with a random ``_draw`` that depends on its content alone."""
+    unique = number_copies(rows, "_copy")
+    return materialize(unique.withColumn("_draw", content_hash(unique.columns, seed)))
 
-    def output(self) -> Column:
-        return vector_to_array("probability")[1]
 
+def _laid_out(rows: DataFrame, count: int) -> DataFrame:
+    """The bootstrap is seeded per task, so only a fixed layout makes a rerun grow the same trees.
 
-class _Regressor(RandomForestRegressor):
-    def _create_model(self, java_model) -> Model:
-        return _RegressionGrove(java_model)
+    Every task sends a histogram for every tree node, so few rows are best kept in few tasks.
+    """
+    tasks = math.ceil(max(math.sqrt(count) / 64, count / _ROWS_PER_TASK))
+    # Alike rows next to each other take the same way through a tree, which is faster.
+    return rows.repartition(tasks, "_draw").sortWithinPartitions(rows.columns)
 
 
-class _Classifier(RandomForestClassifier):
-    def _create_model(self, java_model) -> Model:
-        return _ClassificationGrove(java_model)
+def _vector(features: Sequence[str]) -> Column:
+    values = F.array(*(F.col(feature).cast("double") for feature in features))
+    size = {"ml_attr": {"num_attrs": len(features)}}
+    return array_to_vector(values).alias("features", metadata=size)

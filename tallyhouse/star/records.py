@@ -68,6 +68,11 @@ def flag_stockouts(stock: DataFrame) -> DataFrame:
     return stock.withColumn("stockout_flag", flag(F.col("current_stock") < F.col("reorder_level")))
 
 
+def order_id_of(records: DataFrame) -> list[str]:
+    """The order id as a list of columns to select, which is empty for another database's facts."""
+    return [name for name in records.columns if name == "purchase_order_id"]
+
+
 def enrich_shipments(shipments: DataFrame, purchases: DataFrame, link: str) -> DataFrame:
     """One row per shipment and purchase sharing ``link``, with its product, quantity and delay."""
     product = [name for name in ("sku", "product_key") if name in purchases.columns]
@@ -79,12 +84,12 @@ class StagedRecords:
     """The records of a set of staged feeds. A feed other than the lookups may be a stream.
 
     Each method takes ``keyed``, the dimensions whose keys the records should also carry. Only
-    those are built, once.
+    those are built, once, unless ``dimensions`` gives them.
     """
 
-    def __init__(self, feeds: Tables):
+    def __init__(self, feeds: Tables, dimensions: Tables | None = None):
         self.feeds = feeds
-        self.dimensions = LazyTables(DIMENSIONS, partial(build_dimension, feeds))
+        self.dimensions = dimensions or LazyTables(DIMENSIONS, partial(build_dimension, feeds))
         self._spelled_days = cache(self._spell_days)
 
     @classmethod

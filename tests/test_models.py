@@ -71,8 +71,7 @@ def test_the_regression_forest_predicts_unseen_rows_the_same_way_every_time(spar
     scored = forest.score(unseen, "prediction")
     found = scored.toPandas()
     assert brute_force.r_squared(found.amount, found.prediction) > 0.97
-    depths = [tree.depth for grove in forest.groves for tree in grove.trees]
-    assert depths == [5] * 10
+    assert [tree.depth for tree in forest.model.trees] == [5] * 10
 
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         stored_otherwise = train.orderBy("noise").repartition(7)
@@ -88,6 +87,21 @@ def test_the_classification_forest_ranks_unseen_rows(spark, points):
     assert brute_force.area_under_roc(found.late, found.probability) > 0.85
 
 
+def test_a_forest_recovers_exact_levels_from_many_copies_of_few_rows(spark):
+    df = spark.range(30_000).selectExpr("id % 3 AS x", "pow(10, 1 + id % 3) AS y")
+    forest = fit_forest_regressor(df, ["x"], "y", ForestSettings(max_depth=8))
+    assert (forest.model.getNumTrees, forest.model.getSeed()) == (200, 42)
+    predicted = [row[-1] for row in rows(forest.score(df.distinct(), "predicted"))]
+    assert predicted == pytest.approx([10, 100, 1000], rel=0.01)
+
+
+def test_a_sampling_classifier_tells_apart_two_rates_below_a_half(spark):
+    df = spark.range(40_000).selectExpr("id % 2 AS x", "int(id % 10 < 3) AS y", "1.0 AS weight")
+    forest = fit_forest_classifier(df, ["x"], "y", "weight", SMALL_FOREST, max_rows=4_000)
+    chances = [row[-1] for row in rows(forest.score(df.select("x").distinct(), "chance"))]
+    assert chances == pytest.approx([0.4, 0.2], abs=0.04)
+
+
 def test_a_forest_on_two_rows_stays_between_their_labels(spark):
     df = small_table(spark, [(1, 100), (2, 110)], "x int, y int")
     forest = fit_forest_regressor(df, ["x"], "y", ForestSettings(max_depth=3, trees=40))
