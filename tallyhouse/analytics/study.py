@@ -1,9 +1,10 @@
 """The statistical questions.
 
 Do late deliveries cause downtime? Do long lead times cause stock-outs? Which costs and stoppages
-are abnormal? The first two are asked of products, each weighing the same.
+are abnormal? The first two are asked of products, each weighing the same; a product none of
+whose deliveries can be dated takes no part.
 
-The exact summaries also take ``shipments`` in the form of ``logistics.weighted_costs``.
+The summaries also take ``shipments`` in the form of ``logistics.weighted_costs``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.inventory import product_stockout_risk
 from tallyhouse.functions.labels import DELAY_GROUP, STOCK_STATUS, decode_label, flag
 from tallyhouse.functions.numbers import mean_of_hundredths
-from tallyhouse.operators.combine import small_table, stack, stack_named
-from tallyhouse.operators.quantiles import Distribution, approx_outlier_summary, median
+from tallyhouse.operators.combine import small_table, stack
+from tallyhouse.operators.quantiles import Distribution, median
 from tallyhouse.operators.significance import mann_whitney_test, pearson_test, point_biserial_test
-from tallyhouse.session import run_for_each
 from tallyhouse.sources.scratch import materialize
 
 UNGROUPED = "All"
@@ -31,7 +31,8 @@ def delivery_means(purchases: DataFrame, product: str = "sku") -> DataFrame:
 def delay_and_downtime(means: DataFrame, runs: DataFrame, product: str = "sku") -> DataFrame:
     """The delay of :func:`delivery_means` beside ``avg_downtime``, for products that are made."""
     downtime = mean_of_hundredths(F.col("downtime_hours")).alias("avg_downtime")
-    return means.select(product, "avg_delay").join(runs.groupBy(product).agg(downtime), product)
+    delays = means.select(product, "avg_delay").dropna()
+    return delays.join(runs.groupBy(product).agg(downtime), product)
 
 
 def split_at_median_delay(products: DataFrame) -> tuple[DataFrame, float | None]:
@@ -46,6 +47,7 @@ def lead_time_and_risk(means: DataFrame, stock: DataFrame, product: str = "sku")
     """The lead time of :func:`delivery_means` beside the stock-out risk, for stocked products."""
     return (
         means.select(product, "avg_lead_time")
+        .dropna()
         .join(product_stockout_risk(stock, product), product)
         .withColumn("risk_label", decode_label(F.col("stockout_risk"), STOCK_STATUS))
     )
@@ -93,18 +95,27 @@ def box_stats(
 
 def outlier_summary(shipments: DataFrame, runs: DataFrame) -> DataFrame:
     """The exact fences and outlier share of shipment cost and of downtime: always two rows."""
-    measures = {"shipment_cost": shipments, "downtime_hours": runs}
-    found = _distribution(*(_measure(df, name) for name, df in measures.items())).outlier_summary()
-    names = small_table(runs.sparkSession, [[name] for name in measures], "measure string")
-    summary = names.join(found.drop("group_label"), "measure", "left")
-    return summary.fillna(0, ["outliers", "total_rows"])
+    return _outliers(shipments, runs).drop("value_count")
 
 
-def approx_outlier_fences(shipments: DataFrame, runs: DataFrame) -> DataFrame:
-    """The fences of shipment cost and of downtime from estimated quartiles: always two rows."""
+def approx_outlier_fences(
+    shipments: DataFrame, runs: DataFrame, rank_error: float = 0.0009, tolerance: float = 1e-6
+) -> DataFrame:
+    """Fences from estimated quartiles, and the exact number of values beyond them: two rows."""
+    shipments = shipments.withColumn("shipment_cost", F.col("shipment_cost").cast("double"))
+    runs = runs.withColumn("downtime_hours", F.col("downtime_hours").cast("double"))
+    return _outliers(shipments, runs, rank_error, tolerance).drop("total_rows", "outlier_pct")
+
+
+def _outliers(
+    shipments: DataFrame, runs: DataFrame, rank_error: float = 0, tolerance: float = 0
+) -> DataFrame:
     measures = {"shipment_cost": shipments, "downtime_hours": runs}
-    fences = run_for_each(lambda name: approx_outlier_summary(measures[name], name), measures)
-    return stack_named(fences, "measure")
+    values = (_measure(df, name) for name, df in measures.items())
+    found = _distribution(*values, rank_error=rank_error).outlier_summary(tolerance)
+    names = small_table(runs.sparkSession, [[name] for name in measures], "measure string")
+    summary = names.join(found.drop("group_label"), "measure", "left")
+    return summary.fillna(0, ["value_count", "outliers", "total_rows"])
 
 
 def _measure(df: DataFrame, name: str, group: Column | None = None) -> DataFrame:
@@ -116,6 +127,6 @@ def _measure(df: DataFrame, name: str, group: Column | None = None) -> DataFrame
     )
 
 
-def _distribution(*measures: DataFrame) -> Distribution:
+def _distribution(*measures: DataFrame, rank_error: float = 0) -> Distribution:
     """Several measures share their passes, which is cheaper than separate ones for each."""
-    return Distribution(stack(measures), "value", ["measure", "group_label"], "weight")
+    return Distribution(stack(measures), "value", ["measure", "group_label"], "weight", rank_error)

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyhouse.functions.labels import flag
-from tallyhouse.functions.numbers import content_hash, percent, safe_ratio
-from tallyhouse.operators.combine import small_table
-from tallyhouse.operators.selection import Selected, values_at_ranks
+from tallyhouse.functions.numbers import percent, safe_ratio
+from tallyhouse.operators.selection import values_at_ranks
 from tallyhouse.sources.scratch import materialize
 
-Number = float | Decimal
+Number = float | Decimal | Column
 
 QUARTILES = {"q1": 1, "q2": 2, "q3": 3}
 FENCES = ("lower_fence", "upper_fence")
@@ -43,32 +42,37 @@ class Quartiles(NamedTuple):
 
 
 class Distribution:
-    """The exact distribution of one column, overall or in a few groups. Nulls are skipped.
+    """The distribution of one column, overall or in any number of groups. Nulls are skipped.
 
     The table is read once, on construction; after that only a stored copy of the column is.
-    ``weight`` names a column that says how many rows each row stands for.
+    ``weight`` names a column that says how many rows each row stands for. The quartiles are exact
+    unless a ``rank_error`` allows them to miss by that share of the values.
     """
 
     def __init__(
-        self, df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None
+        self,
+        df: DataFrame,
+        column: str,
+        by: Sequence[str] = (),
+        weight: str | None = None,
+        rank_error: float = 0,
     ):
         self._by = by
         self._values = materialize(
             df.select(
-                *by,
-                content_hash(by).alias("group"),
+                (F.struct(*by) if by else F.lit(0)).alias("group"),
                 F.col(column).alias("value"),
                 (F.col(weight) if weight else F.lit(1)).alias("weight"),
             )
         )
-        selected = values_at_ranks(self._values, _ranks_around_quartiles)
-        self._quartiles = {group: _interpolate(found) for group, found in selected.items()}
+        self._limits = _limits(values_at_ranks(self._values, _ranks_around_quartiles, rank_error))
 
     def overall(self) -> Quartiles | None:
         """The quartiles of a distribution without groups; None if it has no values."""
         if self._by:
             raise ValueError("A distribution in groups has no overall quartiles")
-        return next(iter(self._quartiles.values()), None)
+        found = self._limits.select(*QUARTILES).first()
+        return Quartiles(*found) if found else None
 
     def describe(self) -> DataFrame:
         """Count, mean, sample deviation, extremes and quartiles of each group with values."""
@@ -98,11 +102,12 @@ class Distribution:
             F.sum(flag(outside) * F.col("weight")).alias("outliers"),
         )
 
-    def outlier_summary(self) -> DataFrame:
+    def outlier_summary(self, tolerance: float = 0) -> DataFrame:
         """The fences, and the outliers as a share of all rows, those without a value included."""
-        outliers, rows = F.sum(flag(_outside_fences()) * F.col("weight")), F.sum("weight")
+        outliers, rows = F.sum(flag(_outside_fences(tolerance)) * F.col("weight")), F.sum("weight")
         return self._aggregate(
             self._values,
+            F.sum(flag(F.isnotnull("value")) * F.col("weight")).alias("value_count"),
             *map(_of_group, ("q1", "q3", *FENCES)),
             outliers.alias("outliers"),
             rows.alias("total_rows"),
@@ -110,29 +115,42 @@ class Distribution:
         )
 
     def _aggregate(self, values: DataFrame, *aggregates: Column) -> DataFrame:
-        """Aggregate by group, with the group's quartiles and fences beside every value."""
-        kind = values.schema["value"].dataType
-        exact = isinstance(kind, DecimalType)
-        limit_type = f"decimal({kind.precision + 4},{kind.scale + 3})" if exact else "double"
-        limits = small_table(
-            values.sparkSession,
-            [(group, *found, *found.fences()) for group, found in self._quartiles.items()],
-            "group bigint, " + ", ".join(f"{name} {limit_type}" for name in (*QUARTILES, *FENCES)),
-        )
-        return values.join(F.broadcast(limits), "group", "left").groupBy(*self._by).agg(*aggregates)
+        """Aggregate by group, with the group's quartiles and fences beside every value.
+
+        Once they are stored, Spark broadcasts them if they are few, and else splits large groups.
+        """
+        groups = [F.col("group")[name].alias(name) for name in self._by]
+        limited = values.join(materialize(self._limits), "group", "left")
+        return limited.groupBy(*groups).agg(*aggregates)
+
+
+def _rank_and_quarters(count: Column, quartile: int) -> tuple[Column, Column]:
+    """A quartile lies so many quarters of the way from the value at this rank to the next."""
+    place = (count - 1) * quartile
+    return F.shiftright(place, 2), (place % 4).cast("int")
+
 
+def _ranks_around_quartiles(count: Column) -> Column:
+    places = [_rank_and_quarters(count, number) for number in QUARTILES.values()]
+    return F.array(*(rank + step for rank, quarters in places for step in (0, flag(quarters > 0))))
 
-def _ranks_around_quartiles(count: int) -> set[int]:
-    return {((count - 1) * number + up) // 4 for number in QUARTILES.values() for up in (0, 3)}
 
+def _limits(selected: DataFrame) -> DataFrame:
+    """Each group's quartiles and fences, from its values around the quartiles."""
+    kind = selected.schema["value"].dataType
+    exact = isinstance(kind, DecimalType)
+    limit_type = f"decimal({kind.precision + 4},{kind.scale + 3})" if exact else "double"
 
-def _interpolate(selected: Selected) -> Quartiles:
-    def quartile(number: int) -> Number:
-        rank, quarters = divmod((selected.count - 1) * number, 4)
-        below, above = selected.values[rank], selected.values[rank + bool(quarters)]
-        return below + (above - below) * quarters / 4
+    def quartile(number: int) -> Column:
+        rank, quarters = _rank_and_quarters(F.col("count"), number)
+        is_next = F.col("rank").between(rank, rank + flag(quarters > 0))
+        nearest = F.when(is_next, F.col("value").cast(limit_type))
+        below, above = F.min(nearest), F.max(nearest)
+        return (below + (above - below) * F.first(quarters) / 4).cast(limit_type)
 
-    return Quartiles(*map(quartile, QUARTILES.values()))
+    found = [quartile(number).alias(name) for name, number in QUARTILES.items()]
+    fences = (fence.cast(limit_type) for fence in Quartiles(*map(F.col, QUARTILES)).fences())
+    return selected.groupBy("group").agg(*found).withColumns(dict(zip(FENCES, fences)))
 
 
 def _of_group(name: str) -> Column:
@@ -175,19 +193,3 @@ def approx_quartiles(column: str, rank_error: float) -> list[Column]:
     # Asking for a tenth of the allowed error keeps the estimate well clear of it.
     sketch = F.percentile_approx(F.col(column).cast("double"), shares, round(10 / rank_error))
     return [sketch[at].alias(name) for at, name in enumerate(QUARTILES)]
-
-
-def approx_outlier_summary(
-    df: DataFrame, column: str, rank_error: float = 0.001, tolerance: float = 1e-6
-) -> DataFrame:
-    """One row: fences from sketched quartiles, and the exact number of values beyond them."""
-    values = materialize(df.select(F.col(column).alias("value")))
-    # A sketch varies with the order in which tasks finish, so it is taken once and then fixed.
-    found = Quartiles(*values.agg(*approx_quartiles("value", rank_error)).first())
-    numbers = (None,) * 4 if found.q1 is None else (found.q1, found.q3, *found.fences())
-    limits = {name: F.lit(n).cast("double") for name, n in zip(("q1", "q3", *FENCES), numbers)}
-    return values.withColumns(limits).agg(
-        F.count("value").alias("value_count"),
-        *map(_of_group, limits),
-        F.count_if(_outside_fences(tolerance)).alias("outliers"),
-    )

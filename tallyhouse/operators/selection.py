@@ -1,101 +1,66 @@
-"""The exact value at a given rank, found without sorting or shuffling the rows.
+"""The exact value at a given rank, in any number of groups, found without sorting the rows.
 
 A first pass counts the values in a logarithmic histogram, which shows the range that each wanted
 rank lies in. Each further pass counts only those ranges, in finer steps, until a range holds one
-value. A million distinct values take two or three passes, a trillion about five. Only the
-histograms, whose size does not depend on the number of rows, ever leave the tasks.
+value. A million distinct values take two or three passes, a trillion about five. A group's
+histogram has a bounded size however many rows it has, and nothing is collected.
 """
 
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Callable, Iterable
-from itertools import accumulate
-from typing import Any, NamedTuple
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import signed_log
-from tallyhouse.operators.combine import small_table
-
-# Each group brings its own histograms, so their number has to be limited.
-MOST_GROUPS = 100
+from tallyhouse.operators.combine import stack
+from tallyhouse.sources.scratch import materialize
 
 _LOG_STEPS = 512
 _RANGE_STEPS = 4096
 
 
-class Selected(NamedTuple):
-    """A group's number of values, and the value at each wanted rank."""
-
-    count: int
-    values: dict[int, Any]
-
-
-class _Range(NamedTuple):
-    """The values of a group from ``low`` to ``high``, the first of which has rank ``first``."""
+def values_at_ranks(
+    df: DataFrame, ranks: Callable[[Column], Column], rank_error: float = 0
+) -> DataFrame:
+    """``group``, its ``count`` of values, and the ``value`` at each wanted ``rank``.
 
-    group: int
-    low: Any
-    high: Any
-    first: int
-
-
-def values_at_ranks(df: DataFrame, ranks: Callable[[int], Iterable[int]]) -> dict[int, Selected]:
-    """For each group that has values, select the zero-based ranks that ``ranks(count)`` gives.
-
-    ``df`` should be a stored table. Its columns are ``group``, a whole number; ``value``, a finite
-    number or null; and ``weight``, the number of rows that the row stands for.
+    ``df`` should be a stored table. Its columns are ``group``, which is never null; ``value``, a
+    finite number or null; and ``weight``, the number of rows that the row stands for. ``ranks``
+    turns a group's count into an array of zero-based ranks; those out of range give no row. With a
+    ``rank_error``, a value may come from that share of the count earlier, which saves passes.
     """
     df = df.select("group", "value", "weight").where(F.isnotnull("value"))
-    coarse = _histograms(df, "group", signed_log(F.col("value")) * _LOG_STEPS)
-    if len(coarse) > MOST_GROUPS:
-        raise ValueError(f"Ranks can be selected in {MOST_GROUPS} groups, not in {len(coarse)}")
-    counts = {group: sum(step.rows for step in steps) for group, steps in coarse.items()}
-    found = {
-        (group, rank): _narrow(group, steps, 0, rank)
-        for group, steps in coarse.items()
-        for rank in ranks(counts[group])
-    }
-
-    while unsettled := sorted({span for span in found.values() if span.low < span.high}):
-        fine = dict(zip(unsettled, _count_within(df, unsettled)))
-        for (group, rank), span in found.items():
-            if span in fine:
-                found[group, rank] = _narrow(group, fine[span], span.first, rank)
-
-    return {
-        group: Selected(count, {rank: found[group, rank].low for rank in ranks(count)})
-        for group, count in counts.items()
-    }
-
-
-def _narrow(group: int, steps: list[Row], first: int, rank: int) -> _Range:
-    """The step that holds ``rank``, in a histogram whose lowest value has rank ``first``."""
-    firsts = list(accumulate((step.rows for step in steps), initial=first))
-    at = bisect_right(firsts, rank) - 1
-    return _Range(group, steps[at].low, steps[at].high, firsts[at])
-
-
-def _count_within(df: DataFrame, spans: list[_Range]) -> list[list[Row]]:
-    kind = df.schema["value"].dataType.simpleString()
-    ranges = small_table(
-        df.sparkSession,
-        [(number, span.group, span.low, span.high) for number, span in enumerate(spans)],
-        f"number int, group bigint, low {kind}, high {kind}",
+    coarse = _histogram(df, ["group"], signed_log(F.col("value")) * _LOG_STEPS)
+    counted = coarse.withColumn("count", F.sum("rows").over(Window.partitionBy("group")))
+    passes = [_holding(counted, ranks(F.col("count")))]
+
+    too_wide = (F.col("low") < F.col("high")) & (F.col("rows") > F.col("count") * rank_error)
+    while not (unsettled := passes[-1].where(too_wide)).isEmpty():
+        ranges = unsettled.select("group", "count", "ranks", "low", "high", "first").toDF(
+            "group", "count", "ranks", "start", "stop", "earlier"
+        )
+        inside = df.join(ranges, "group").where("value BETWEEN start AND stop")
+        position = F.expr("double(value - start) / double(stop - start)")
+        fine = _histogram(inside, ranges.columns, position * _RANGE_STEPS)
+        ranked = fine.withColumn("first", F.col("earlier") + F.col("first"))
+        passes.append(_holding(ranked, F.col("ranks")))
+
+    settled = stack(passes).where(~too_wide).withColumnRenamed("low", "value")
+    return settled.select("group", "count", F.explode("ranks").alias("rank"), "value")
+
+
+def _histogram(df: DataFrame, keys: list[str], scale: Column) -> DataFrame:
+    """The occupied whole steps of ``scale``, with their rows, extremes and ``first`` rank."""
+    steps = df.groupBy(*keys, F.floor(scale).alias("step")).agg(
+        F.sum("weight").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    inside = df.join(F.broadcast(ranges), "group").where("value BETWEEN low AND high")
-    position = F.expr("double(value - low) / double(high - low)")
-    histograms = _histograms(inside, "number", position * _RANGE_STEPS)
-    return [histograms[number] for number in range(len(spans))]
+    so_far = F.sum("rows").over(Window.partitionBy(keys).orderBy("step"))
+    return steps.withColumn("first", so_far - F.col("rows"))
 
 
-def _histograms(df: DataFrame, key: str, scale: Column) -> dict[int, list[Row]]:
-    """Each key's occupied whole steps of ``scale``, in order, with their rows and extremes."""
-    steps = df.groupBy(key, F.floor(scale)).agg(
-        F.sum("weight").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    histograms = defaultdict(list)
-    for step in sorted(steps.collect()):
-        histograms[step[key]].append(step)
-    return histograms
+def _holding(steps: DataFrame, wanted: Column) -> DataFrame:
+    """Store the steps that hold a wanted rank, each with its own ``ranks``."""
+    first, rows = F.col("first"), F.col("rows")
+    own = F.filter(F.array_distinct(wanted), lambda rank: rank.between(first, first + rows - 1))
+    held = steps.select("group", "count", own.alias("ranks"), "low", "high", first, rows)
+    return materialize(held.where(F.size("ranks") > 0))

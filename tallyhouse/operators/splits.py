@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import decode_label
-from tallyhouse.functions.numbers import content_hash
+from tallyhouse.functions.numbers import content_hash, wide
 from tallyhouse.operators.ordering import SortKeys, number_and_count, number_copies
 from tallyhouse.operators.selection import values_at_ranks
 from tallyhouse.sources.scratch import materialize
@@ -47,7 +47,7 @@ def ordered_split(df: DataFrame, order_by: SortKeys, share: Fraction = TEST_SHAR
 
 def random_split(df: DataFrame, share: Fraction = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Hold out a random ``share`` of the rows, rounded up. Copies of a row are drawn one by one."""
-    return _draw(df, F.lit(0), lambda rows: math.ceil(rows * share), seed)
+    return _draw(df, F.lit(0), share, F.ceil, seed)
 
 
 def stratified_split(
@@ -57,7 +57,7 @@ def stratified_split(
 
     ``label`` holds the class as a whole number that is never null. There can be only a few.
     """
-    return _draw(df, F.col(label), lambda rows: round(rows * share), seed)
+    return _draw(df, F.col(label), share, F.bround, seed)
 
 
 def balanced_weights(split: DataFrame, label: str) -> DataFrame:
@@ -75,13 +75,19 @@ def _assign(df: DataFrame, held_out: Column) -> DataFrame:
     return df.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))
 
 
-def _draw(df: DataFrame, stratum: Column, quota: Callable[[int], int], seed: int) -> DataFrame:
+def _draw(
+    df: DataFrame, stratum: Column, share: Fraction, rounded: Callable[[Column], Column], seed: int
+) -> DataFrame:
     """Give each row a hash of its content as its draw, and hold out each stratum's lowest draws."""
+
+    def last_held_out(rows: Column) -> Column:
+        quota = rounded(wide(rows) * share.numerator / share.denominator)
+        return F.array(quota.cast("bigint") - 1)
+
     unique = number_copies(df, "_copy")
     draw = content_hash(unique.columns, seed)
     drawn = materialize(unique.withColumns({"_stratum": stratum, "_draw": draw}))
     draws = drawn.select("_stratum", "_draw", F.lit(1)).toDF("group", "value", "weight")
-    selected = values_at_ranks(draws, lambda rows: [quota(rows) - 1] if quota(rows) else [])
-    highest = {name: max(found.values.values(), default=-1) for name, found in selected.items()}
+    highest = dict(values_at_ranks(draws, last_held_out).select("group", "value").collect())
     held_out = F.col("_draw") <= decode_label(F.col("_stratum"), highest)
     return _assign(drawn, held_out).select(*df.columns, "split")

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import quantiles, significance
-from tallyhouse.operators.binning import Binning
 from tallyhouse.operators.combine import small_table
 from tallyhouse.operators.selection import values_at_ranks
 from tests import brute_force
@@ -45,13 +44,27 @@ def test_selection_is_exact_among_values_that_crowd_together(spark):
     crowded = [1e9 + 0.5**power for power in range(24)] + [1e-300 * step for step in range(30)]
     values = sorted([*crowded, *crowded[:9], -1e300, -2.5, 1e300])
     df = small_table(spark, [(7, x, 1) for x in values], "group int, value double, weight int")
-    assert values_at_ranks(df, range) == {7: (len(values), dict(enumerate(values)))}
+    found = values_at_ranks(df, lambda count: F.sequence(F.lit(-1), count))
+    assert rows(found) == [(7, len(values), rank, x) for rank, x in enumerate(values)]
 
 
-def test_selection_refuses_many_groups(spark):
-    df = spark.range(500).selectExpr("id AS group", "id AS value", "1 AS weight")
-    with pytest.raises(ValueError, match="groups"):
-        values_at_ranks(df, range)
+def test_thousands_of_groups_and_a_large_one_match_numpy(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    sizes = [20_000, *rng.integers(2, 30, 2_500)]
+    groups = [1e4 + rng.standard_t(2, size) for size in sizes]
+    table = [(name, value) for name, x in enumerate(groups) for value in x.tolist()]
+    df = small_table(spark, table, "name int, x double")
+    with monkeypatch.context() as patch:
+        patch.setattr(type(df), "collect", lambda _: pytest.fail("rows were collected"))
+        distribution = quantiles.Distribution(df, "x", ["name"])
+        described, boxes = distribution.describe(), distribution.box_stats()
+
+    for x, summary, box in zip(groups, rows(described), rows(boxes), strict=True):
+        low, q1, q2, q3, high = np.quantile(x, [0, 0.25, 0.5, 0.75, 1])
+        inside = x[np.abs(x - (q1 + q3) / 2) <= 2 * (q3 - q1)]
+        assert_same_rows([summary[1:]], [(len(x), x.mean(), x.std(ddof=1), low, q1, q2, q3, high)])
+        expected = (len(x), q1, q2, q3, inside.min(), inside.max(), len(x) - len(inside))
+        assert_same_rows([box[1:]], [expected])
 
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
@@ -63,20 +76,6 @@ def test_a_value_on_a_fence_is_no_outlier(spark):
     assert quantiles.iqr_outliers(df, "x", reach=Fraction(1)).count() == 4
 
 
-def test_bins_are_equally_filled_and_keep_equal_values_together(spark):
-    df = spark.range(100).select("id", (F.col("id") >= 90).cast("int").alias("rare"))
-    binning = Binning.fit(df, {"id": 4, "rare": 4})
-    assert binning == Binning({"id": [0, 25, 50, 75], "rare": [0, 1]}, rows=100)
-    probes = small_table(spark, [(-9, 0), (24, 1), (25, 2), (74, 0), (999, 0)], "id int, rare int")
-    found = rows(binning.apply(probes).select(binning.columns))
-    assert found == [(0, 0), (0, 1), (1, 1), (2, 0), (3, 0)]
-
-
-def test_neighbouring_years_get_bins_of_their_own(spark):
-    years = spark.range(2020, 2030)
-    assert Binning.fit(years, {"id": 32}).starts == {"id": list(range(2020, 2030))}
-
-
 def test_pearson_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(1e6, 1, 40)
