@@ -67,9 +67,10 @@ def stores_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a frame store its result and free the tables that it made on the way."""
 
     @wraps(build)
-    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+    def run(*args, **kwargs) -> DataFrame:
+        df = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame))
         with temporary_tables(df.sparkSession) as keep:
-            return keep(build(df, *args, **kwargs))
+            return keep(build(*args, **kwargs))
 
     return run
 
@@ -113,7 +114,7 @@ def _root(spark: SparkSession) -> str:
 
 
 def _single_machine_root(master: str) -> str:
-    if master.partition("[")[0] != "local":
+    if not master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     folder = tempfile.TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)

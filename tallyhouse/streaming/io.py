@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.merging import upsert
 from tallyhouse.sources.files import absolute, escape_glob
+from tallyhouse.sources.scratch import materialize, temporary_tables
 from tallyhouse.sources.tables import TableSet
 
 # A backlog is worked off in batches of about this size, which bounds what any one task receives.
@@ -51,23 +52,25 @@ def append_to(rows: DataFrame, folder: str, interval: str | None = None) -> Live
 
 
 def upsert_into(
-    totals: DataFrame, key: Sequence[str], folder: str, interval: str | None = None
+    totals: DataFrame, key: Sequence[str], period: str, folder: str, interval: str | None = None
 ) -> LiveTable:
     """Keep the table in a folder equal to a streaming aggregate grouped by ``key``.
 
-    A batch brings the new totals of the keys it touched, never increments, so applying it twice
-    after a restart does no harm.
+    ``period`` is the date in that key by which the table is stored; a batch rewrites only the
+    periods that it touches. It brings their keys' new totals, never increments, so applying it
+    twice after a restart does no harm.
     """
     spark = totals.sparkSession
-
-    def apply(changed: DataFrame, _batch_number: int) -> None:
-        store = TableSet(changed.sparkSession, folder)
-        stored = store.tables.get("rows")
-        changed.persist()
-        try:
-            store.replace("rows", changed if stored is None else upsert(stored, changed, key))
-        finally:
-            changed.unpersist()
+    store = TableSet(spark, folder)
+
+    def apply(batch: DataFrame, _batch_number: int) -> None:
+        with temporary_tables(spark):
+            changed = materialize(batch)
+            if periods := [row[period] for row in changed.select(period).distinct().collect()]:
+                stored = store.read_parts("rows", periods)
+                merged = changed if stored is None else upsert(stored, changed, key)
+                store.write_parts("rows", merged, period, periods)
+                store.publish()
 
     def read() -> DataFrame:
         stored = TableSet(spark, folder).tables.get("rows")

@@ -40,7 +40,7 @@ def track_supplier_on_time(
     """
     records = StagedRecords({"stg_purchase_orders": orders, "stg_calendar": calendar})
     rates = on_time_trend(records.deliveries().dropna(subset="supplier_id"), by=["supplier_id"])
-    return upsert_into(rates, ["supplier_id", "order_month"], folder, interval)
+    return upsert_into(rates, ["supplier_id", "order_month"], "order_month", folder, interval)
 
 
 def with_supplier_keys(rates: DataFrame, dim_supplier: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -34,6 +35,18 @@ def rows(df: DataFrame) -> list[tuple]:
     return _in_order(df.collect())
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan of a frame, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The intermediate tables that lie in the shared folder just now."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/table-*"))
+
+
 def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare two bags of rows; doubles may differ in their last digits."""
     found, expected = _in_order(found), _in_order(expected)
