@@ -14,6 +14,10 @@ from tallyhouse.operators.ordering import count_copies
 # A sketch of 2^14 hashes is exact up to that many values and has a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
 
+# In a table to be profiled, a column of this name says that the row stands for so many rows, which
+# differ from each other in a key that is never null.
+VARIANTS = "_variants"
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of every table."""
@@ -44,20 +48,24 @@ def any_null(columns: Sequence[str | Column]) -> Column:
     return reduce(or_, map(F.isnull, columns))
 
 
-def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``null_count`` and ``row_count`` of every column that has nulls; one scan per table."""
+def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``null_count`` and ``row_count`` of every column; one scan per table."""
 
     def counts(df: DataFrame) -> DataFrame:
-        filled = [part for name in df.columns for part in (F.lit(name), F.count(name))]
-        return df.agg(F.count("*").alias("row_count"), F.create_map(filled).alias("filled"))
+        variants = F.col(VARIANTS) if VARIANTS in df.columns else F.lit(1)
+        names = df.drop(VARIANTS).columns
+        nulls = F.array(*(_total(F.when(F.isnull(name), variants)) for name in names))
+        by_name = F.map_from_arrays(F.lit(names), nulls)
+        return df.agg(by_name.alias("nulls"), _total(variants).alias("row_count"))
 
-    nulls = (F.col("row_count") - F.col("value_count")).alias("null_count")
-    return (
-        stack_named({name: counts(df) for name, df in tables.items()}, "table_name")
-        .select("table_name", "row_count", F.explode("filled").alias("column_name", "value_count"))
-        .select("table_name", "column_name", nulls, "row_count")
-        .where(F.col("null_count") > 0)
-    )
+    per_table = stack_named({name: counts(df) for name, df in tables.items()}, "table_name")
+    per_column = F.explode("nulls").alias("column_name", "null_count")
+    return per_table.select("table_name", per_column, "row_count")
+
+
+def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`null_counts` of the columns that have nulls."""
+    return null_counts(tables).where(F.col("null_count") > 0)
 
 
 def null_cells(df: DataFrame) -> Column:
@@ -84,8 +92,9 @@ def duplicate_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's ``row_count``, and its ``duplicate_rows``: those that repeat an earlier one."""
 
     def counts(df: DataFrame) -> DataFrame:
-        rows = F.coalesce(F.sum("copies"), F.lit(0))
-        repeats = rows - F.count("*")
+        variants = F.col("row")[VARIANTS] if VARIANTS in df.columns else F.lit(1)
+        rows = _total(F.col("copies") * variants)
+        repeats = rows - _total(variants)
         return count_copies(df).agg(rows.alias("row_count"), repeats.alias("duplicate_rows"))
 
     return stack_named({name: counts(df) for name, df in tables.items()}, "table_name")
@@ -114,3 +123,7 @@ def approx_distinct(df: DataFrame, column: str) -> DataFrame:
         F.count(column).alias("value_count"),
         F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _SKETCH_BITS)).alias("approx_distinct"),
     )
+
+
+def _total(rows: Column) -> Column:
+    return F.coalesce(F.sum(rows), F.lit(0))

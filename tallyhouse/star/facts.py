@@ -3,11 +3,15 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.profiling import VARIANTS
 from tallyhouse.session import run_for_each
 from tallyhouse.sources.feeds import LazyTables, Tables
+from tallyhouse.sources.scratch import materialize, temporary_tables
 from tallyhouse.sources.tables import TableSet
+from tallyhouse.star.dimensions import build_dimension
 from tallyhouse.star.records import StagedRecords
 from tallyhouse.star.schema import DIMENSIONS, FACTS, PRIMARY_KEYS, STAR_TABLES, dimensions_of
 
@@ -46,27 +50,34 @@ def build_star(
 ) -> dict[str, DataFrame]:
     """Build the given facts and their dimensions, each as soon as what it points at is ready.
 
-    With ``into`` every table is also written there, for the caller to publish.
+    With ``into`` every table is written there, for the caller to publish. The scratch copy in which
+    its rows were numbered is then removed at once, and the tables that follow read the stored one.
     """
-    records = StagedRecords(feeds)
 
     def build(name: str) -> DataFrame:
         if name in DIMENSIONS:
-            return records.dimensions[name]
+            return build_dimension(feeds, name)
         fact_purchase = star["fact_purchase"] if name == "fact_logistics" else None
         return build_fact(records, name, fact_purchase)
 
-    def finish(name: str) -> DataFrame:
-        return into.write(name, star[name]) if into else star[name]
+    def store(name: str) -> DataFrame:
+        with temporary_tables(into.spark):
+            return into.write(name, build(name))
 
-    star = LazyTables(STAR_TABLES, build)
-    return run_for_each(finish, [*dimensions_of(*facts), *facts])
+    star = LazyTables(STAR_TABLES, store if into else build)
+    records = StagedRecords(feeds, dimensions=star)
+    return run_for_each(star.__getitem__, [*dimensions_of(*facts), *facts])
 
 
 def unnumbered_facts(feeds: Tables) -> dict[str, DataFrame]:
-    """All five :func:`fact_rows`, for checks of their content. Only purchases are stored."""
+    """The five facts without their own keys, for profiles of their content.
+
+    No consignment is paired with the purchases of its order; it has their number as ``VARIANTS``.
+    """
     records = StagedRecords(feeds)
     records.build(DIMENSIONS)
-    fact_purchase = build_fact(records, "fact_purchase")
-    facts = {name: fact_rows(records, name, fact_purchase) for name in FACTS}
-    return facts | {"fact_purchase": fact_purchase.drop("purchase_fact_key")}
+    facts = {name: fact_rows(records, name) for name in FACTS if name != "fact_logistics"}
+    orders = records.purchases().groupBy("purchase_order_id").agg(F.count("*").alias(VARIANTS))
+    consignments = records.consignments(["dim_transport_mode"])
+    shipments = consignments.join(materialize(orders), "purchase_order_id")
+    return facts | {"fact_logistics": shipments.select(*FACTS["fact_logistics"][2:], VARIANTS)}
