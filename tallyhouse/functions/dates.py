@@ -13,6 +13,13 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(DAY_FIRST), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
+def parse_lookup_date(text: Column) -> Column:
+    """:func:`parse_date`, also with slashes for both hyphens, as analysts' files may have them."""
+    return F.when(text.contains("-"), parse_date(text)).otherwise(
+        parse_date(F.replace(text, F.lit("/"), F.lit("-")))
+    )
+
+
 def spellings(date: Column) -> Column:
     """Every text that :func:`parse_date` reads as this day: between one and four."""
     day, month, year = (part(date).cast("string") for part in (F.day, F.month, F.year))

@@ -3,41 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.combine import side_by_side, stack, stack_named
+from tallyhouse.operators.combine import side_by_side, stack_named
 from tallyhouse.operators.profiling import null_cells
-from tallyhouse.session import run_for_each
-from tallyhouse.sources.deliveries import LINE_ORDER, parse_by_position, read_delivery
+from tallyhouse.sources.deliveries import parse_delivery
 from tallyhouse.sources.feeds import FEED_SCHEMAS, Tables
+from tallyhouse.sources.scratch import temporary_tables
 from tallyhouse.sources.warehouse import Warehouse
 
 QUARANTINE = "stg_rejected_lines"
 
 
 def load_delivery(folder: str, warehouse: Warehouse) -> DataFrame:
-    """:func:`load_lines` for the CSV files in a folder."""
-    return load_lines(read_delivery(warehouse.spark, folder), warehouse)
-
-
-def load_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the seven staging tables with a delivery, and quarantine its bad lines.
+    """Replace the seven staging tables with the CSV files in a folder, and quarantine bad lines.
 
     Returns, for each feed, its files and the stored rows, rejected lines and null cells.
     """
-    parsed = run_for_each(lambda feed: parse_by_position(lines, feed), FEED_SCHEMAS)
-    tables = {f"stg_{feed}": rows.drop(*LINE_ORDER) for feed, (rows, _) in parsed.items()}
-    tables[QUARANTINE] = stack(rejected for _, rejected in parsed.values())
-    with warehouse.updating(warehouse.staging()) as staging:
-        stored = run_for_each(lambda name: staging.write(name, tables[name]), tables)
-    return _summary(lines, stored)
+    with temporary_tables(warehouse.spark) as keep:
+        rows, rejected, files = parse_delivery(warehouse.spark, folder)
+        tables = {f"stg_{feed}": rows[feed] for feed in rows} | {QUARANTINE: rejected}
+        with warehouse.updating(warehouse.staging()) as staging:
+            stored = staging.write_all(tables)
+        return keep(_summary(files, stored))
 
 
-def _summary(lines: DataFrame, stored: Tables) -> DataFrame:
+def _summary(files: DataFrame, stored: Tables) -> DataFrame:
     def contents(table: DataFrame) -> DataFrame:
         return table.agg(F.count("*").alias("loaded_rows"), null_cells(table).alias("null_cells"))
 
-    delivered = lines.where(F.col("feed").isin(*FEED_SCHEMAS))
     figures = [
-        delivered.groupBy("feed").agg(F.count_distinct("file_name").alias("files")),
+        files,
         stack_named({feed: contents(stored[f"stg_{feed}"]) for feed in FEED_SCHEMAS}, "feed"),
         stored[QUARANTINE].groupBy("feed").agg(F.count("*").alias("rejected_lines")),
     ]

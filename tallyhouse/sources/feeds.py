@@ -66,11 +66,15 @@ FEED_SCHEMAS = {
 }
 
 STAGING_SCHEMAS = {f"stg_{feed}": schema for feed, schema in FEED_SCHEMAS.items()}
+COLUMN_TYPES = {column.name: column.dataType for feed in FEED_SCHEMAS.values() for column in feed}
 
 # A delivery that has landed but is not loaded yet: one row per line of its CSV files.
 LINES_TABLE = "feed_lines"
 LINES_SCHEMA = _layout(file_name=_TEXT, line_no=LongType(), feed=_TEXT, line_text=_TEXT)
 
+# The lines of another database's fact extracts and lookup files, in the same layout.
+EXTRACT_LINES_TABLE = "extract_lines"
+
 
 class LazyTables(Mapping):
     """Tables by name, each opened or built on first use and only once, from whichever thread."""
@@ -104,3 +108,8 @@ def read_feeds(spark: SparkSession, folder: str) -> Tables:
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the delivery that has landed in a folder as ``feed_lines.parquet``."""
     return spark.read.schema(LINES_SCHEMA).parquet(f"{folder}/{LINES_TABLE}.parquet")
+
+
+def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the extracts that have landed in a folder as ``extract_lines.parquet``."""
+    return spark.read.schema(LINES_SCHEMA).parquet(f"{folder}/{EXTRACT_LINES_TABLE}.parquet")

@@ -9,11 +9,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import parse_date
+from tallyhouse.functions.dates import parse_date, parse_lookup_date
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources.deliveries import parse_by_header, positional_keys
-from tallyhouse.sources.feeds import Tables
+from tallyhouse.sources.feeds import FEED_SCHEMAS, Tables
 from tallyhouse.star.schema import DIMENSIONS
 
 log = logging.getLogger(__name__)
@@ -73,13 +73,15 @@ def build_dimension(feeds: Tables, name: str) -> DataFrame:
 
 def suppliers_by_position(lines: DataFrame) -> DataFrame:
     """A delivery's suppliers keyed by file position, to decode facts that were keyed that way."""
-    return positional_keys(parse_by_header(lines, "suppliers"), "supplier_key")
+    rows = parse_by_header(lines, "suppliers", FEED_SCHEMAS["suppliers"])
+    return positional_keys(rows, "supplier_key")
 
 
 def days_by_position(lines: DataFrame) -> DataFrame:
     """A delivery's calendar keyed by file position. A line with a bad date keeps its key."""
-    keyed = positional_keys(parse_by_header(lines, "calendar", {"full_date": "date"}), "date_key")
-    return keyed.withColumn("full_date", parse_date(F.col("full_date")))
+    rows = parse_by_header(lines, "calendar", FEED_SCHEMAS["calendar"], {"full_date": "date"})
+    dated = rows.withColumn("full_date", parse_lookup_date(F.col("full_date")))
+    return positional_keys(dated, "date_key")
 
 
 def invalid_calendar_rows(feeds: Tables) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.combine import small_table
 from tallyhouse.session import run_together
 from tallyhouse.sources import deliveries, extracts, scratch
-from tallyhouse.sources.feeds import LINES_SCHEMA
+from tallyhouse.sources.feeds import FEED_SCHEMAS, LINES_SCHEMA
 from tallyhouse.sources.tables import TableSet
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, rows, settings
+from tests.support import assert_same_rows, rows, scratch_tables, settings
 
 
 def lines_of(spark, feed, **files):
@@ -89,7 +89,8 @@ def test_lookup_files_bind_by_their_own_header_and_are_keyed_by_position(spark):
         b=['note,rating,"supplier_id",location', "x,4.5,S3, Town ,surplus", "x,NA,None"],
         a=["supplier_id,supplier_name,location,rating", 'S1,"A, ""B""",,1e1', "", "S2"],
     )
-    keyed = deliveries.positional_keys(deliveries.parse_by_header(lines, "suppliers"), "key")
+    parsed = deliveries.parse_by_header(lines, "suppliers", FEED_SCHEMAS["suppliers"])
+    keyed = deliveries.positional_keys(parsed, "key")
     assert rows(keyed) == [
         (1, "S1", 'A, "B"', None, None),
         (2, "S2", None, None, None),
@@ -179,8 +180,29 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_block_frees_its_tables_but_not_those_it_keeps_or_others_made(spark):
+    earlier = scratch.materialize(spark.range(3))
+    before = scratch_tables(spark)
+    with scratch.temporary_tables(spark) as keep:
+        first, second = run_together(*[lambda: scratch.materialize(earlier)] * 2)
+        kept = keep(first.union(second))
+    assert len(scratch_tables(spark) - before) == 1
+    assert (earlier.count(), kept.count()) == (3, 6)
+
+
+def test_a_writer_prunes_only_its_own_manifests(spark, tmp_path):
+    TableSet(spark, str(tmp_path)).replace("numbers", spark.range(3))
+    stale, store = (TableSet(spark, str(tmp_path)) for _ in range(2))
+    for _ in range(6):
+        store.publish()
+    versions = sorted(int(file.stem) for file in (tmp_path / "_published").glob("*.json"))
+    assert versions == [1, 5, 6, 7]
+    with pytest.raises(FileExistsError):
+        stale.publish()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", applicationId="other", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(SimpleNamespace(sparkContext=context, conf={}), "table")
 
