@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources.feeds import read_feeds
+from tallyhouse.sources.reports import write_reports
+from tallyhouse.sources.scratch import new_folder
 from tallyhouse.star import dimensions
 from tallyhouse.star.dimensions import build_dimension
 from tallyhouse.star.facts import build_fact
@@ -20,9 +22,16 @@ def dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dimension(read_feeds(spark, data_dir), "dim_supplier")
 
 
-def dim_date(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The calendar rows, keyed by date. Invalid dates are reported, or fail a ``strict`` load."""
+def dim_date(
+    spark: SparkSession, data_dir: str, strict: bool = False, target: str | None = None
+) -> DataFrame:
+    """The calendar rows, keyed by date. Invalid dates are reported, and fail a ``strict`` load.
+
+    Their rows are stored in ``reports/invalid_calendar_rows`` under the target.
+    """
     feeds = read_feeds(spark, data_dir)
+    invalid = {"invalid_calendar_rows": dimensions.invalid_calendar_rows(feeds)}
+    write_reports(invalid, target or new_folder(spark, "calendar"))
     dimensions.check_calendar(feeds, strict)
     return build_dimension(feeds, "dim_date")
 

@@ -18,7 +18,8 @@ from tallyhouse.star.dimensions import InvalidCalendarError
 from tallyhouse.star.facts import build_star
 from tallyhouse.star.records import StagedRecords
 from tallyhouse.star.schema import STAR_TABLES
-from tests.support import assert_same_rows, rows
+from tests import made_up_feeds
+from tests.support import assert_same_rows, rows, stated
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +75,22 @@ def test_an_invalid_calendar_date_is_reported_or_fails_a_strict_load(spark, odd_
         star_plans.dim_date(spark, odd_dir, strict=True)
 
 
+def test_every_invalid_calendar_row_is_stored_in_a_report(spark, tmp_path):
+    invalid = [(text, 2023, 1, 2, 9, 31, "Friday") for text in ("31-02-2023", "5/3/2023")]
+    calendar = [*made_up_feeds.by_hand()["stg_calendar"], *invalid, (None,) * 7]
+    folder = made_up_feeds.write(tmp_path / "feeds", {"stg_calendar": calendar})
+    assert star_plans.dim_date(spark, folder, target=str(tmp_path)).count() == 365
+    assert rows(spark.read.parquet(str(tmp_path / "reports" / "invalid_calendar_rows"))) == invalid
+
+
+def test_a_shipment_has_the_order_id_of_its_purchase(spark, odd_dir):
+    shipments = star_plans.fact_logistics(spark, odd_dir).toPandas()
+    assert (shipments.groupby("purchase_fact_key").purchase_order_id.nunique() == 1).all()
+    keys = shipments.groupby("purchase_order_id").purchase_fact_key.nunique()
+    purchases = stated("purchases", odd_dir).purchase_order_id.value_counts()
+    assert keys.max() > 1 and keys.to_dict() == purchases[keys.index].to_dict()
+
+
 def test_the_star_has_its_declared_columns(star):
     assert {name: tuple(table.columns) for name, table in star.items()} == STAR_TABLES
 
