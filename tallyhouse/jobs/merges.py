@@ -41,13 +41,13 @@ def upsert_purchase_orders(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     delivered = materialize(last_lines.drop(*LINE_ORDER))
     with warehouse.updating(warehouse.staging()) as staging:
         before = staging.tables[ORDERS]
-        after, replaced, _ = run_together(
-            lambda: staging.write(ORDERS, upsert(before, delivered, [ORDER_ID])),
-            lambda: materialize(before.select(ORDER_ID).join(delivered, ORDER_ID, "left_semi")),
+        # Only the ids of the staged orders are read to tell which delivered ones are known.
+        known = before.select(ORDER_ID).join(delivered, ORDER_ID, "left_semi").distinct()
+        changes = delivered.join(known.withColumn("outcome", F.lit("replaced")), ORDER_ID, "left")
+        changes = materialize(changes.fillna("inserted", "outcome"))
+        merged = upsert(before.withColumn("outcome", F.lit("kept")), changes, [ORDER_ID])
+        after, _ = run_together(
+            lambda: staging.write(ORDERS, merged, unlisted=["outcome"]),
             lambda: staging.write(ORDER_QUARANTINE, rejected),
         )
-    outcomes = delivered.select(ORDER_ID).join(
-        replaced.distinct().withColumn("outcome", F.lit("replaced")), ORDER_ID, "left"
-    )
-    changes = outcomes.fillna("inserted", "outcome")
-    return after.join(materialize(changes), ORDER_ID, "left").fillna("kept", "outcome")
+    return after
