@@ -10,6 +10,7 @@ from tallyhouse.operators.combine import side_by_side
 from tallyhouse.operators.linear_models import LinearModel, fit_linear, one_hot
 from tallyhouse.operators.metrics import regression_metrics, with_actual_range
 from tallyhouse.operators.splits import held_out_rows, random_split, split_sizes, training_rows
+from tallyhouse.star.records import order_id_of
 
 # Air has no feature of its own: it is the baseline that the other modes are priced against.
 FEATURES = ("transit_delay_days", "quantity", "mode_rail", "mode_road", "mode_sea")
@@ -17,19 +18,20 @@ LABEL = "shipment_cost"
 
 
 class CostRegression:
-    """The regression over shipments by a known mode whose delay and quantity are known."""
+    """The regression over shipments by a known mode whose cost, delay and quantity are known."""
 
     def __init__(self, shipments: DataFrame):
+        measures = ["transit_delay_days", "quantity", LABEL]
         usable = (
             shipments.where(F.col("transport_mode").isin(*TRANSPORT_MODES))
-            .select("purchase_order_id", "transport_mode", "transit_delay_days", "quantity", LABEL)
-            .dropna(subset=["transit_delay_days", "quantity"])
+            .select(*order_id_of(shipments), "transport_mode", *measures)
+            .dropna(subset=measures)
         )
         self._rows = one_hot(random_split(usable), "transport_mode", TRANSPORT_MODES, "mode")
 
     def split(self) -> DataFrame:
         """The features of every usable shipment, with a random fifth marked as test rows."""
-        return self._rows.select("purchase_order_id", *FEATURES, LABEL, "split")
+        return self._rows.select(*order_id_of(self._rows), *FEATURES, LABEL, "split")
 
     @cached_property
     def model(self) -> LinearModel:

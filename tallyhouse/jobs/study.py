@@ -5,16 +5,18 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.analytics import logistics, production, study
 from tallyhouse.analytics.shipment_cost import CostRegression
 from tallyhouse.operators.combine import side_by_side
-from tallyhouse.operators.profiling import duplicate_row_counts, null_profile
+from tallyhouse.operators.profiling import any_null, duplicate_row_counts, null_profile
 from tallyhouse.session import run_together
 from tallyhouse.sources.feeds import Tables
 from tallyhouse.sources.reports import write_reports
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.star import decode
+from tallyhouse.star.foreign import import_report, import_star
 from tallyhouse.star.schema import PRIMARY_KEYS
 
 STUDIED_FACTS = ("fact_purchase", "fact_logistics", "fact_production", "fact_inventory")
@@ -32,6 +34,23 @@ def run_study(star: Tables, folder: str) -> DataFrame:
     return _findings(ChainMap(*run_together(*(partial(report, part) for part in parts))))
 
 
+def study_extracts(lines: DataFrame, folder: str) -> DataFrame:
+    """:func:`run_study` over the lines of another database's extracts, with a report on them.
+
+    The findings also count the purchases, and those whose dates and supplier name all decode.
+    """
+    star = import_star(lines, STUDIED_FACTS)
+    findings, _ = run_together(
+        lambda: run_study(star, folder),
+        lambda: write_reports({"extract_import": import_report(star)}, folder),
+    )
+    decoded = ~any_null(["order_date", "promised_date", "actual_date", "supplier_name"])
+    purchases = decode.with_supplier(decode.purchases(star), star).agg(
+        F.count("*").alias("purchase_rows"), F.count_if(decoded).alias("decoded_purchases")
+    )
+    return side_by_side([findings, purchases])
+
+
 def _data_health(star: Tables) -> dict[str, DataFrame]:
     facts = {name: star[name].drop(PRIMARY_KEYS[name]) for name in STUDIED_FACTS}
     return {"fact_rows": duplicate_row_counts(facts), "fact_nulls": null_profile(facts)}
@@ -50,17 +69,19 @@ def _hypotheses(star: Tables) -> dict[str, DataFrame]:
 
 
 def _shipment_cost(star: Tables) -> dict[str, DataFrame]:
+    costed = decode.consignments(star).dropna(subset=["transport_mode", "shipment_cost"])
     regression, ranking = run_together(
         lambda: CostRegression(decode.shipments(star)).summary(),
-        lambda: logistics.cost_by_mode(decode.consignments(star), star["fact_purchase"], _PURCHASE),
+        lambda: logistics.cost_by_mode(costed, star["fact_purchase"], _PURCHASE),
     )
     return {"cost_regression": regression, "cost_by_mode": ranking}
 
 
 def _outliers(star: Tables) -> dict[str, DataFrame]:
     runs = star["fact_production"]
+    costs = partial(logistics.weighted_costs, star["fact_logistics"], star["fact_purchase"])
     fences, causes = run_together(
-        lambda: study.outlier_summary(star["fact_logistics"], runs),
+        lambda: study.outlier_summary(costs(link=_PURCHASE), runs),
         lambda: production.root_causes(production.downtime_outliers(runs)),
     )
     return {"outlier_fences": fences, "downtime_root_causes": causes}

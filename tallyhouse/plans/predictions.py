@@ -1,18 +1,23 @@
 """Demand forecasts, late-delivery risk and stock-out risk, with their features and evaluations."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import delay_risk, demand
 from tallyhouse.analytics import stockout_risk as stockout
 from tallyhouse.analytics.delay_risk import DelayModel
 from tallyhouse.analytics.demand import Backtest
+from tallyhouse.analytics.depth_selection import DEPTHS, select_depth
 from tallyhouse.analytics.stockout_risk import StockoutModel
 from tallyhouse.jobs import predictions
-from tallyhouse.session import run_together
-from tallyhouse.sources.feeds import read_feeds
+from tallyhouse.operators.combine import stack_named
+from tallyhouse.session import run_for_each, run_together
+from tallyhouse.sources.feeds import read_extract_lines, read_feeds
 from tallyhouse.sources.scratch import materialize, new_folder
 from tallyhouse.sources.tables import TableSet
 from tallyhouse.star.facts import build_star
+from tallyhouse.star.foreign import import_star
 from tallyhouse.star.records import StagedRecords
 
 _ORDER_KEYS = ("dim_product", "dim_supplier")
@@ -26,7 +31,16 @@ def prediction_exports_run(
     star = TableSet(spark, f"{target}/model_inputs")
     build_star(read_feeds(spark, data_dir), predictions.PREDICTION_FACTS, into=star)
     star.publish()
-    return predictions.run_predictions(star.tables, target)
+    return predictions.run_predictions(star.tables, target).drop("mean_actual", "correlation")
+
+
+def predictions_from_extracts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write the four dashboard exports from another database's extracts, and describe them."""
+    star = import_star(read_extract_lines(spark, data_dir), predictions.PREDICTION_FACTS)
+    target = target or new_folder(spark, "predictions")
+    return predictions.run_predictions(star, target).drop("header")
 
 
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +181,19 @@ def stockout_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stockout.warehouse_summary(risk, records.dimensions["dim_warehouse"])
 
 
+def classifier_depth_selection(
+    spark: SparkSession, data_dir: str, depths: Collection[int] = DEPTHS
+) -> DataFrame:
+    """Each depth limit of the two risk forests on validation rows; only the best is tested."""
+    records = StagedRecords.read(spark, data_dir)
+    models = {
+        "delay": lambda: _delay_model(records),
+        "stockout": lambda: StockoutModel(_inventory_features(records)),
+    }
+    trials = run_for_each(lambda task: select_depth(models[task](), depths), models)
+    return stack_named(trials, "task")
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     records = StagedRecords.read(spark, data_dir)
     lagged, products = run_together(

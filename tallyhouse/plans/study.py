@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import logistics, production, study
 from tallyhouse.analytics.shipment_cost import CostRegression
-from tallyhouse.jobs.study import STUDIED_FACTS, run_study
+from tallyhouse.jobs.study import STUDIED_FACTS, run_study, study_extracts
 from tallyhouse.operators.quantiles import Distribution, rows_outside
 from tallyhouse.session import run_together
-from tallyhouse.sources.feeds import read_feeds
+from tallyhouse.sources.feeds import read_extract_lines, read_feeds
 from tallyhouse.sources.scratch import materialize, new_folder
 from tallyhouse.star.facts import build_star
 from tallyhouse.star.records import StagedRecords
@@ -21,6 +21,11 @@ def statistical_findings(
     return run_study(star, target or new_folder(spark, "study"))
 
 
+def study_from_extracts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The same findings from another database's extracts, and how many of its purchases decode."""
+    return study_extracts(read_extract_lines(spark, data_dir), target or new_folder(spark, "study"))
+
+
 def product_delay_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's mean delay and mean downtime, split at the median delay."""
     products, _ = study.split_at_median_delay(_delays(StagedRecords.read(spark, data_dir)))
@@ -71,6 +76,12 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.box_stats(delay_groups, lead_times, costs, runs)
 
 
+def supplier_lead_time_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles, whiskers and outlier counts of each supplier's lead times."""
+    purchases = StagedRecords.read(spark, data_dir).purchases()
+    return Distribution(purchases, "lead_time_days", ["supplier_id"]).box_stats()
+
+
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact outlier fences and outlier share of shipment cost and of downtime."""
     records = StagedRecords.read(spark, data_dir)
@@ -78,9 +89,9 @@ def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same fences from estimated quartiles, which take a single pass."""
+    """The same fences from estimated quartiles, which take fewer passes."""
     records = StagedRecords.read(spark, data_dir)
-    return study.approx_outlier_fences(records.shipments(), records.runs())
+    return study.approx_outlier_fences(_costs(records), records.runs())
 
 
 def shipment_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyhouse.sources.feeds import FEED_SCHEMAS, LINES_SCHEMA, LINES_TABLE, STAGING_SCHEMAS
+from tallyhouse.sources.feeds import (
+    EXTRACT_LINES_TABLE,
+    FEED_SCHEMAS,
+    LINES_SCHEMA,
+    LINES_TABLE,
+    STAGING_SCHEMAS,
+)
+from tallyhouse.star.schema import FACTS
 
 Feeds = Mapping[str, Sequence[tuple]]
 
-SCHEMAS = {**STAGING_SCHEMAS, LINES_TABLE: LINES_SCHEMA}
+SCHEMAS = {**STAGING_SCHEMAS, LINES_TABLE: LINES_SCHEMA, EXTRACT_LINES_TABLE: LINES_SCHEMA}
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -160,7 +167,7 @@ def odd(seed: int = 1) -> dict[str, list[tuple]]:
         "stg_production": table(200, lambda: (order(), day(), sku(), units(), hours(), reason())),
         "stg_logistics": table(200, lambda: (order(), order(), mode(), cost(), units())),
     }
-    return {**feeds, LINES_TABLE: _delivered(feeds, rng)}
+    return {**feeds, LINES_TABLE: _delivered(feeds, rng), EXTRACT_LINES_TABLE: _extracted(rng)}
 
 
 def _delivered(feeds: Feeds, rng: random.Random) -> list[tuple]:
@@ -179,6 +186,54 @@ def _delivered(feeds: Feeds, rng: random.Random) -> list[tuple]:
     return rng.sample(lines, len(lines))
 
 
+def _extracted(rng: random.Random) -> list[tuple]:
+    """Another database's extracts as two files each, with columns in any order and some dirt."""
+    choices = {
+        "product_key": [*range(1, 14), 2**40],
+        "supplier_key": range(-1, 6),
+        "warehouse_key": range(1, 4),
+        "transport_mode_key": range(1, 6),
+        "purchase_fact_key": range(320),
+        "reorder_level": range(1, 10),
+        "shipment_cost": [*range(50, 90), "70.125", "9000.00"],
+        "downtime_hours": [0, 0.25, 0.5, 1, 1, 1.5, 2, 2.5, 40, 1000],
+        "downtime_reason": ["Maintenance", "None", '"belt ""B"", again"'],
+    }
+    dirt = ["", "NULL", "NA", "#REF!", '"1,200"', "99999999999"]
+    days = [date(2024, 1, 1) + timedelta(3 * at) for at in rng.sample(range(55), 55)]
+    tables = {
+        "suppliers": [
+            dict(zip(FEED_SCHEMAS["suppliers"].names, (f"S{at}", name, "North", at + 0.5)))
+            for at, name in enumerate(['"Alder, Sons"', "Birch", "NULL", "Dogwood"])
+        ],
+        "calendar": [
+            {"date": day.strftime(rng.choice(["%d-%m-%Y", "%d/%m/%Y"] * 8 + ["%d/%m-%Y"]))}
+            | {"year": 2024, "quarter": (day.month + 2) // 3, "month": day.month, "week": 1}
+            for day in days
+        ],
+    }
+    for fact, (key, *columns) in FACTS.items():
+        made = [
+            {key: number}
+            | {
+                name: rng.choice(dirt if rng.random() < 0.04 else choices.get(name, range(1, 60)))
+                for name in columns
+            }
+            for number in range(300)
+        ]
+        tables[fact] = made + rng.choices(made, k=15)
+
+    lines = []
+    for feed, records in tables.items():
+        for file in (0, 1):
+            header = rng.sample(list(records[0]), len(records[0]))
+            texts = [_line(header), ""]
+            texts += [_line([record[name] for name in header]) for record in records[file::2]]
+            texts += [_line(header), "7", f"{texts[-1]},surplus"] * (feed in FACTS)
+            lines += [(f"{feed}_{file}.csv", at, feed, text) for at, text in enumerate(texts, 1)]
+    return rng.sample(lines, len(lines))
+
+
 def _calendar(start: date, days: int) -> list[tuple]:
     return [
         (f"{d:%d-%m-%Y}", d.year, (d.month + 2) // 3, d.month, int(f"{d:%W}"), d.day, f"{d:%A}")

@@ -1,8 +1,7 @@
 """The plans stay linear, and evenly spread, when one key makes up much of a table."""
 
-import contextlib
-import io
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +12,8 @@ from tallyhouse.operators.ordering import number_copies
 from tallyhouse.plans import dashboards, kpis, predictions, quality, study
 from tallyhouse.sources.feeds import read_feeds
 from tallyhouse.star.records import StagedRecords
-from tests.support import rows, settings
+from tests import made_up_feeds
+from tests.support import plan_of, rows, settings
 
 ROWS = 300_000
 SPLIT_SMALL_SKEW = {
@@ -24,12 +24,6 @@ SPLIT_SMALL_SKEW = {
 }
 
 
-def plan_of(df) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
-
-
 @pytest.fixture
 def one_key(spark):
     """A table in which every row has the same product and order id."""
@@ -53,6 +47,19 @@ def test_totals_over_ninety_billion_shipments(one_key):
     assert rows(totals) == [(ROWS**2, 2.5 * ROWS**2, 3 * ROWS**2)]
 
 
+def test_profiles_and_fences_over_ninety_billion_shipments(spark, tmp_path):
+    feeds = made_up_feeds.by_hand()
+    floods = {name: feeds[name][:1] * ROWS for name in ("stg_purchase_orders", "stg_logistics")}
+    floods["stg_logistics"].append(("SH9", "PO1", "Air", Decimal("900.00"), None))
+    folder, shipments = made_up_feeds.write(tmp_path, feeds | floods), ROWS * (ROWS + 1)
+    nulls = ("fact_logistics", "transit_delay_days", ROWS, shipments)
+    assert nulls in rows(quality.null_profile(spark, folder))
+    repeats = ("fact_logistics", shipments, shipments - 2 * ROWS)
+    assert repeats in rows(quality.duplicate_row_counts(spark, folder))
+    fences = ("shipment_cost", shipments, 100, 100, 100, 100, ROWS)
+    assert fences in rows(study.approx_outlier_fences(spark, folder))
+
+
 def test_spark_can_split_every_join_of_a_load_that_is_all_copies(spark, by_hand_dir):
     def copied(table):
         times = F.explode(F.sequence(F.lit(1), F.lit(40_000)))
