@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import fact_extracts, merges
 from tallyhouse.jobs.daily_load import files_to_kpis
+from tallyhouse.jobs.incremental import apply_delivery
 from tallyhouse.jobs.kpi_views import publish_kpi_views, read_kpi_views
 from tallyhouse.jobs.predictions import run_predictions
 from tallyhouse.jobs.refresh import refresh_star
@@ -40,6 +41,11 @@ def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     return merges.upsert_purchase_orders(lines, warehouse).groupBy("outcome").count()
 
 
+def update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge all feeds of a further delivery into the staging tables and the star."""
+    return apply_delivery(read_delivery(spark, args.delivery), _loaded_warehouse(spark, args))
+
+
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the star from the staging tables."""
     warehouse = _warehouse(spark, args)
@@ -70,7 +76,7 @@ def study(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit the models and write the four exports for the dashboards."""
-    return run_predictions(_star(spark, args), args.output)
+    return run_predictions(_star(spark, args), args.output, args.depth)
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -89,6 +95,7 @@ ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries listed below"},
     "data_dir": {"help": "folder of stg_*.parquet tables"},
     "--csv": {"metavar": "FOLDER", "help": "also export the whole result into this folder"},
+    "--depth": {"type": int, "help": "depth limit of the two risk forests, up to 30 (default 8)"},
     "--feeds": {"help": "folder of stg_*.parquet tables to use instead of the warehouse's own"},
     "--keyed-by": {
         "metavar": "DELIVERY",
@@ -101,11 +108,12 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], tuple[str, ...]]
     run: ("warehouse", "delivery", "--strict-calendar"),
     stage: ("warehouse", "delivery"),
     merge: ("warehouse", "delivery"),
+    update: ("warehouse", "delivery"),
     refresh: ("warehouse", "--feeds", "--strict-calendar"),
     kpis: ("warehouse",),
     extract: ("warehouse", "output"),
     study: ("warehouse", "output", "--keyed-by"),
-    predict: ("warehouse", "output", "--keyed-by"),
+    predict: ("warehouse", "output", "--keyed-by", "--depth"),
     query: ("name", "data_dir", "--csv"),
 }
 
