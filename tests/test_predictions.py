@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 
 from tallyhouse.analytics import delay_risk, demand
+from tallyhouse.jobs.predictions import PREDICTED_COLUMNS
 from tallyhouse.plans import predictions
 from tests import brute_force
-from tests.support import rows, stated
+from tests.support import connect, rows, stated
 
 MODEL_QUERIES = (
     "demand_linear_coefficients",
@@ -59,6 +60,13 @@ def assert_banded(probability: pd.Series, labels: pd.Series) -> None:
     assert (bands.astype(str) + " Risk" == labels).all()
 
 
+def assert_band_counts(summary: pd.DataFrame, risk: pd.DataFrame, unit: str) -> None:
+    counts = pd.crosstab(risk[summary.index.name], risk.risk_label)
+    for band in ("High", "Medium", "Low"):
+        expected = counts.reindex(index=summary.index, columns=[f"{band} Risk"], fill_value=0)
+        assert list(summary[f"{band.lower()}_risk_{unit}"]) == list(expected[f"{band} Risk"])
+
+
 def mean_recall(counts) -> float:
     found = counts.true_positives / (counts.true_positives + counts.false_negatives)
     return (found + counts.true_negatives / (counts.true_negatives + counts.false_positives)) / 2
@@ -111,11 +119,16 @@ def test_the_forecast_follows_recent_demand(result, training_dir):
 def test_the_outlook_sums_the_backtest_and_the_forecast(result):
     outlook = result("demand_outlook")
     months = [(day.year, day.month) for day in outlook.month_start]
-    sources = {"predicted_demand": "demand_backtest", "forecast_demand": "demand_forecast"}
-    for column, source in sources.items():
-        expected = result(source).groupby(["year", "month"])[column].sum().to_dict()
-        assert outlook[column].set_axis(months).dropna().to_dict() == expected
-    assert outlook.backtest_rows.sum() == len(result("demand_backtest"))
+    past = result("demand_backtest").groupby(["year", "month"])
+    ahead = result("demand_forecast").groupby(["year", "month"])
+    for column, sums in {
+        "actual_demand": past.historical_demand.sum(),
+        "predicted_demand": past.predicted_demand.sum(),
+        "forecast_demand": ahead.forecast_demand.sum(),
+    }.items():
+        assert outlook[column].set_axis(months).dropna().to_dict() == sums.to_dict()
+    for column, sizes in {"backtest_rows": past.size(), "forecast_products": ahead.size()}.items():
+        assert list(outlook[column]) == [sizes.get(month, 0) for month in months]
 
 
 def test_logistic_scores_are_those_of_the_exact_minimum(result, training_dir):
@@ -155,11 +168,19 @@ def test_the_delay_reports_agree_with_the_scored_orders(result):
     means = risk.groupby("supplier_key").delay_probability.mean().to_dict()
     assert suppliers.avg_delay_probability.dropna().to_dict() == pytest.approx(means)
     assert (suppliers.filter(like="_risk_orders").sum(axis=1) == suppliers.scored_orders).all()
+    assert_band_counts(suppliers, risk, "orders")
     assert suppliers.order_count.sum() == len(result("delay_stratified_split"))
 
 
-def test_open_orders_are_scored_by_the_same_forest(result):
+def test_open_orders_are_scored_by_the_same_forest(result, training_dir):
     scores = result("open_order_delay_scores")
+    with connect(training_dir) as connection:
+        orders = connection.sql("FROM stg_purchase_orders WHERE actual_delivery_date IS NULL").df()
+    for dimension in ("dim_product", "dim_supplier"):
+        orders = orders.dropna(subset="quantity").merge(stated(dimension, training_dir))
+    shown = ["purchase_order_id", *ORDER_FEATURES]
+    found, expected = (side[shown].fillna({shown[0]: ""}).values for side in (scores, orders))
+    assert sorted(found.tolist()) == sorted(expected.tolist())
     assert_banded(scores.delay_probability, scores.risk_label)
     alike = scores.merge(result("supplier_delay_risk"), on=ORDER_FEATURES)
     assert len(alike) and (alike.delay_probability_x == alike.delay_probability_y).all()
@@ -179,6 +200,12 @@ def test_stockout_risk_and_its_reports(result, training_dir):
     warehouses = result("stockout_risk_summary").set_index("warehouse_key")
     means = risk.groupby("warehouse_key").stockout_probability.mean().to_dict()
     assert warehouses.avg_stockout_probability.to_dict() == pytest.approx(means)
+    flags = risk.groupby("warehouse_key").stockout_flag
+    assert warehouses.stock_rows.to_dict() == flags.size().to_dict()
+    assert warehouses.stockout_rows.to_dict() == flags.sum().to_dict()
+    assert_band_counts(warehouses, risk, "rows")
+    names = stated("dim_warehouse", training_dir).set_index("warehouse_key").warehouse_id
+    assert warehouses.warehouse_id.to_dict() == names[warehouses.index].to_dict()
 
 
 def read_parts(folder: Path) -> pd.DataFrame:
@@ -196,10 +223,28 @@ def test_the_exports_from_a_stored_star_equal_the_queries(spark, result, trainin
 
     described = predictions.prediction_exports_run(spark, training_dir, str(tmp_path)).collect()
     assert sorted(row.export_name for row in described) == sorted(EXPORTS)
-    for name, header, row_count, _ in described:
+    for name, header, row_count, mean in described:
         expected = result(EXPORTS[name])
         assert (header, row_count) == (",".join(expected.columns), len(expected))
         assert as_text(read_parts(tmp_path / name)) == as_text(expected)
+        assert mean == pytest.approx(expected[PREDICTED_COLUMNS[name]].mean())
+
+    def report(name: str) -> pd.DataFrame:
+        return pd.read_parquet(tmp_path / "reports" / name)
+
+    late = result("delay_stratified_split").delay_flag.map({0: "On Time", 1: "Delayed"})
+    short = result("stockout_risk").stockout_flag.map({0: "Safe", 1: "At Risk"})
+    for name, classes, evaluation in (
+        ("supplier_delay", late, "delay_model_evaluation"),
+        ("stockout_risk", short, "stockout_model_evaluation"),
+    ):
+        balance = report(f"{name}_class_balance").set_index("class_label").row_count
+        assert balance.to_dict() == classes.value_counts().to_dict()
+        bands = report(f"{name}_risk_bands").set_index("risk_label").row_count
+        assert bands.to_dict() == result(EXPORTS[name]).risk_label.value_counts().to_dict()
+        assert as_text(report(f"{name}_evaluation")) == as_text(result(evaluation))
+    compared = result("demand_model_comparison")
+    assert report("demand_models")[compared.columns].values == pytest.approx(compared.values)
 
 
 def test_odd_feeds_give_complete_exports(spark, odd_dir):
