@@ -38,7 +38,9 @@ _SMOOTHING = 5.0
 
 # A word gets no smoothing, and so no probability under the target, if it is in this share and
 # number of the toxic examples but occurs no more often than this per target example.
-_TOXIC_SHARE, _TOXIC_EXAMPLES, _TARGET_RATE = 0.01, 5, 1e-4
+_TOXIC_SHARE, _TOXIC_EXAMPLES, _TARGET_RATE = 0.015, 5, 1e-4
+# A rare word can meet that test by chance, so a text is let off if it has only this many.
+_FORGIVEN_WORDS = 1
 
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+")
 
@@ -59,7 +61,7 @@ def classify_quality(
     0 from 1, and holds every document that has a weight unless the labels have both.
 
     Returns ``doc_id``, ``n_ngrams``, ``log_weight``, ``gumbel_key`` and ``kept``. A text that is
-    null, has no token, or has a word that the labels tie to toxic text has a null weight and is
+    null, has no token, or has two words that the labels tie to toxic text has a null weight and is
     never kept. Long texts count in full. Equal texts get equal weights and draws of their own. Null
     and repeated ids are treated as in :func:`one_row_per_id`, other columns are ignored, and no
     documents give no rows.
@@ -79,19 +81,23 @@ def fit_log_ratios(docs: DataFrame, examples: DataFrame) -> np.ndarray:
     """
     marked = docs.join(F.broadcast(examples), "doc_id", "left").select("text", "target", "toxic")
     counted = map_texts(marked, _count, "bucket int, raw bigint, target bigint, toxic bigint")
-    bucket, *sums = counted.groupBy("bucket").sum("raw", "target", "toxic").toArrow().columns
-    counts = np.zeros((len(sums), _BUCKETS))
-    counts[:, bucket.to_numpy()] = [column.to_numpy() for column in sums]
-    raw, target, toxic = counts
-
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    log_ratios = np.log((target + _SMOOTHING) / (expected + _SMOOTHING))
+    sums = (F.sum(name).alias(name) for name in ("raw", "target", "toxic"))
+    counts = materialize(counted.groupBy("bucket").agg(*sums))
+    scale = counts.agg(F.try_divide(F.sum("target"), F.sum("raw"))).first()[0]
     n_target, n_toxic = examples.agg(F.count_if("target"), F.count_if("toxic")).first()
-    # That a word is missing from fewer target examples than toxic ones would prove nothing.
-    if n_target >= n_toxic:
-        typical = toxic >= max(_TOXIC_EXAMPLES, _TOXIC_SHARE * n_toxic)
-        log_ratios[typical & (target <= _TARGET_RATE * n_target)] = -np.inf
-    return log_ratios.astype(np.float32)
+
+    ratio = (F.col("target") + _SMOOTHING) / (F.col("raw") * scale + _SMOOTHING)
+    only_toxic = (
+        (F.col("toxic") >= max(_TOXIC_EXAMPLES, _TOXIC_SHARE * n_toxic))
+        & (F.col("target") <= _TARGET_RATE * n_target)
+        # That a word is missing from fewer target examples than toxic ones would prove nothing.
+        & F.lit(n_target >= n_toxic)
+    )
+    log_ratio = F.when(only_toxic, -np.inf).otherwise(F.log(ratio)).cast("float")
+    buckets, found = counts.select("bucket", log_ratio).toArrow().columns
+    log_ratios = np.zeros(_BUCKETS, np.float32)
+    log_ratios[buckets.to_numpy()] = found.to_numpy()
+    return log_ratios
 
 
 def log_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
@@ -176,5 +182,8 @@ def _score(load: Callable[[], np.ndarray], chunks: Chunks) -> Chunks:
     log_ratios = load()
     for ids, texts in chunks:
         buckets, owner = _ngrams(texts)
-        sums = np.bincount(owner, log_ratios[buckets], len(ids))
+        found = log_ratios[buckets]
+        barred = np.isinf(found)
+        sums = np.bincount(owner, np.where(barred, 0, found), len(ids)).astype(float)
+        sums[np.bincount(owner[barred], minlength=len(ids)) > _FORGIVEN_WORDS] = -np.inf
         yield ids, np.bincount(owner, minlength=len(ids)), sums

@@ -23,7 +23,7 @@ def test_held_out_junk_goes_and_clean_documents_stay(spark, training_dir):
 def test_unlabelled_stutter_and_insults_go(spark):
     texts = [prose(120, seed) for seed in range(200)]
     # A made-up insult, and junk in which each text repeats a word of its own.
-    texts += [f"{prose(120, seed)} grumpwit" for seed in range(200, 220)]
+    texts += [f"grumpwit {prose(120, seed)} grumpwit" for seed in range(200, 220)]
     texts += [f"echo{number} " * 100 for number in range(20)]
     known = [(at, int(at < 220), int(200 <= at < 220)) for at in range(0, 240, 2)]
     docs = documents(spark, texts)
