@@ -12,7 +12,7 @@ part of a longer run. Everything here is built-in Spark SQL.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import one_row_per_id, summarize_for_join
+from tallyhouse.llm.corpus import as_lookup, one_row_per_id, summarize_for_join
 from tallyhouse.llm.expressions import bind
 from tallyhouse.llm.suffix_array import Suffixes
 from tallyhouse.operators.ordering import running_total
@@ -44,7 +44,7 @@ def repeated_runs(
     originals = _originals(suffixes, materialize(suffixes.array(long_enough, "shortest_run")))
     copies = (
         suffixes.table.where(long_enough)
-        .join(originals, "names")
+        .join(as_lookup(originals), "names")
         .where(F.col("place") != F.col("original"))
         .select(
             "place.doc_id",
@@ -73,7 +73,7 @@ def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     return (
         one_row_per_id(docs)
         .select("doc_id", F.struct("*").alias("row"))
-        .join(runs.groupBy("doc_id").agg(ranges), "doc_id", "left")
+        .join(as_lookup(runs.groupBy("doc_id").agg(ranges)), "doc_id", "left")
         .select(cleaned.alias("row"))
         .select("row.*")
     )
@@ -91,7 +91,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     )
     repeated = lines.groupBy("digest").count().where(F.col("count") > 1)
     ids = materialize(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
-    return lines.join(ids, "digest").drop("digest")
+    return lines.join(as_lookup(ids), "digest").drop("digest")
 
 
 def _sequences(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:

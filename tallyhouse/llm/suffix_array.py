@@ -9,6 +9,7 @@ skip whole blocks. Equal pairs are ranked once, so frequent symbols and copies b
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.corpus import as_lookup
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources.scratch import materialize
@@ -55,7 +56,7 @@ class Suffixes:
             for side, place in (("_one", F.col(one)), ("_other", F.col(other))):
                 reached = place.withField("position", place["position"] + F.col(name))
                 pairs = pairs.withColumn("_at", reached)
-                pairs = pairs.join(blocks.toDF("_at", side), "_at", "left")
+                pairs = pairs.join(as_lookup(blocks.toDF("_at", side)), "_at", "left")
             alike = F.zip_with("_one", "_other", lambda left, right: left.eqNullSafe(right))
             matched = F.array_position(F.array_append(alike, False), False).cast("int") - 1
             gained = F.shiftleft(F.coalesce(matched, F.lit(0)), level)
