@@ -100,7 +100,7 @@ def apply_quality_rules(docs: DataFrame, limits: Limits = Limits()) -> DataFrame
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_dup_lines": _later_copies(F.filter(lines, lambda line: line["words"] > 0)["text"]),
-        "n_repeat_words": _repeat_words(F.col("words")),
+        "n_repeat_words": bind(F.col("words"), _repeat_words),
         **{f"n_{rule}_lines": failing(rule) for rule in LINE_RULES},
         "n_lost_words": total(lost["words"]),
     }

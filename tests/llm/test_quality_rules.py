@@ -44,6 +44,12 @@ def test_documents_at_a_limit_are_kept_and_those_beyond_it_are_not(spark):
     assert [at for at in range(6) if found[at].base_failed] == [1, 5]
 
 
+def test_filtering_on_the_verdict_copes_with_a_very_long_text(spark):
+    # Spark moves a filter, with copies of the expressions behind it, down to the scan.
+    docs = documents(spark, [prose(made_up_corpus.LONG_TEXT_WORDS, 1), "again " * 100_000])
+    assert list(by_id(apply_quality_rules(docs).where("kept"))) == [0]
+
+
 def test_the_measures_match_their_sql(spark, sample_dir, tmp_path):
     rng = random.Random(1)
     pieces = [*"aab#<é\U0001f600 \x1c    \n\n\t\r\x0b\x0c", "a b a "]
