@@ -27,11 +27,15 @@ HISTORY = max(map(max, FEATURES))
 # Each feature has rows of its own, so that the many rare trigrams do not blur the others.
 _ROWS_PER_FEATURE = 1 << 14
 ROWS = len(FEATURES) * _ROWS_PER_FEATURE
+_FIRST_ROWS = np.arange(0, ROWS, _ROWS_PER_FEATURE)[:, None]
 
 _BATCH_TOKENS = 1000
 # A row learns as though it had been updated this often before, which damps its first steps.
 _PRIOR_VISITS = 25.0
 
+_PAIRS = WIDTH // 2
+_PAIR_COLUMNS = np.tile(np.arange(_PAIRS), _BATCH_TOKENS)
+
 
 class MaxEnt:
     """A prior over the slots, in proportion to ``mass``, and the ``weights`` that bend it.
@@ -41,9 +45,11 @@ class MaxEnt:
     """
 
     def __init__(self, mass: np.ndarray, weights: np.ndarray):
-        by_class = np.maximum(mass, 1e-20).reshape(WIDTH, WIDTH)
-        self._class_prior = np.log(by_class.sum(axis=1)).astype(np.float32)
-        self._slot_prior = np.log(by_class).astype(np.float32)
+        # As logs of probabilities, the priors leave the softmax no room to overflow.
+        by_class = np.maximum(mass / mass.sum(), 1e-20).reshape(WIDTH, WIDTH)
+        class_shares = by_class.sum(axis=1)
+        self._class_prior = np.log(class_shares).astype(np.float32)
+        self._slot_prior = np.log(by_class / class_shares[:, None]).astype(np.float32)
         self.weights = weights
 
     def log10_probabilities(
@@ -52,10 +58,9 @@ class MaxEnt:
         """log10 P(slot | history) for each index."""
         found = np.zeros(len(at))
         for batch in _batches(len(at)):
-            for _, logits, outcome in self._factors(symbols, at[batch], slots[batch]):
-                chosen = logits[np.arange(len(outcome)), outcome]
-                found[batch] += chosen - np.log(np.exp(logits).sum(axis=1))
-        return found / np.log(10)
+            for _, scores, total, outcome in self._factors(symbols, at[batch], slots[batch]):
+                found[batch] += np.log10(scores.ravel()[outcome] / total)
+        return found
 
     def learn(self, symbols: np.ndarray, at: np.ndarray, slots: np.ndarray, rate: float) -> None:
         """One pass of mini-batch gradient ascent on the log likelihood, in the order given.
@@ -65,32 +70,34 @@ class MaxEnt:
         """
         visits = np.full(ROWS, _PRIOR_VISITS, np.float32)
         for batch in _batches(len(at)):
-            for rows, logits, outcome in self._factors(symbols, at[batch], slots[batch]):
-                gradient = np.exp(logits)
-                gradient /= -gradient.sum(axis=1, keepdims=True)
-                gradient[np.arange(len(outcome)), outcome] += 1
+            for rows, scores, total, outcome in self._factors(symbols, at[batch], slots[batch]):
+                # The gradient by the logits, times the total, which the step divides out again.
+                gradient = np.negative(scores, out=scores)
+                gradient.ravel()[outcome] += total
                 for own in rows:
                     before = visits[own]
                     np.add.at(visits, own, np.float32(1))
                     after = visits[own]
                     step = rate / (np.sqrt(after) + (after - before) / 4)
-                    _add_to_rows(self.weights, own, gradient * step[:, None])
+                    _add_to_rows(self.weights, own, np.einsum("ij,i->ij", gradient, step / total))
 
     def _factors(self, symbols: np.ndarray, at: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
-        """For each factor: the rows of each feature, the logits, at most 0, and the outcome."""
+        """For each factor: the rows of each feature, the unnormalised probabilities, their total
+        for each token, and the flat indexes of the true outcomes among them.
+        """
         classes, members = np.divmod(slots, WIDTH)
-        features = [_hash_feature(symbols, at, distances) for distances in FEATURES]
+        hashes = np.stack([_hash_feature(symbols, at, distances) for distances in FEATURES])
         for given, prior, outcome in (
-            (np.uint64(WIDTH), self._class_prior, classes),
-            (classes.astype(np.uint64), self._slot_prior[classes], members),
+            (WIDTH, self._class_prior, classes),
+            (classes, self._slot_prior.take(classes, axis=0), members),
         ):
-            rows = [
-                (hash_pairs(feature, given) % _ROWS_PER_FEATURE).astype(np.intp) + first
-                for feature, first in zip(features, range(0, ROWS, _ROWS_PER_FEATURE))
-            ]
-            logits = sum((self.weights.take(own, axis=0) for own in rows), prior)
-            logits -= logits.max(axis=1, keepdims=True)
-            yield rows, logits, outcome
+            rows = ((hashes.view(np.int64) + given) & (_ROWS_PER_FEATURE - 1)) + _FIRST_ROWS
+            logits = self.weights.take(rows[0], axis=0)
+            for own in rows[1:]:
+                logits += self.weights.take(own, axis=0)
+            logits += prior
+            scores = np.exp(logits, out=logits)
+            yield rows, scores, np.einsum("ij->i", scores), np.arange(len(scores)) * WIDTH + outcome
 
 
 def _hash_feature(symbols: np.ndarray, at: np.ndarray, distances: tuple[int, ...]) -> np.ndarray:
@@ -105,8 +112,9 @@ def _add_to_rows(weights: np.ndarray, rows: np.ndarray, updates: np.ndarray) ->
 
     NumPy is fast at this only in one dimension, and twice as fast on pairs read as complex numbers.
     """
-    cells = (rows * (WIDTH // 2))[:, None] + np.arange(WIDTH // 2)
-    np.add.at(weights.view(np.complex64).ravel(), cells.ravel(), updates.view(np.complex64).ravel())
+    cells = np.repeat(rows * _PAIRS, _PAIRS)
+    cells += _PAIR_COLUMNS[: len(cells)]
+    np.add.at(weights.view(np.complex64).ravel(), cells, updates.view(np.complex64).ravel())
 
 
 def _batches(tokens: int) -> Iterator[slice]:
