@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Chunks, Tokens, map_texts, run_hashes, run_minimums
-from tallyhouse.llm.corpus import one_row_per_id
+from tallyhouse.llm.corpus import as_lookup, one_row_per_id
 from tallyhouse.sources.scratch import materialize, stores_result
 
 WINDOW_WORDS = 50
@@ -51,7 +51,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFr
         "doc_id bigint, text binary, n_words bigint, n_removed bigint,"
         " removed array<struct<start: int, end: int>>"
     )
-    cut = map_texts(docs.join(ranges, "doc_id", "left"), _cut, schema)
+    cut = map_texts(docs.join(as_lookup(ranges), "doc_id", "left"), _cut, schema)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
@@ -91,7 +91,7 @@ def _shared_passages(docs: DataFrame, window: int) -> DataFrame:
     spread = (F.min("doc_id") < F.max("doc_id")).alias("spread")
     shared = materialize(stretches.groupBy("minimizer").agg(spread).where("spread"))
     ranges = _ranges_by_document(stretches.join(shared, "minimizer", "left_semi"))
-    suspects = docs.join(materialize(ranges), "doc_id")
+    suspects = docs.join(as_lookup(materialize(ranges)), "doc_id")
     return map_texts(suspects, _excerpt, "doc_id bigint, passage int, text binary")
 
 
