@@ -129,7 +129,7 @@ def _compacted_paths(walks: DataFrame) -> DataFrame:
 def _later_spans(walks: DataFrame, paths: DataFrame, window: int) -> DataFrame:
     """The places ``copy`` and ``source``, and the ``words`` for which they should agree."""
     copies = (
-        walks.join(paths, "edge")
+        walks.join(as_lookup(paths), "edge")
         .where(F.col("doc_id") > F.col("source.doc_id"))
         .withColumn("shift", F.col("source.offset") - F.col("offset"))
         .withColumn("source", F.col("source").dropFields("offset"))
