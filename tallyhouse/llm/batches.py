@@ -29,7 +29,9 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _STIR = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def map_texts(df: DataFrame, step: Callable[[Chunks], Chunks], schema: str) -> DataFrame:
+def map_texts(
+    df: DataFrame, step: Callable[[Chunks], Chunks], schema: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Run ``step`` once per task. It reads chunks of the columns of ``df`` and yields its own.
 
     ``text`` arrives as UTF-8 bytes, with null as empty.
@@ -37,17 +39,17 @@ def map_texts(df: DataFrame, step: Callable[[Chunks], Chunks], schema: str) -> D
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in step(text_chunks(batches)):
+        for columns in step(text_chunks(batches, chunk_bytes)):
             yield pa.record_batch(list(columns), schema=layout)
 
     return df.withColumn("text", text_or_empty().cast("binary")).mapInArrow(run, schema)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Chunks:
-    """The columns of batches as lists, about ``CHUNK_BYTES`` of ``text`` at a time."""
+def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Chunks:
+    """The columns of batches as lists, about ``chunk_bytes`` of ``text`` at a time."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield [column.to_pylist() for column in batch.slice(start, stop - start).columns]
 

@@ -15,14 +15,13 @@ the same weights and follow their own gradients, and Spark averages their update
 
 import math
 import zlib
-from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +32,17 @@ from tallyhouse.llm.maxent import HISTORY, ROWS, SLOTS, WIDTH, MaxEnt
 from tallyhouse.operators.splits import SEED
 from tallyhouse.sources.scratch import materialize, temporary_tables
 
-# White space, so that neither can be a word. The first pads the history at the start of a text.
-_START, _END = b" ", b"\n"
+# In capitals, so that no lower-cased word can equal it.
+_END = b"END"
 
 _SMOOTHING = 0.5
 _SHARED_SLOTS = 384
 _OWN_SLOTS = SLOTS - _SHARED_SLOTS
 _ENDING_BYTES = 3
 _LONGEST_LISTED_BYTES = 64
-_TASK_VOCABULARY = 400_000
+
+# Arrow hashes the listed tokens anew for each chunk, which a large chunk makes up for.
+_CHUNK_BYTES = 8 << 20
 
 # Updates travel as whole multiples of this, which add up exactly in any order.
 _UPDATE_UNIT = 2.0**-10
@@ -70,25 +71,26 @@ class Lexicon:
     tokens of each shared slot, and last the one that pads the start of a text.
     """
 
-    def __init__(self, tokens: Sequence[bytes], counts: np.ndarray, unlisted_mass: np.ndarray):
+    def __init__(self, tokens: pa.Array, counts: np.ndarray, unlisted_mass: np.ndarray):
         self.listed = len(tokens)
         self.start = self.listed + _SHARED_SLOTS
-        self._symbols = {**{token: at for at, token in enumerate(tokens)}, _START: self.start}
-        shared = [*map(_ending, tokens[_OWN_SLOTS:]), *range(_SHARED_SLOTS)]
+        self._tokens = tokens
+        shared = np.concatenate([_endings(tokens[_OWN_SLOTS:]), np.arange(_SHARED_SLOTS)])
         own = np.arange(min(self.listed, _OWN_SLOTS))
-        self.slots = np.concatenate([own, _OWN_SLOTS + np.array(shared)]).astype(np.int32)
+        self.slots = np.concatenate([own, _OWN_SLOTS + shared]).astype(np.int32)
         self.smoothed = counts + _SMOOTHING
         self.mass = np.bincount(self.slots, [*self.smoothed, *(unlisted_mass + _SMOOTHING)], SLOTS)
 
-    def encode(self, texts: Iterable[bytes]) -> tuple[np.ndarray, list[bytes]]:
+    def encode(self, texts: Iterable[bytes]) -> tuple[np.ndarray, pa.Array]:
         """The symbols of the padded texts, end to end, and the unlisted tokens among them."""
-        padding = [_START] * HISTORY
-        tokens = list(chain.from_iterable(padding + _tokens(text) for text in texts))
-        symbols = np.fromiter(map(self._symbols.get, tokens, repeat(-1)), np.int32, len(tokens))
+        tokens, lengths = _tokens(texts)
+        found = pc.index_in(tokens, value_set=self._tokens)
+        symbols = found.fill_null(-1).to_numpy().copy()
         missing = np.flatnonzero(symbols < 0)
-        unlisted = [tokens[at] for at in missing.tolist()]
-        symbols[missing] = self.listed + np.fromiter(map(_ending, unlisted), np.int32)
-        return symbols, unlisted
+        unlisted = tokens.take(missing)
+        symbols[missing] = self.listed + _endings(unlisted)
+        firsts = np.cumsum(lengths) - lengths
+        return np.insert(symbols, np.repeat(firsts, HISTORY), self.start), unlisted
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,7 @@ class LanguageModel:
         )
         texts = one_row_per_id(docs).select("doc_id", "text")
         with shared_with_tasks(docs.sparkSession, (self.lexicon, self.weights)) as load:
-            scored = materialize(map_texts(texts, partial(_score, load), schema))
+            scored = materialize(map_texts(texts, partial(_score, load), schema, _CHUNK_BYTES))
 
         log_count = F.log10(F.coalesce("count", F.lit(0)) + _SMOOTHING)
         looked_up = (
@@ -155,7 +157,8 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     spark = docs.sparkSession
     texts = one_row_per_id(docs).select("doc_id", "text")
     with temporary_tables(spark) as keep:
-        counted = map_texts(texts.select("text"), _count_tokens, "token binary, count bigint")
+        schema = "token binary, count bigint"
+        counted = map_texts(texts.select("text"), _count_tokens, schema, _CHUNK_BYTES)
         counts = keep(counted.groupBy("token").agg(F.sum("count").alias("count")))
         tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         lexicon = _lexicon(counts, training.listed_tokens)
@@ -186,7 +189,7 @@ def _lexicon(counts: DataFrame, most: int) -> Lexicon:
     unlisted_mass = np.zeros(_SHARED_SLOTS)
     for slot, amount in counts.where(~is_listed).groupBy(ending).agg(mass).collect():
         unlisted_mass[slot] = amount
-    return Lexicon(listed["token"].to_pylist(), listed["count"].to_numpy(), unlisted_mass)
+    return Lexicon(listed["token"].combine_chunks(), listed["count"].to_numpy(), unlisted_mass)
 
 
 def _mean_update(
@@ -212,10 +215,10 @@ def _mean_update(
 def _learn(
     lexicon: Lexicon, weights: np.ndarray, shard: pa.Table, rate: float, seed: int
 ) -> pa.Table:
-    chunks = text_chunks(shard.select(["text"]).to_batches())
+    chunks = text_chunks(shard.select(["text"]).to_batches(), _CHUNK_BYTES)
     symbols = np.concatenate([lexicon.encode(texts)[0] for (texts,) in chunks])
     at = np.random.default_rng(seed).permutation(np.flatnonzero(symbols != lexicon.start))
-    model = MaxEnt(lexicon.mass, weights.copy())
+    model = MaxEnt(lexicon.mass, weights)
     model.learn(symbols, at, lexicon.slots[symbols[at]], rate)
     update = np.rint((model.weights - weights) / _UPDATE_UNIT).astype(np.int32)
     rows = np.flatnonzero(update.any(axis=1)).astype(np.int32)
@@ -241,23 +244,24 @@ def _score(load: Callable[[], tuple], chunks: Chunks) -> Chunks:
             per_text(owner[listed]),
             per_text(owner[listed], np.log10(lexicon.smoothed[token[listed]])),
             per_text(owner, log_shares),
-            pa.ListArray.from_arrays(offsets, pa.array(unlisted, pa.binary())),
+            pa.ListArray.from_arrays(offsets, unlisted),
         )
 
 
 def _count_tokens(chunks: Chunks) -> Chunks:
-    counts: Counter[bytes] = Counter()
     for (texts,) in chunks:
-        counts.update(chain.from_iterable(map(_tokens, texts)))
-        if len(counts) > _TASK_VOCABULARY:
-            yield list(counts), list(counts.values())
-            counts.clear()
-    yield list(counts), list(counts.values())
+        yield pc.value_counts(_tokens(texts)[0]).flatten()
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), _END]
+def _tokens(texts: Iterable[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of the texts, end to end, and how many each text has."""
+    ended = pa.array([(text.lower() + b" " + _END).lstrip() for text in texts], pa.binary())
+    split = pc.ascii_split_whitespace(ended.view(pa.string()))
+    return split.flatten().view(pa.binary()), split.value_lengths().to_numpy()
 
 
-def _ending(token: bytes) -> int:
-    return zlib.crc32(token[-_ENDING_BYTES:]) % _SHARED_SLOTS
+def _endings(tokens: pa.Array) -> np.ndarray:
+    """The shared slot of each token."""
+    endings = pc.binary_replace_slice(tokens, 0, -_ENDING_BYTES, b"").dictionary_encode()
+    checksums = np.fromiter(map(zlib.crc32, endings.dictionary.to_pylist()), np.int64)
+    return (checksums % _SHARED_SLOTS)[endings.indices.to_numpy()]

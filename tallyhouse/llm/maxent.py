@@ -30,15 +30,18 @@ ROWS = len(FEATURES) * _ROWS_PER_FEATURE
 _FIRST_ROWS = np.arange(0, ROWS, _ROWS_PER_FEATURE)[:, None]
 
 _BATCH_TOKENS = 1000
+# Features are hashed for several batches at once.
+_BLOCK_TOKENS = 8 * _BATCH_TOKENS
 # A row learns as though it had been updated this often before, which damps its first steps.
 _PRIOR_VISITS = 25.0
 
 _PAIRS = WIDTH // 2
 _PAIR_COLUMNS = np.tile(np.arange(_PAIRS), _BATCH_TOKENS)
+_WHOLE_ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
 
 
 class MaxEnt:
-    """A prior over the slots, in proportion to ``mass``, and the ``weights`` that bend it.
+    """A prior over the slots, in proportion to ``mass``, and a copy of ``weights`` to bend it.
 
     The methods take ``symbols``, a sequence of token numbers, the indexes ``at`` which to predict,
     each at least ``HISTORY``, and the ``slots`` that come true there.
@@ -48,18 +51,19 @@ class MaxEnt:
         # As logs of probabilities, the priors leave the softmax no room to overflow.
         by_class = np.maximum(mass / mass.sum(), 1e-20).reshape(WIDTH, WIDTH)
         class_shares = by_class.sum(axis=1)
-        self._class_prior = np.log(class_shares).astype(np.float32)
-        self._slot_prior = np.log(by_class / class_shares[:, None]).astype(np.float32)
-        self.weights = weights
+        # One row for the slots of each class, and a last one for the classes.
+        shares = np.vstack([by_class / class_shares[:, None], class_shares])
+        self._priors = np.log(shares).astype(np.float32)
+        self.weights = _aligned_copy(weights)
 
     def log10_probabilities(
         self, symbols: np.ndarray, at: np.ndarray, slots: np.ndarray
     ) -> np.ndarray:
         """log10 P(slot | history) for each index."""
         found = np.zeros(len(at))
-        for batch in _batches(len(at)):
-            for _, scores, total, outcome in self._factors(symbols, at[batch], slots[batch]):
-                found[batch] += np.log10(scores.ravel()[outcome] / total)
+        for batch, given, rows, outcome in _factors(symbols, at, slots):
+            scores, total = self._softmax(given, self.weights.take(rows, axis=0))
+            found[batch] += np.log10(scores.take(outcome) / total)
         return found
 
     def learn(self, symbols: np.ndarray, at: np.ndarray, slots: np.ndarray, rate: float) -> None:
@@ -69,53 +73,79 @@ class MaxEnt:
         updates in the batch, which are made at once and would otherwise overshoot together.
         """
         visits = np.full(ROWS, _PRIOR_VISITS, np.float32)
-        for batch in _batches(len(at)):
-            for rows, scores, total, outcome in self._factors(symbols, at[batch], slots[batch]):
-                # The gradient by the logits, times the total, which the step divides out again.
-                gradient = np.negative(scores, out=scores)
-                gradient.ravel()[outcome] += total
-                for own in rows:
-                    before = visits[own]
-                    np.add.at(visits, own, np.float32(1))
-                    after = visits[own]
-                    step = rate / (np.sqrt(after) + (after - before) / 4)
-                    _add_to_rows(self.weights, own, np.einsum("ij,i->ij", gradient, step / total))
-
-    def _factors(self, symbols: np.ndarray, at: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
-        """For each factor: the rows of each feature, the unnormalised probabilities, their total
-        for each token, and the flat indexes of the true outcomes among them.
-        """
-        classes, members = np.divmod(slots, WIDTH)
-        hashes = np.stack([_hash_feature(symbols, at, distances) for distances in FEATURES])
-        for given, prior, outcome in (
-            (WIDTH, self._class_prior, classes),
-            (classes, self._slot_prior.take(classes, axis=0), members),
-        ):
-            rows = ((hashes.view(np.int64) + given) & (_ROWS_PER_FEATURE - 1)) + _FIRST_ROWS
-            logits = self.weights.take(rows[0], axis=0)
-            for own in rows[1:]:
-                logits += self.weights.take(own, axis=0)
-            logits += prior
-            scores = np.exp(logits, out=logits)
-            yield rows, scores, np.einsum("ij->i", scores), np.arange(len(scores)) * WIDTH + outcome
+        for _, given, rows, outcome in _factors(symbols, at, slots):
+            current = self.weights.take(rows, axis=0)
+            scores, total = self._softmax(given, current)
+            # The gradient by the logits, times minus the total, which the step divides out again.
+            scores.ravel()[outcome] -= total
+            before = visits.take(rows)
+            np.add.at(visits, rows.ravel(), np.float32(1))
+            after = visits.take(rows)
+            step = -rate / ((np.sqrt(after) + (after - before) / 4) * total)
+            for own, held, size in zip(rows, current, step):
+                _add_to_rows(self.weights, own, held, np.einsum("ij,i->ij", scores, size))
+
+    def _softmax(self, given: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The unnormalised probabilities under each feature's weights, and their totals."""
+        logits = self._priors.take(given, axis=0)
+        for own in weights:
+            logits += own
+        scores = np.exp(logits, out=logits)
+        return scores, np.einsum("ij->i", scores)
+
+
+def _factors(symbols: np.ndarray, at: np.ndarray, slots: np.ndarray) -> Iterator[tuple]:
+    """For each batch and factor: the batch, the rows of the priors, the rows of each feature, and
+    the flat indexes of the true outcomes among the batch's probabilities.
+    """
+    firsts = np.arange(_BLOCK_TOKENS) % _BATCH_TOKENS * WIDTH
+    for block in _slices(len(at), _BLOCK_TOKENS):
+        classes = (slots[block] // WIDTH).astype(np.int64)
+        given = np.stack([np.full_like(classes, WIDTH), classes])
+        outcomes = np.stack([classes, slots[block] - classes * WIDTH]) + firsts[: len(classes)]
+        hashes = np.stack([_hash_feature(symbols, at[block], distances) for distances in FEATURES])
+        rows = (hashes.view(np.int64) + given[:, None]) & (_ROWS_PER_FEATURE - 1)
+        for part in _slices(len(classes), _BATCH_TOKENS):
+            batch = slice(block.start + part.start, block.start + part.stop)
+            for prior, own, outcome in zip(given, rows, outcomes):
+                yield batch, prior[part], own[:, part] + _FIRST_ROWS, outcome[part]
 
 
 def _hash_feature(symbols: np.ndarray, at: np.ndarray, distances: tuple[int, ...]) -> np.ndarray:
     feature = np.ones(len(at), np.uint64)
     for distance in distances:
-        feature = hash_pairs(feature, symbols[at - distance].astype(np.uint64))
+        feature = hash_pairs(feature, symbols.take(at - distance).astype(np.uint64))
     return feature
 
 
-def _add_to_rows(weights: np.ndarray, rows: np.ndarray, updates: np.ndarray) -> None:
+def _add_to_rows(
+    weights: np.ndarray, rows: np.ndarray, current: np.ndarray, updates: np.ndarray
+) -> None:
     """``weights[rows] += updates``, counting a row as often as it is named.
 
-    NumPy is fast at this only in one dimension, and twice as fast on pairs read as complex numbers.
+    ``current`` holds ``weights[rows]`` and is used up. Each row is written whole with its last
+    update. Its earlier ones are then added cell by cell, which is far slower, though twice as fast
+    on pairs read as complex numbers.
     """
-    cells = np.repeat(rows * _PAIRS, _PAIRS)
+    current += updates
+    weights.view(_WHOLE_ROW).ravel()[rows] = current.view(_WHOLE_ROW).ravel()
+    turn, last = np.arange(len(rows), dtype=np.int16), np.empty(len(weights), np.int16)
+    last[rows] = turn
+    (earlier,) = (last.take(rows) != turn).nonzero()
+    cells = (rows.take(earlier) * _PAIRS).repeat(_PAIRS)
     cells += _PAIR_COLUMNS[: len(cells)]
-    np.add.at(weights.view(np.complex64).ravel(), cells, updates.view(np.complex64).ravel())
+    pairs = updates.take(earlier, axis=0).view(np.complex64)
+    np.add.at(weights.view(np.complex64).ravel(), cells, pairs.ravel())
+
+
+def _aligned_copy(weights: np.ndarray) -> np.ndarray:
+    """A copy whose rows start on cache lines, so that fetching one reads two lines, not three."""
+    memory = np.empty(weights.nbytes + _WHOLE_ROW.itemsize, np.uint8)
+    first = -memory.ctypes.data % _WHOLE_ROW.itemsize
+    aligned = np.ndarray(weights.shape, np.float32, memory, first)
+    aligned[:] = weights
+    return aligned
 
 
-def _batches(tokens: int) -> Iterator[slice]:
-    return (slice(first, first + _BATCH_TOKENS) for first in range(0, tokens, _BATCH_TOKENS))
+def _slices(length: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, length, size))

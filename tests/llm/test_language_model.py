@@ -5,11 +5,12 @@ import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.cross_check import UNIGRAM_SCORES
-from tallyhouse.llm.language_model import Training, fit_language_model
+from tallyhouse.llm.language_model import Lexicon, Training, fit_language_model
 from tallyhouse.llm.maxent import HISTORY, ROWS, SLOTS, WIDTH, MaxEnt
 from tests.llm.made_up_corpus import by_id, documents
 from tests.support import assert_same_rows
@@ -29,6 +30,32 @@ def test_the_probabilities_of_all_slots_sum_to_one():
     assert (10**logs).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_every_update_of_a_batch_counts_however_often_its_row_repeats():
+    rng = np.random.default_rng(2)
+    symbols, at = rng.integers(0, 6, 500), np.arange(HISTORY, 500)
+    start = np.zeros((ROWS, WIDTH), np.float32)
+    forwards, backwards = MaxEnt(np.ones(SLOTS), start), MaxEnt(np.ones(SLOTS), start)
+    forwards.learn(symbols, at, symbols[at] * 100, rate=0.5)
+    backwards.learn(symbols, at[::-1], symbols[at[::-1]] * 100, rate=0.5)
+    assert forwards.weights.max() > 0.1 and not start.any()
+    np.testing.assert_allclose(forwards.weights, backwards.weights, atol=1e-5)
+
+
+def test_odd_texts_are_cut_at_ascii_white_space_only():
+    lexicon = Lexicon(pa.array([b"a"]), np.ones(1), np.zeros(384))
+    texts = ["", " \t\r\n", "\x0bA\x0cEnd END ", "É\u00a0é\x1cb \x00 \u0085", "a"]
+    symbols, unlisted = lexicon.encode([text.encode() for text in texts])
+    end = unlisted[0].as_py()
+    assert unlisted.to_pylist() == [
+        *(end, end, b"end", b"end", end),
+        *("É\u00a0é\x1cb".encode(), b"\x00", "\u0085".encode(), end, end),
+    ]
+    layout = "".join({lexicon.start: "_", 0: "a"}.get(symbol, "?") for symbol in symbols)
+    assert layout == "__?__?__a???__????__a?" and end != b"end"
+    endings = [zlib.crc32(token[-3:]) % 384 for token in unlisted.to_pylist()]
+    assert [symbol - 1 for symbol in symbols if 0 < symbol < lexicon.start] == endings
+
+
 def test_shards_learn_a_skip_pattern_the_same_way_in_any_layout(spark):
     docs = documents(spark, map(with_echoes, range(400)))
     training = Training(steps=2, shard_tokens=25_000, listed_tokens=100)
