@@ -13,18 +13,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+def one_row_per_id(rows: DataFrame) -> DataFrame:
     """The rows that an id can name, which is what operators that relate documents work on.
 
     Rows with a null id are left out. Of rows that share an id, the one with the longest text stands
     for them all; its content breaks ties. If no id repeats, only the ids are shuffled to find out.
     """
-    named = rows.where(F.isnotnull(key))
-    if named.groupBy(key).agg((F.count("*") > 1).alias("repeats")).where("repeats").isEmpty():
+    named = rows.where(F.isnotnull("doc_id"))
+    if named.groupBy("doc_id").agg((F.count("*") > 1).alias("repeats")).where("repeats").isEmpty():
         return named
-    packed = named.select(key, F.struct("*").alias("row"))
+    packed = named.select("doc_id", F.struct("*").alias("row"))
     merit = F.struct(F.length("row.text"), F.xxhash64(F.to_json("row")))
-    return packed.groupBy(key).agg(F.max_by("row", merit).alias("row")).select("row.*")
+    return packed.groupBy("doc_id").agg(F.max_by("row", merit).alias("row")).select("row.*")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -58,14 +58,16 @@ def contained_items(
     Returns ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and their quotient,
     ``containment``. Case, ASCII punctuation and spacing are ignored. A text that is null or shorter
     than a shingle matches nothing, and a long one is searched in full. Equal texts under different
-    ids each get their rows. Null and repeated ids are treated as in :func:`one_row_per_id`, other
-    columns are ignored, and an empty table on either side gives no rows.
+    ids each get their rows. Every distinct item is searched for, even if its id is null or another
+    item has it too, as happens when test sets are pooled. Null and repeated ids of documents are
+    treated as in :func:`one_row_per_id`, other columns are ignored, and an empty table on either
+    side gives no rows.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("The containment must be above 0 and at most 1")
     spark, threshold = docs.sparkSession, Fraction(str(min_containment))
     docs = one_row_per_id(docs).select("doc_id", "text")
-    items = one_row_per_id(items, "item_id").select("item_id", "text")
+    items = items.select("item_id", "text").distinct()
     sketches = materialize(map_texts(items, partial(_sketch, shingle_words, threshold), _SKETCHES))
     sized = sketches.withColumn("bytes", F.length("text"))
     laid_out = materialize(running_total(sized, "bytes", ["size_class", "item_id"]))

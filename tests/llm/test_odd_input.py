@@ -95,7 +95,8 @@ def test_near_duplicates(result):
 
 
 def test_decontamination(result):
-    assert list(map(tuple, result("benchmark_decontamination"))) == [(8, 3, 16, 16, 1.0)]
+    found = sorted(map(tuple, result("benchmark_decontamination")))
+    assert found == [(FIRST, None, 76, 76, 1.0), (4, None, 76, 76, 1.0), (8, 3, 16, 16, 1.0)]
 
 
 def test_language_model(result):
@@ -111,7 +112,7 @@ def test_language_model(result):
         ("keep_good_documents", {1, 2, 3}),
         ("delete_repeated_lines", {1, 2, 3, 4}),
         ("drop_near_duplicates", {2, 3, 4}),
-        ("drop_benchmark_leaks", {8}),
+        ("drop_benchmark_leaks", {FIRST, 4, 8}),
         ("mix_sources", {1, 2, 3}),
     ],
 )
