@@ -5,17 +5,31 @@ documents labelled good, and one of the whole raw corpus. A document's importanc
 ratio of its likelihoods, and the k largest log weights plus Gumbel noise are a sample without
 replacement in proportion to the weights. See Xie et al., "Data Selection for Language Models via
 Importance Resampling" (2023).
+
+Words that many toxic examples use are *watched*: each has a bucket of its own, where no other word
+can hide it or be mistaken for it. If the target lacks such a word, it has no target probability.
 """
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import Chunks, Tokens, map_texts, run_hashes, shared_with_tasks
+from tallyhouse.llm.batches import (
+    Chunks,
+    Tokens,
+    hash_pairs,
+    map_texts,
+    run_hashes,
+    shared_with_tasks,
+)
 from tallyhouse.llm.corpus import one_row_per_id, uniform_draw
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.splits import SEED
@@ -36,15 +50,27 @@ _BUCKETS = _UNIGRAM_BUCKETS + _BIGRAM_BUCKETS
 # ratio of a rare n-gram stays near 1.
 _SMOOTHING = 5.0
 
-# A word gets no smoothing, and so no probability under the target, if it is in this share and
-# number of the toxic examples but occurs no more often than this per target example.
-_TOXIC_SHARE, _TOXIC_EXAMPLES, _TARGET_RATE = 0.015, 5, 1e-4
-# A rare word can meet that test by chance, so a text is let off if it has only this many.
+# A word is watched if this share of the toxic examples uses it, and so many of them that a neutral
+# word would have only this chance of falling to them alone.
+_TOXIC_SHARE, _CHANCE = 0.005, 1e-4
+# A watched word gets no smoothing if it occurs no more often than this per target example.
+_TARGET_RATE = 1e-4
+# Clean text has such a word now and then, so a text is let off if it has only this many.
 _FORGIVEN_WORDS = 1
 
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+")
 
 
+class Ratios(NamedTuple):
+    """For each bucket, the log of its target probability over its raw probability.
+
+    The last buckets belong to the ``watched`` words, which are given as sorted hashes.
+    """
+
+    logs: np.ndarray
+    watched: np.ndarray
+
+
 @stores_result
 def classify_quality(
     docs: DataFrame,
@@ -69,38 +95,35 @@ def classify_quality(
     docs = one_row_per_id(docs).select("doc_id", "text")
     worst = F.min("quality").alias("quality"), F.max("toxic").alias("toxic")
     labels = materialize(labels.groupBy("doc_id").agg(*worst).join(docs, "doc_id", "left_semi"))
-    weights = log_weights(docs, fit_log_ratios(docs, _examples(labels, max_examples, seed)))
+    weights = log_weights(docs, fit_ratios(docs, _examples(labels, max_examples, seed)))
     return gumbel_top_k(weights, _sample_size(weights, labels) if keep is None else keep, seed)
 
 
-def fit_log_ratios(docs: DataFrame, examples: DataFrame) -> np.ndarray:
-    """For each bucket, the log of its target probability over its raw probability.
+def fit_ratios(docs: DataFrame, examples: DataFrame) -> Ratios:
+    """Count both models in one pass over all documents, which shuffles only the buckets.
 
     ``examples`` is a table of bounded size with ``doc_id`` and the flags ``target`` and ``toxic``.
-    One pass over all documents counts both models; only the buckets are shuffled.
     """
-    marked = docs.join(F.broadcast(examples), "doc_id", "left").select("text", "target", "toxic")
-    counted = map_texts(marked, _count, "bucket int, raw bigint, target bigint, toxic bigint")
-    sums = (F.sum(name).alias(name) for name in ("raw", "target", "toxic"))
+    n_target, n_toxic = examples.agg(F.count_if("target"), F.count_if("toxic")).first()
+    marked = docs.join(F.broadcast(examples), "doc_id", "left")
+    watched = _watched_words(marked.where("toxic").select("text"), n_toxic, n_target)
+
+    schema = "bucket int, raw bigint, target bigint"
+    counted = map_texts(marked.select("text", "target"), partial(_count, watched), schema)
+    sums = (F.sum(name).alias(name) for name in ("raw", "target"))
     counts = materialize(counted.groupBy("bucket").agg(*sums))
     scale = counts.agg(F.try_divide(F.sum("target"), F.sum("raw"))).first()[0]
-    n_target, n_toxic = examples.agg(F.count_if("target"), F.count_if("toxic")).first()
 
     ratio = (F.col("target") + _SMOOTHING) / (F.col("raw") * scale + _SMOOTHING)
-    only_toxic = (
-        (F.col("toxic") >= max(_TOXIC_EXAMPLES, _TOXIC_SHARE * n_toxic))
-        & (F.col("target") <= _TARGET_RATE * n_target)
-        # That a word is missing from fewer target examples than toxic ones would prove nothing.
-        & F.lit(n_target >= n_toxic)
-    )
+    only_toxic = (F.col("bucket") >= _BUCKETS) & (F.col("target") <= _TARGET_RATE * n_target)
     log_ratio = F.when(only_toxic, -np.inf).otherwise(F.log(ratio)).cast("float")
     buckets, found = counts.select("bucket", log_ratio).toArrow().columns
-    log_ratios = np.zeros(_BUCKETS, np.float32)
-    log_ratios[buckets.to_numpy()] = found.to_numpy()
-    return log_ratios
+    logs = np.zeros(_BUCKETS + len(watched), np.float32)
+    logs[buckets.to_numpy()] = found.to_numpy()
+    return Ratios(logs, watched)
 
 
-def log_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
+def log_weights(docs: DataFrame, ratios: Ratios) -> DataFrame:
     """A stored table of ``doc_id``, ``n_ngrams`` and ``log_weight``, null for a weight of zero."""
     schema = "doc_id bigint, n_ngrams bigint, log_ratio double"
     ngrams, log_ratio = F.col("n_ngrams"), F.col("log_ratio")
@@ -108,7 +131,7 @@ def log_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
         (ngrams > 0) & (log_ratio > -np.inf),
         log_ratio * F.least(F.lit(1.0), PASSAGE_NGRAMS / ngrams),
     )
-    with shared_with_tasks(docs.sparkSession, log_ratios) as load:
+    with shared_with_tasks(docs.sparkSession, ratios) as load:
         scored = map_texts(docs.select("doc_id", "text"), partial(_score, load), schema)
         return materialize(scored.select("doc_id", ngrams, weight.alias("log_weight")))
 
@@ -153,36 +176,64 @@ def _sample_size(weights: DataFrame, labels: DataFrame) -> int:
     return int(documents[2 * level >= last_bad + first_good].sum())
 
 
-def _ngrams(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _watched_words(toxic_texts: DataFrame, n_toxic: int, n_target: int) -> np.ndarray:
+    """The sorted hashes of the words that many of the toxic examples use.
+
+    Uses between the same two neighbours count once, so copies of a text add nothing. The result has
+    at most ``1 / _TOXIC_SHARE`` times the distinct words of an average toxic example.
+    """
+    if not (n_toxic and n_target):
+        return np.empty(0, np.uint64)
+    needed = max(_TOXIC_SHARE * n_toxic, math.log(_CHANCE, n_toxic / (n_toxic + n_target)))
+    uses = map_texts(toxic_texts, _first_uses, "word bigint, neighbours bigint").distinct()
+    frequent = uses.groupBy("word").count().where(F.col("count") >= needed)
+    return np.sort(frequent.toArrow()["word"].to_numpy().view(np.uint64))
+
+
+def _first_uses(chunks: Chunks) -> Chunks:
+    """Each distinct word of each text, with a hash of the two tokens around its first use."""
+    for (texts,) in chunks:
+        tokens = _tokens(texts)
+        hashes, opens = tokens.hashes, tokens.position == 0
+        before = np.where(opens, 0, np.roll(hashes, 1))
+        after = np.roll(np.where(opens, 0, hashes), -1)
+        _, first = np.unique(hash_pairs(hashes, tokens.owner.view(np.uint64)), return_index=True)
+        yield hashes[first].view(np.int64), hash_pairs(before, after)[first].view(np.int64)
+
+
+def _tokens(texts: Sequence[bytes]) -> Tokens:
+    return Tokens([_TOKEN.findall(text) for text in texts])
+
+
+def _ngrams(texts: Sequence[bytes], watched: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every unigram and bigram, and the index of its text."""
-    tokens = Tokens([_TOKEN.findall(text) for text in texts])
+    tokens = _tokens(texts)
     hashes, pairs = tokens.hashes, tokens.run_starts(2)
     # Echoes of the previous token all count as one token, so stuttering shows whatever its word.
     hashes[pairs[hashes[pairs] == hashes[pairs + 1]] + 1] = 0
+    place = pc.index_in(hashes, value_set=pa.array(watched)).fill_null(-1).to_numpy()
+    unigrams = np.where(place < 0, (hashes % _UNIGRAM_BUCKETS).view(np.int64), _BUCKETS + place)
     bigrams = _UNIGRAM_BUCKETS + run_hashes(hashes, 2)[pairs] % _BIGRAM_BUCKETS
-    buckets = np.concatenate([hashes % _UNIGRAM_BUCKETS, bigrams]).astype(np.int64)
+    buckets = np.concatenate([unigrams, bigrams.view(np.int64)])
     return buckets, np.concatenate([tokens.owner, tokens.owner[pairs]])
 
 
-def _count(chunks: Chunks) -> Chunks:
-    """Per bucket: its n-grams in all texts and in target texts, and the toxic texts with it."""
-    raw, target, toxic = np.zeros((3, _BUCKETS), np.int64)
-    for texts, is_target, is_toxic in chunks:
-        buckets, owner = _ngrams(texts)
+def _count(watched: np.ndarray, chunks: Chunks) -> Chunks:
+    """Per bucket: its n-grams in all texts and in target texts."""
+    raw, target = np.zeros((2, _BUCKETS + len(watched)), np.int64)
+    for texts, is_target in chunks:
+        buckets, owner = _ngrams(texts, watched)
         np.add.at(raw, buckets, 1)
         np.add.at(target, buckets[np.array(is_target, bool)[owner]], 1)
-        toxic_words = np.array(is_toxic, bool)[owner] & (buckets < _UNIGRAM_BUCKETS)
-        once_per_text = np.unique(owner[toxic_words] * _BUCKETS + buckets[toxic_words])
-        np.add.at(toxic, once_per_text % _BUCKETS, 1)
     used = np.flatnonzero(raw)
-    yield used, raw[used], target[used], toxic[used]
+    yield used, raw[used], target[used]
 
 
-def _score(load: Callable[[], np.ndarray], chunks: Chunks) -> Chunks:
-    log_ratios = load()
+def _score(load: Callable[[], Ratios], chunks: Chunks) -> Chunks:
+    ratios = load()
     for ids, texts in chunks:
-        buckets, owner = _ngrams(texts)
-        found = log_ratios[buckets]
+        buckets, owner = _ngrams(texts, ratios.watched)
+        found = ratios.logs[buckets]
         barred = np.isinf(found)
         sums = np.bincount(owner, np.where(barred, 0, found), len(ids)).astype(float)
         sums[np.bincount(owner[barred], minlength=len(ids)) > _FORGIVEN_WORDS] = -np.inf

@@ -1,8 +1,10 @@
 """The quality classifier on labels that it has not seen, and Gumbel top-k as a sampler."""
 
 import math
+from itertools import count
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import read_table
@@ -35,6 +37,34 @@ def test_unlabelled_stutter_and_insults_go(spark):
     assert len(chosen) == 30 and all(row.doc_id < 220 for row in chosen)
 
 
+def kept_ids(spark, good: list[str], toxic: list[str], unlabelled: list[str]) -> set[int]:
+    """The indexes of the unlabelled texts that are kept."""
+    known = [(at, 1, int(at >= len(good))) for at in range(len(good) + len(toxic))]
+    labels = small_table(spark, known, "doc_id bigint, quality int, toxic int")
+    verdicts = by_id(classify_quality(documents(spark, good + toxic + unlabelled), labels))
+    return {at for at in range(len(unlabelled)) if verdicts[len(known) + at].kept}
+
+
+def test_a_word_with_a_similar_hash_neither_hides_an_insult_nor_counts_as_one(spark):
+    def bucket(word: str) -> int:
+        return xxhash.xxh3_64_intdigest(word.encode()) % (1 << 20)
+
+    # A made-up insult, and a harmless word that hashes to the same bucket.
+    wanted = bucket("grumpwit")
+    twin = next(word for word in map("word{}".format, count()) if bucket(word) == wanted)
+    good = [f"{twin} {prose(80, seed)}" for seed in range(100)]
+    toxic = [f"grumpwit {prose(80, seed)}" for seed in range(100, 112)]
+    unlabelled = [f"{word} {prose(80, 200)} {word}" for word in (twin, "grumpwit")]
+    assert kept_ids(spark, good, toxic, unlabelled) == {0}
+
+
+def test_copies_of_one_toxic_text_do_not_taint_its_rare_words(spark):
+    good = [prose(80, seed) for seed in range(100)]
+    # Near copies of one text with a made-up insult and a made-up harmless name.
+    toxic = [f"grumpwit from Quillby Fenmoor {prose(80, 100)} post{number}" for number in range(30)]
+    assert kept_ids(spark, good, toxic, [f"Quillby Fenmoor {prose(80, 200)}"]) == {0}
+
+
 def test_gumbel_top_k_draws_in_proportion_to_the_weights(spark, many_tasks):
     heavy = F.col("id") % 2
     weights = spark.range(200_000).select("id", heavy * math.log(3)).toDF("doc_id", "log_weight")
