@@ -5,21 +5,21 @@ In the suffix array of these sequences, the suffixes that begin with the same lo
 an interval of the longest-common-prefix array. The earliest of them is the original. Every other is
 a copy for as many lines as it has in common with the original, and those lines are deleted.
 
-A short line such as a closing brace therefore stays wherever it repeats by chance, and goes only as
-part of a longer run. Everything here is built-in Spark SQL.
+By default one line of any length is a run, unless it is blank. Blank lines only lay out a text, so
+they go only as part of a run with a word in it. Everything here is built-in Spark SQL.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import as_lookup, one_row_per_id, summarize_for_join
-from tallyhouse.llm.expressions import bind
+from tallyhouse.llm.expressions import WORD, bind
 from tallyhouse.llm.suffix_array import Suffixes
 from tallyhouse.operators.ordering import running_total
 from tallyhouse.sources.scratch import materialize, stores_result
 
 MIN_LINES = 1
-MIN_CHARS = 20
+MIN_CHARS = 1
 
 
 @stores_result
@@ -28,9 +28,9 @@ def repeated_runs(
 ) -> DataFrame:
     """The maximal runs of lines that repeat an earlier run, in any document or in their own.
 
-    Lines end at line feeds and match exactly. A run needs ``min_lines`` lines and ``min_chars``
-    characters, counting one for each line's end. Earlier means a smaller ``doc_id``, then an
-    earlier line, so of equal texts the one with the smallest id stays.
+    Lines end at line feeds and match exactly. A run needs a line that is not blank, ``min_lines``
+    lines and ``min_chars`` characters, counting one for each line's end. Earlier means a smaller
+    ``doc_id``, then an earlier line, so of equal texts the one with the smallest id stays.
 
     Returns ``doc_id``, ``start`` and ``end`` as line indexes, with ``end`` exclusive, and the
     ``source_id`` and ``source_start`` of the original. Runs may overlap, but none lies inside
@@ -87,6 +87,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
             "position",
             F.unhex(F.md5("line")).alias("digest"),
             (F.length("line") + 1).alias("chars"),
+            F.col("line").rlike(WORD).alias("has_word"),
         )
     )
     repeated = lines.groupBy("digest").count().where(F.col("count") > 1)
@@ -101,17 +102,22 @@ def _sequences(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """
     position, chars = F.col("position"), F.col("chars")
     in_document = Window.partitionBy("doc_id").orderBy(position)
+    # A frame that grows is updated row by row, while one that shrinks is summed anew for each.
+    from_here = Window.partitionBy("doc_id").orderBy(position.desc())
     located = lines.withColumns(
         {
             "stretch": position - F.row_number().over(in_document),
             "offset": F.sum(chars).over(in_document) - chars,
+            "next_word": F.min(F.when(F.col("has_word"), position)).over(from_here),
         }
     )
     whole = Window.partitionBy("doc_id", "stretch")
     reach = whole.orderBy("offset").rangeBetween(Window.currentRow, min_chars - 1)
     end = F.max(position).over(whole) + 1
-    needed = F.greatest(F.count("*").over(reach), F.lit(min_lines))
-    fits = (F.sum(chars).over(reach) >= min_chars) & (position + needed <= end)
+    to_word = F.col("next_word") - position + 1
+    needed = F.greatest(F.count("*").over(reach), F.lit(min_lines), to_word)
+    enough_text = to_word.isNotNull() & (F.sum(chars).over(reach) >= min_chars)
+    fits = enough_text & (position + needed <= end)
     return located.select(
         F.struct("doc_id", position, end.alias("end")).alias("place"),
         "symbol",

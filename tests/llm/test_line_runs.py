@@ -21,6 +21,7 @@ def without_copies(texts: list[str], min_lines: int, min_chars: int) -> list[str
         for start in range(len(lines)):
             rest = lines[start:]
             runs = (rest[:count] for count in range(min_lines, len(rest) + 1))
+            runs = (run for run in runs if "".join(run).strip())
             shortest = next((run for run in runs if len("\n".join(run)) + 1 >= min_chars), None)
             if shortest and (original := originals.setdefault(tuple(shortest), rest)) is not rest:
                 gone.update(range(start, start + len(commonprefix([rest, original]))))
@@ -48,7 +49,7 @@ def test_the_suffix_array_and_its_common_prefixes(spark, many_tasks):
     assert [row.lcp for row in array] == [0, *map(len, map(commonprefix, pairwise(expected)))]
 
 
-@pytest.mark.parametrize("min_lines, min_chars", [(1, 9), (3, 1)])
+@pytest.mark.parametrize("min_lines, min_chars", [(1, 9), (3, 1), (1, 1)])
 def test_tangled_texts_match_a_plain_search(spark, min_lines, min_chars):
     rng = random.Random(min_lines)
 
@@ -65,4 +66,13 @@ def test_tangled_texts_match_a_plain_search(spark, min_lines, min_chars):
 def test_runs_are_maximal_and_name_their_original(spark):
     notice = "This line is long enough to count.\nok\n}"
     texts = [f"first\n{notice}", f"}}\nsecond\n{notice}\nlast\n{notice}", "ok\n}"]
-    assert rows(repeated_runs(documents(spark, texts))) == [(1, 2, 5, 0, 1), (1, 6, 9, 0, 1)]
+    docs, notices = documents(spark, texts), [(1, 2, 5, 0, 1), (1, 6, 9, 0, 1)]
+    assert rows(repeated_runs(docs)) == [(1, 0, 1, 0, 3), *notices, (2, 0, 2, 0, 2)]
+    assert rows(repeated_runs(docs, min_chars=20)) == notices
+
+
+def test_short_lines_go_and_blank_lines_between_unique_ones_stay(spark):
+    texts = [f"a{at}\nRead more\nb{at}\n\n{' ' * 30}\nc{at}\nx\nd{at}" for at in range(3)]
+    later = [text.replace("Read more\n", "").replace("x\n", "") for text in texts[1:]]
+    docs = documents(spark, texts)
+    assert rows(delete_runs(docs, repeated_runs(docs))) == list(enumerate([texts[0], *later]))
