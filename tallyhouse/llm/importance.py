@@ -104,9 +104,9 @@ def fit_ratios(docs: DataFrame, examples: DataFrame) -> Ratios:
 
     ``examples`` is a table of bounded size with ``doc_id`` and the flags ``target`` and ``toxic``.
     """
-    n_target, n_toxic = examples.agg(F.count_if("target"), F.count_if("toxic")).first()
+    n_target = examples.where("target").count()
     marked = docs.join(F.broadcast(examples), "doc_id", "left")
-    watched = _watched_words(marked.where("toxic").select("text"), n_toxic, n_target)
+    watched = _watched_words(marked.where("target OR toxic").select("text", "toxic"))
 
     schema = "bucket int, raw bigint, target bigint"
     counted = map_texts(marked.select("text", "target"), partial(_count, watched), schema)
@@ -176,15 +176,19 @@ def _sample_size(weights: DataFrame, labels: DataFrame) -> int:
     return int(documents[2 * level >= last_bad + first_good].sum())
 
 
-def _watched_words(toxic_texts: DataFrame, n_toxic: int, n_target: int) -> np.ndarray:
+def _watched_words(examples: DataFrame) -> np.ndarray:
     """The sorted hashes of the words that many of the toxic examples use.
 
-    Uses between the same two neighbours count once, so copies of a text add nothing. The result has
-    at most ``1 / _TOXIC_SHARE`` times the distinct words of an average toxic example.
+    Uses between the same two neighbours count once, so copies of a text add nothing. Nor do they add
+    to the number of examples, which sets the uses needed. The result has at most
+    ``1 / _TOXIC_SHARE`` times the distinct uses per toxic example.
     """
+    texts = map_texts(examples, _signatures, "signature bigint, toxic boolean").distinct()
+    n_toxic, n_target = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not (n_toxic and n_target):
         return np.empty(0, np.uint64)
     needed = max(_TOXIC_SHARE * n_toxic, math.log(_CHANCE, n_toxic / (n_toxic + n_target)))
+    toxic_texts = examples.where("toxic").select("text")
     uses = map_texts(toxic_texts, _first_uses, "word bigint, neighbours bigint").distinct()
     frequent = uses.groupBy("word").count().where(F.col("count") >= needed)
     return np.sort(frequent.toArrow()["word"].to_numpy().view(np.uint64))
@@ -194,11 +198,29 @@ def _first_uses(chunks: Chunks) -> Chunks:
     """Each distinct word of each text, with a hash of the two tokens around its first use."""
     for (texts,) in chunks:
         tokens = _tokens(texts)
-        hashes, opens = tokens.hashes, tokens.position == 0
-        before = np.where(opens, 0, np.roll(hashes, 1))
-        after = np.roll(np.where(opens, 0, hashes), -1)
+        hashes = tokens.hashes
         _, first = np.unique(hash_pairs(hashes, tokens.owner.view(np.uint64)), return_index=True)
-        yield hashes[first].view(np.int64), hash_pairs(before, after)[first].view(np.int64)
+        yield hashes[first].view(np.int64), _neighbours(tokens)[first].view(np.int64)
+
+
+def _signatures(chunks: Chunks) -> Chunks:
+    """For each text, the sum of the two smallest hashes of a word between its neighbours.
+
+    All copies of a text have the same, and so have most of its near copies.
+    """
+    for texts, toxic in chunks:
+        tokens = _tokens(texts)
+        uses = hash_pairs(tokens.hashes, _neighbours(tokens))
+        by_text = np.split(uses, np.cumsum(tokens.counts)[:-1])
+        yield np.array([np.unique(own)[:2].sum() for own in by_text]).view(np.int64), toxic
+
+
+def _neighbours(tokens: Tokens) -> np.ndarray:
+    """For each token, a hash of the two around it in its text."""
+    opens = tokens.position == 0
+    before = np.where(opens, 0, np.roll(tokens.hashes, 1))
+    after = np.roll(np.where(opens, 0, tokens.hashes), -1)
+    return hash_pairs(before, after)
 
 
 def _tokens(texts: Sequence[bytes]) -> Tokens:

@@ -65,6 +65,16 @@ def test_copies_of_one_toxic_text_do_not_taint_its_rare_words(spark):
     assert kept_ids(spark, good, toxic, [f"Quillby Fenmoor {prose(80, 200)}"]) == {0}
 
 
+@pytest.mark.parametrize("ending", ["", " post{}"], ids=["exact", "near"])
+def test_a_flood_of_toxic_copies_leaves_other_toxic_texts_rejected(spark, ending):
+    good = [prose(80, seed) for seed in range(100)]
+    # Two made-up insults: one in six texts, the other in copies that are a third of the rows.
+    toxic = [f"grumpwit {prose(80, seed)} grumpwit" for seed in range(100, 106)]
+    flood = [f"snarlpot {prose(80, 106)}{ending.format(number)}" for number in range(57)]
+    unlabelled = [prose(80, 200), f"grumpwit {prose(80, 201)} grumpwit", *toxic]
+    assert kept_ids(spark, good, toxic + flood, unlabelled) == {0}
+
+
 def test_gumbel_top_k_draws_in_proportion_to_the_weights(spark, many_tasks):
     heavy = F.col("id") % 2
     weights = spark.range(200_000).select("id", heavy * math.log(3)).toDF("doc_id", "log_weight")
