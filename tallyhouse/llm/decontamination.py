@@ -7,7 +7,8 @@ An item is indexed by a bottom-k MinHash sketch, its k smallest shingle hashes,
 sample of its shingles. Items are partitioned by size, and a partition's k is a few more than the
 shingles that its largest item may lack. A document that contains an item must therefore have
 several hashes of its sketch, so no match is missed and a common phrase alone makes no candidate.
-Each candidate is then verified on the shingles themselves.
+Each candidate is then verified on the shingles themselves. An item with fewer words than a shingle
+is one shingle of its own width, and documents are shingled at every width that the index holds.
 
 The index goes to the documents in blocks of bounded size, and the documents are never shuffled.
 """
@@ -41,7 +42,9 @@ _SURE_HITS = 4
 _FILTER_SLOTS = 1 << 22
 _PUNCTUATION = string.punctuation.encode()
 
-_SKETCHES = "item_id bigint, text binary, size_class int, sketch array<bigint>, min_hits int"
+_SKETCHES = (
+    "item_id bigint, text binary, width int, size_class int, sketch array<bigint>, min_hits int"
+)
 _MATCHES = "doc_id bigint, item_id bigint, shared_shingles bigint, item_shingles bigint"
 
 
@@ -56,8 +59,9 @@ def contained_items(
     """Every pair of a document and an item (``item_id``, ``text``) that it contains.
 
     Returns ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and their quotient,
-    ``containment``. Case, ASCII punctuation and spacing are ignored. A text that is null or shorter
-    than a shingle matches nothing, and a long one is searched in full. Equal texts under different
+    ``containment``. Case, ASCII punctuation and spacing are ignored. An item shorter than a shingle
+    is contained wherever all its words stand in a row, even if it has only one. A text that is null
+    or has no word matches nothing, and a long one is searched in full. Equal texts under different
     ids each get their rows. Every distinct item is searched for, even if its id is null or another
     item has it too, as happens when test sets are pooled. Null and repeated ids of documents are
     treated as in :func:`one_row_per_id`, other columns are ignored, and an empty table on either
@@ -70,13 +74,13 @@ def contained_items(
     items = items.select("item_id", "text").distinct()
     sketches = materialize(map_texts(items, partial(_sketch, shingle_words, threshold), _SKETCHES))
     sized = sketches.withColumn("bytes", F.length("text"))
-    laid_out = materialize(running_total(sized, "bytes", ["size_class", "item_id"]))
+    laid_out = materialize(running_total(sized, "bytes", ["width", "size_class", "item_id"]))
     block = F.floor(F.col("before") / block_bytes)
 
     found = [small_table(spark, [], _MATCHES)]
     for (number,) in laid_out.select(block).distinct().collect():
         with shared_with_tasks(spark, _Index(laid_out.where(block == number).toArrow())) as load:
-            search = partial(_search, load, shingle_words, threshold)
+            search = partial(_search, load, threshold)
             found.append(materialize(map_texts(docs, search, _MATCHES)))
     return stack(found).withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
 
@@ -87,6 +91,7 @@ class _Index:
     def __init__(self, sketches: pa.Table):
         self.ids = sketches["item_id"].to_pylist()
         self.texts = sketches["text"].to_pylist()
+        self.widths = sketches["width"].to_numpy()
         self._min_hits = sketches["min_hits"].to_numpy()
         sketch = sketches["sketch"].combine_chunks()
         hashes = pc.list_flatten(sketch).to_numpy()
@@ -99,52 +104,55 @@ class _Index:
         """A quick test that is true for every hash of a sketch and false for most others."""
         return self._filter[hashes & (_FILTER_SLOTS - 1)]
 
-    def candidates(self, hashes: np.ndarray) -> np.ndarray:
-        """The items of whose sketch one document's hashes hold enough."""
+    def candidates(self, hashes: np.ndarray, width: int) -> np.ndarray:
+        """The items of one shingle width of whose sketch one document's hashes hold enough."""
         hashes = np.unique(hashes)
         first, stop = (np.searchsorted(self._hashes, hashes, side) for side in ("left", "right"))
         sizes = stop - first
         entries = np.repeat(stop - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
         items, hits = np.unique(self._items[entries], return_counts=True)
-        return items[hits >= self._min_hits[items]]
+        return items[(hits >= self._min_hits[items]) & (self.widths[items] == width)]
 
 
-def _sketch(width: int, threshold: Fraction, chunks: Chunks) -> Chunks:
+def _sketch(shingle_words: int, threshold: Fraction, chunks: Chunks) -> Chunks:
     def sketched(ids: Sequence[int], texts: Sequence[bytes]) -> Iterator[tuple]:
         for item_id, words in zip(ids, map(_plain_words, texts)):
+            width = min(shingle_words, len(words))
             hashes = np.unique(run_hashes(Tokens([words]).hashes, width).view(np.int64))
             if size := len(hashes):
                 size_class = (size - 1).bit_length()
                 sketch = hashes[: _may_lack(1 << size_class, threshold) + _SURE_HITS]
                 min_hits = len(sketch) - _may_lack(size, threshold)
-                yield item_id, b" ".join(words), size_class, sketch, min_hits
+                yield item_id, b" ".join(words), width, size_class, sketch, min_hits
 
     for columns in chunks:
         if rows := list(sketched(*columns)):
             yield list(zip(*rows))
 
 
-def _search(load: Callable[[], _Index], width: int, threshold: Fraction, chunks: Chunks) -> Chunks:
+def _search(load: Callable[[], _Index], threshold: Fraction, chunks: Chunks) -> Chunks:
     index = load()
+    widths = set(index.widths.tolist())
 
-    def matches(ids: Sequence[int], texts: Sequence[bytes]) -> Iterator[tuple]:
-        words = [_plain_words(text) for text in texts]
-        tokens = Tokens(words)
+    def matches(ids: Sequence[int], words: list, tokens: Tokens, width: int) -> Iterator[tuple]:
         starts = tokens.run_starts(width)
         hashes = run_hashes(tokens.hashes, width)[starts].view(np.int64)
         hit = index.may_hold(hashes)
         owners, firsts = np.unique(tokens.owner[starts[hit]], return_index=True)
         for owner, own_hashes in zip(owners, np.split(hashes[hit], firsts[1:])):
-            candidates = index.candidates(own_hashes)
+            candidates = index.candidates(own_hashes, width)
             present = _shingles(words[owner], width) if len(candidates) else set()
             for item in candidates:
                 wanted = _shingles(index.texts[item].split(), width)
                 if (found := len(wanted & present)) >= threshold * len(wanted):
                     yield ids[owner], index.ids[item], found, len(wanted)
 
-    for columns in chunks:
-        if rows := list(matches(*columns)):
-            yield list(zip(*rows))
+    for ids, texts in chunks:
+        words = [_plain_words(text) for text in texts]
+        tokens = Tokens(words)
+        for width in widths:
+            if rows := list(matches(ids, words, tokens, width)):
+                yield list(zip(*rows))
 
 
 def _may_lack(shingles: int, threshold: Fraction) -> int:
