@@ -2,8 +2,8 @@
 
 Each line that occurs twice gets an id, and each stretch of such lines in a document is a sequence.
 In the suffix array of these sequences, the suffixes that begin with the same long enough run form
-an interval of the longest-common-prefix array. The earliest of them is the original. Every other is
-a copy for as many lines as it has in common with the original, and those lines are deleted.
+an interval of the longest-common-prefix array. The earliest of them stays. Every other is a copy
+for as many lines as it has in common with any earlier suffix, and those lines are deleted.
 
 By default one line of any length is a run, unless it is blank. Blank lines only lay out a text, so
 they go only as part of a run with a word in it. Everything here is built-in Spark SQL.
@@ -42,9 +42,17 @@ def repeated_runs(
     suffixes = Suffixes(_sequences(_repeated_lines(one_row_per_id(docs)), min_lines, min_chars))
     long_enough = F.isnotnull("shortest_run")
     originals = _originals(suffixes, materialize(suffixes.array(long_enough, "shortest_run")))
+    # A suffix that has an earlier equal is a copy to its end.
+    left = F.col("place.end") - F.col("place.position")
+    longer = (F.col("place") != F.col("first")) & (F.col("lines") < left)
+    to_the_end = {
+        "original": F.when(longer, F.col("first")).otherwise(F.col("original")),
+        "lines": F.when(longer, left).otherwise(F.col("lines")),
+    }
     copies = (
         suffixes.table.where(long_enough)
         .join(as_lookup(originals), "names")
+        .withColumns(to_the_end)
         .where(F.col("place") != F.col("original"))
         .select(
             "place.doc_id",
@@ -127,15 +135,32 @@ def _sequences(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 
 
 def _originals(suffixes: Suffixes, array: DataFrame) -> DataFrame:
-    """For each suffix: the earliest place in its interval, and the ``lines`` that they share."""
+    """For each distinct suffix: its ``first`` place, and that place's longest earlier match.
+
+    The match has ``lines`` lines and starts at ``original``, which is ``first`` if there is none.
+    """
     opens = (F.col("lcp") < F.col("shortest_run")).cast("int").alias("opens")
-    counted = running_total(array.select("index", "names", "place", opens), "opens", ["index"])
+    carried = "index", "names", "place", "lcp"
+    counted = running_total(array.select(*carried, opens), "opens", ["index"])
     interval = (F.col("before") + F.col("opens")).alias("interval")
-    entries = materialize(counted.select("names", "place", interval))
+    entries = materialize(counted.select(*carried, interval))
     earliest = summarize_for_join(entries, ["interval"], F.min("place").alias("original"))
     pairs = entries.join(earliest, "interval")
-    shared = suffixes.with_common_prefix(pairs, "place", "original", "lines")
-    return shared.select("names", "original", "lines")
+    shared = materialize(suffixes.with_common_prefix(pairs, "place", "original", "lines"))
+
+    # Neighbours that share more with each other than with the earliest lie in a nested interval.
+    gain, index = F.col("lcp") - F.col("lines"), F.col("index")
+    deeper = shared.where(gain > 0)
+    nested = as_lookup(deeper.select(F.explode(F.array(index - 1, index)).alias("index")))
+    unsettled = shared.join(nested, "index", "left_semi")
+    matches = materialize(unsettled.select("place", "original", "lines"))
+    longest = suffixes.longest_matches(matches, "lines", deeper.agg(F.max(gain)).first()[0] or 0)
+    match = F.struct("original", "lines")
+    return (
+        shared.join(as_lookup(longest.select("place", match.alias("longest"))), "place", "left")
+        .select("names", F.col("place").alias("first"), F.coalesce("longest", match).alias("match"))
+        .select("names", "first", "match.*")
+    )
 
 
 def _outside(lines: Column, runs: Column) -> Column:

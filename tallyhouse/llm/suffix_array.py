@@ -9,7 +9,7 @@ skip whole blocks. Equal pairs are ranked once, so frequent symbols and copies b
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import as_lookup
+from tallyhouse.llm.corpus import as_lookup, summarize_for_join
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources.scratch import materialize
@@ -63,6 +63,38 @@ class Suffixes:
             pairs = pairs.withColumn(name, F.col(name) + gained).drop("_at", "_one", "_other")
         return pairs
 
+    def longest_matches(self, matches: DataFrame, name: str, most: int) -> DataFrame:
+        """Lengthen ``matches`` by up to ``most`` symbols where an earlier one agrees for longer.
+
+        The columns are ``place``, an earlier ``original``, and ``name``, the number of symbols they
+        share. Rows alike in the last two, and their original, are compared on their next block, for
+        blocks of halving size. Among equal blocks the earliest becomes the original of the others.
+        """
+        if not most:
+            return matches
+        place, shared = F.col("place"), F.col(name)
+        documents = as_lookup(matches.select("place.doc_id").distinct())
+        involved = self.table.join(documents, place["doc_id"] == F.col("doc_id"), "left_semi")
+        involved = materialize(involved.select("place", "names"))
+        keys = ["original", name, "_block"]
+        for level in reversed(range(most.bit_length())):
+            size = 1 << level
+            blocks = involved.where(_remaining() >= size).select(place, F.col("names")[level])
+            reached = place.withField("position", place["position"] + shared)
+            originals = matches.withColumn("place", F.col("original")).distinct()
+            ahead = stack([matches, originals]).withColumn("_at", reached)
+            ahead = ahead.join(as_lookup(blocks.toDF("_at", "_block")), "_at", "left")
+            ahead = materialize(ahead.drop("_at").fillna(_END, "_block"))
+            earliest = summarize_for_join(ahead, keys, F.min(place).alias("_earliest"))
+            longer = (F.col("_block") != _END) & (place != F.col("_earliest"))
+            moved = {
+                "original": F.when(longer, F.col("_earliest")).otherwise(F.col("original")),
+                name: F.when(longer, shared + size).otherwise(shared),
+            }
+            copies = ahead.where(place != F.col("original")).join(earliest, keys)
+            matches = materialize(copies.withColumns(moved).select(matches.columns))
+        return matches
+
 
 def _name_prefixes(symbols: DataFrame) -> tuple[DataFrame, int]:
     """The named suffixes and the number of levels. A sequence leaves once its names span it."""

@@ -14,19 +14,28 @@ from tests.llm.made_up_corpus import documents
 from tests.support import rows
 
 
-def without_copies(texts: list[str], min_lines: int, min_chars: int) -> list[str]:
-    originals, cleaned = {}, []
-    for lines in (text.split("\n") for text in texts):
-        gone = set()
+def plain_runs(texts: list[str], min_lines: int, min_chars: int) -> list[tuple]:
+    """Each suffix against every earlier one. Of equally long matches the first counts."""
+    earlier, found = {}, []
+    for doc_id, lines in enumerate(text.split("\n") for text in texts):
+        covered = 0
         for start in range(len(lines)):
-            rest = lines[start:]
-            runs = (rest[:count] for count in range(min_lines, len(rest) + 1))
-            runs = (run for run in runs if "".join(run).strip())
-            shortest = next((run for run in runs if len("\n".join(run)) + 1 >= min_chars), None)
-            if shortest and (original := originals.setdefault(tuple(shortest), rest)) is not rest:
-                gone.update(range(start, start + len(commonprefix([rest, original]))))
-        cleaned.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
-    return cleaned
+            shared = [(commonprefix([lines[start:], rest]), at) for at, rest in earlier.items()]
+            run, source = max(shared, key=lambda match: len(match[0]), default=([], None))
+            long_enough = len(run) >= min_lines and len("\n".join(run)) + 1 >= min_chars
+            if long_enough and "".join(run).strip() and start + len(run) > covered:
+                covered = start + len(run)
+                found.append((doc_id, start, covered, *source))
+            earlier[doc_id, start] = lines[start:]
+    return found
+
+
+def without_copies(texts: list[str], runs: list[tuple]) -> list[str]:
+    gone = {(doc_id, at) for doc_id, start, end, *_ in runs for at in range(start, end)}
+    return [
+        "\n".join(line for at, line in enumerate(text.split("\n")) if (doc_id, at) not in gone)
+        for doc_id, text in enumerate(texts)
+    ]
 
 
 def test_the_suffix_array_and_its_common_prefixes(spark, many_tasks):
@@ -59,8 +68,10 @@ def test_tangled_texts_match_a_plain_search(spark, min_lines, min_chars):
     texts = ["\n".join(line() for _ in range(rng.randint(1, 14))) for _ in range(80)]
     texts += [*rng.choices(texts, k=15), "}\n" * 15]
     docs = documents(spark, texts)
-    cleaned = delete_runs(docs, repeated_runs(docs, min_lines, min_chars))
-    assert rows(cleaned) == list(enumerate(without_copies(texts, min_lines, min_chars)))
+    runs = repeated_runs(docs, min_lines, min_chars)
+    expected = plain_runs(texts, min_lines, min_chars)
+    assert rows(runs) == expected
+    assert rows(delete_runs(docs, runs)) == list(enumerate(without_copies(texts, expected)))
 
 
 def test_runs_are_maximal_and_name_their_original(spark):
@@ -76,3 +87,13 @@ def test_short_lines_go_and_blank_lines_between_unique_ones_stay(spark):
     later = [text.replace("Read more\n", "").replace("x\n", "") for text in texts[1:]]
     docs = documents(spark, texts)
     assert rows(delete_runs(docs, repeated_runs(docs))) == list(enumerate([texts[0], *later]))
+
+
+def test_a_copy_reaches_as_far_as_its_longest_earlier_match(spark):
+    opening = "This line is long enough to count."
+    texts = [f"{opening}\nx", *[f"{opening}\nok\nend"] * 2]
+    texts += [opening + "\n" * blanks for blanks in (3, 12, 7, 13)]
+    assert rows(repeated_runs(documents(spark, texts))) == [
+        *((1, 0, 1, 0, 0), (2, 0, 3, 1, 0), (3, 0, 1, 0, 0)),
+        *((4, 0, 4, 3, 0), (5, 0, 8, 4, 0), (6, 0, 13, 4, 0)),
+    ]
