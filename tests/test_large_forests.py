@@ -1,12 +1,13 @@
 """Forests on more rows than MLlib is given, on made-up rows with a planted signal."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tallyhouse.operators import forests
-from tallyhouse.operators.forests import ForestSettings, fit_forest_classifier
+from tallyhouse.operators.forests import ForestSettings, fit_forest_classifier, fit_forest_regressor
 from tallyhouse.operators.histogram_trees import grow_forest, quantile_thresholds
-from tests.support import rows, scratch_tables
+from tests.support import rows, scratch_tables, settings
 
 MANY = 300_000
 
@@ -44,3 +45,30 @@ def test_thresholds_set_a_frequent_value_apart():
     assert list(quantile_thresholds([3, 1, 1, 2], 3)) == [1.5, 2.5]
     assert list(quantile_thresholds([7, 7], 3)) == []
     assert {49.5, 50.5} <= set(quantile_thresholds([*range(100), *[50] * 100], 8))
+
+
+def test_a_large_regressor_recovers_levels_however_its_rows_are_stored(spark, without_mllib):
+    df = spark.range(MANY).selectExpr(
+        "id % 3 AS a", "id % 2 AS b", "1000 * a + 100 * b + pmod(hash(id), 21) - 10 AS y"
+    )
+    kinds, shape = df.select("a", "b").distinct(), ForestSettings(max_depth=3, trees=20)
+    found = rows(fit_forest_regressor(df, ["a", "b"], "y", shape).score(kinds, "level"))
+    assert [row[-1] for row in found] == pytest.approx([0, 100, 1000, 1100, 2000, 2100], abs=0.2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        again = fit_forest_regressor(df.repartition(5), ["a", "b"], "y", shape)
+        assert rows(again.score(kinds, "level")) == found
+
+
+def test_both_ways_of_growing_predict_unseen_rows_alike(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    points = pd.DataFrame(random.integers(0, 30, (6_000, 3)), columns=["a", "b", "c"])
+    points["y"] = points.a * points.b + random.normal(0, 30, 6_000)
+    train, unseen = spark.createDataFrame(points[:5_000]), spark.createDataFrame(points[5_000:])
+    shape = ForestSettings(max_depth=5)
+    small = fit_forest_regressor(train, ["a", "b", "c"], "y", shape)
+    monkeypatch.setattr(forests, "MLLIB_ROWS", 0)
+    large = fit_forest_regressor(train, ["a", "b", "c"], "y", shape)
+    found = large.score(small.score(unseen, "small"), "large").toPandas()
+    assert large.depth == small.depth == 5
+    assert (found.large - found.small).abs().mean() < 0.01 * found.y.std()
+    assert (found.large - found.y).std() == pytest.approx((found.small - found.y).std(), rel=0.02)
