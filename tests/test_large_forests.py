@@ -72,3 +72,9 @@ def test_both_ways_of_growing_predict_unseen_rows_alike(spark, monkeypatch):
     assert large.depth == small.depth == 5
     assert (found.large - found.small).abs().mean() < 0.01 * found.y.std()
     assert (found.large - found.y).std() == pytest.approx((found.small - found.y).std(), rel=0.02)
+
+
+def test_a_large_classifier_grows_lopsided_trees_to_their_depth_limit(spark, without_mllib):
+    df = spark.range(MANY).selectExpr("id % 30 AS x", "int(id % 2) AS odd", "1.0 AS weight")
+    forest = fit_forest_classifier(df, ["x"], "odd", "weight", ForestSettings(12, trees=4))
+    assert [(tree.depth, len(tree.mean)) for tree in forest.model.trees] == [(12, 25)] * 4
