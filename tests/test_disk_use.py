@@ -48,3 +48,15 @@ def test_a_split_leaves_one_small_table_and_no_shuffle(spark, orders):
     assert len(made := scratch_tables(spark) - tables) == 1
     assert bytes_in(made) < 8 * ORDERS
     assert rows(split.groupBy("split").count()) == [("test", 20_000), ("train", 80_000)]
+
+
+def test_a_forest_stores_its_rows_without_their_draws(spark, orders, monkeypatch):
+    model, stored = DelayModel(orders, SHAPE), []
+    tables = scratch_tables(spark)
+    monkeypatch.setattr(
+        forests,
+        "_grow_in_mllib",
+        lambda *_: stored.append(bytes_in(scratch_tables(spark) - tables)),
+    )
+    model.fit_forest(model.features)
+    assert 0 < stored[0] < 3 * ORDERS
