@@ -60,3 +60,23 @@ def test_a_forest_stores_its_rows_without_their_draws(spark, orders, monkeypatch
     )
     model.fit_forest(model.features)
     assert 0 < stored[0] < 3 * ORDERS
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plan of each step that stores a scratch table."""
+    plans, store = [], scratch._store
+
+    def noting(df: DataFrame, *args) -> DataFrame:
+        plans.append(plan_of(df))
+        return store(df, *args)
+
+    monkeypatch.setattr(scratch, "_store", noting)
+    return plans
+
+
+def test_a_split_does_not_shuffle_on_top_of_the_lookups(spark, orders, many_tasks, stored_plans):
+    suppliers = spark.range(7).toDF("supplier_key")
+    assert DelayModel(orders.join(suppliers, "supplier_key")).split.count() == ORDERS
+    (counting_copies,) = [plan for plan in stored_plans if "copies" in plan]
+    assert "Join" not in counting_copies
