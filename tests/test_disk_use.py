@@ -80,3 +80,16 @@ def test_a_split_does_not_shuffle_on_top_of_the_lookups(spark, orders, many_task
     assert DelayModel(orders.join(suppliers, "supplier_key")).split.count() == ORDERS
     (counting_copies,) = [plan for plan in stored_plans if "copies" in plan]
     assert "Join" not in counting_copies
+
+
+def test_few_kinds_of_order_send_one_histogram_per_tree(spark, orders, monkeypatch):
+    sent, record = spark.sparkContext.accumulator(0), histogram_trees._record
+
+    def counting(tree, task, sums, **splits):
+        sent.add(0 if splits else 1)
+        return record(tree, task, sums, **splits)
+
+    monkeypatch.setattr(histogram_trees, "_record", counting)
+    monkeypatch.setattr(forests, "MLLIB_ROWS", 0)
+    assert DelayModel(orders, SHAPE).forest.depth == 1
+    assert sent.value == SHAPE.trees
