@@ -93,3 +93,17 @@ def test_few_kinds_of_order_send_one_histogram_per_tree(spark, orders, monkeypat
     monkeypatch.setattr(forests, "MLLIB_ROWS", 0)
     assert DelayModel(orders, SHAPE).forest.depth == 1
     assert sent.value == SHAPE.trees
+
+
+def test_large_depth_trials_take_turns_and_free_their_tables(spark, by_hand_dir, monkeypatch):
+    held = []
+
+    def trials(model, depths) -> DataFrame:
+        held.append(scratch_tables(spark))
+        return spark.range(model.split.count())
+
+    monkeypatch.setattr(session, "SHARED_ROWS", 0)
+    monkeypatch.setattr(predictions, "select_depth", trials)
+    predictions.classifier_depth_selection(spark, by_hand_dir)
+    delay, stockout = (tables - scratch_tables(spark) for tables in held)
+    assert delay and stockout and not delay & stockout
