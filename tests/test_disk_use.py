@@ -107,3 +107,28 @@ def test_large_depth_trials_take_turns_and_free_their_tables(spark, by_hand_dir,
     predictions.classifier_depth_selection(spark, by_hand_dir)
     delay, stockout = (tables - scratch_tables(spark) for tables in held)
     assert delay and stockout and not delay & stockout
+
+
+def test_purchases_built_in_steps_are_the_same(spark, by_hand_dir, tmp_path, stored_plans):
+    feeds, name = read_feeds(spark, by_hand_dir), "fact_purchase"
+    stepped = build_star(feeds, [name], TableSet(spark, str(tmp_path)), in_steps=True)[name]
+    assert "supplier_key" in stored_plans[-1] and "sku" not in stored_plans[-1]
+    whole = build_star(feeds, [name])[name]
+    assert rows(stepped.drop("purchase_fact_key")) == rows(whole.drop("purchase_fact_key")) != []
+
+
+def test_large_exports_take_turns_and_free_their_tables(spark, by_hand_dir, tmp_path, monkeypatch):
+    star = build_star(read_feeds(spark, by_hand_dir), job.PREDICTION_FACTS)
+    before, held, export = scratch_tables(spark), [], job.export_csv
+
+    def noting(*args) -> None:
+        held.append(scratch_tables(spark) - before)
+        export(*args)
+
+    monkeypatch.setattr(session, "SHARED_ROWS", 0)
+    monkeypatch.setattr(job, "export_csv", noting)
+    found = job.run_predictions(star, str(tmp_path)).collect()
+    assert [row.export_name for row in found] == list(job.PREDICTED_COLUMNS)
+    (lag_features,) = set.intersection(*held)
+    assert [earlier & later for earlier, later in zip(held, held[1:])] == [{lag_features}] * 3
+    assert scratch_tables(spark) == before
