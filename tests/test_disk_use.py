@@ -132,3 +132,19 @@ def test_large_exports_take_turns_and_free_their_tables(spark, by_hand_dir, tmp_
     (lag_features,) = set.intersection(*held)
     assert [earlier & later for earlier, later in zip(held, held[1:])] == [{lag_features}] * 3
     assert scratch_tables(spark) == before
+
+
+def test_many_orders_are_looked_up_in_slices_and_split_alike(spark, odd_dir, monkeypatch):
+    at_once = rows(predictions.delay_stratified_split(spark, odd_dir))
+    looked_up, store = [], scratch._store
+
+    def counting(df: DataFrame, *args) -> DataFrame:
+        stored = store(df, *args)
+        if df.columns[-1] == "delay_flag":
+            looked_up.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", counting)
+    monkeypatch.setattr(predictions, "SHARED_ROWS", 0, raising=False)
+    assert rows(predictions.delay_stratified_split(spark, odd_dir)) == at_once
+    assert sum(looked_up) == len(at_once) > 2 * max(looked_up)
