@@ -148,3 +148,18 @@ def test_many_orders_are_looked_up_in_slices_and_split_alike(spark, odd_dir, mon
     monkeypatch.setattr(predictions, "SHARED_ROWS", 0, raising=False)
     assert rows(predictions.delay_stratified_split(spark, odd_dir)) == at_once
     assert sum(looked_up) == len(at_once) > 2 * max(looked_up)
+
+
+def test_a_large_forest_learns_from_all_rows_without_storing_them_again(spark, orders, monkeypatch):
+    model, seen = DelayModel(orders, SHAPE), {}
+    tables = scratch_tables(spark)
+
+    def counting(examples: DataFrame, *_) -> None:
+        made = scratch_tables(spark) - tables
+        seen["stored"] = sum(spark.read.parquet(str(table)).count() for table in made)
+        seen["examples"] = examples.count()
+
+    monkeypatch.setattr(forests, "MLLIB_ROWS", 0)
+    monkeypatch.setattr(forests, "grow_forest", counting)
+    model.fit_forest(model.features)
+    assert seen["examples"] == 80_000 and seen["stored"] < 11_000
