@@ -1,7 +1,9 @@
 """Steps that touch every row do no more for each than they must. All rows are made up."""
 
+import pytest
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.linear_models import fit_linear
 from tallyhouse.sources.deliveries import parse_by_header
 from tests.support import plan_of, rows, settings
 
@@ -23,3 +25,17 @@ def test_headers_are_searched_once_per_file_and_lines_stay_in_place(spark):
         (7, None, None, 14_970),
         (None, "late", None, 14_970),
     ]
+
+
+def test_least_squares_on_six_features_runs_as_compiled_code(spark, monkeypatch):
+    features = [f"x{at}" for at in range(6)]
+    train = spark.range(5_000).selectExpr(
+        *(f"1000000000 + pmod(hash(id, '{name}'), 50) AS {name}" for name in features),
+        "3D * (x0 - x5) + 2D * (x1 - x4) AS y",
+    )
+    plans, first = [], type(train).first
+    monkeypatch.setattr(type(train), "first", lambda df: plans.append(plan_of(df)) or first(df))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        model = fit_linear(train, features, "y")
+    assert list(model.coefficients.values()) == pytest.approx([3, 2, 0, 0, -2, -3], abs=1e-7)
+    assert {plan.count("* HashAggregate") for plan in plans} == {2}
