@@ -9,7 +9,7 @@ from tallyhouse import session
 from tallyhouse.analytics.delay_risk import DelayModel
 from tallyhouse.jobs import predictions as job
 from tallyhouse.operators import forests, histogram_trees
-from tallyhouse.operators.splits import stratified_split
+from tallyhouse.operators.splits import ordered_split, stratified_split
 from tallyhouse.plans import predictions
 from tallyhouse.sources import scratch
 from tallyhouse.sources.feeds import read_feeds
@@ -163,3 +163,10 @@ def test_a_large_forest_learns_from_all_rows_without_storing_them_again(spark, o
     monkeypatch.setattr(forests, "grow_forest", counting)
     model.fit_forest(model.features)
     assert seen["examples"] == 80_000 and seen["stored"] < 11_000
+
+
+def test_an_ordered_split_leaves_no_shuffle(spark, orders):
+    shuffles = shuffle_files(spark)
+    split = ordered_split(orders.repartition(4), ["product_key", "purchase_order_id"])
+    assert len(split.where("split = 'test'").collect()) == 20_000
+    assert shuffle_files(spark) <= shuffles
